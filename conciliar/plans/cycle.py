@@ -30,7 +30,8 @@ class Cycle:
 
     ``ledger`` overrides the stored ledger (for example one with the new
     ids already inserted); ``force`` lets ``erro`` rows through the gate;
-    ``answers`` overrides the delivery answers (``receipts_latest`` form).
+    ``answers`` overrides the delivery answers (``receipts_latest`` form);
+    ``feed`` overrides the landed feed (for example one micro-batch).
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class Cycle:
         ledger: DataFrame | None = None,
         answers: DataFrame | None = None,
         scope: DataFrame | None = None,
+        feed: DataFrame | None = None,
     ):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
@@ -50,6 +52,7 @@ class Cycle:
         self._ledger = ledger
         self._answers = answers
         self._scope = scope
+        self._feed = feed
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -57,7 +60,7 @@ class Cycle:
 
     @cached_property
     def current(self) -> DataFrame:
-        cur = fd.current_feed(self.t.invoice_feed)
+        cur = fd.current_feed(self._feed if self._feed is not None else self.t.invoice_feed)
         if self._scope is not None:
             cur = cur.join(self._scope, "gen", "left_semi")
         return cur

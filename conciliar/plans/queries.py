@@ -320,3 +320,125 @@ def amount_quantiles_by_generator(spark: SparkSession, tables_dir: str) -> DataF
 
 def unit_generator_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.unit_generator_components(Tables(spark, tables_dir).invoice_feed)
+
+
+# ---- jobs that write -----------------------------------------------------
+# Each writes into a fresh folder under the cluster's shared checkpoint
+# folder and returns what it wrote, read back.
+
+def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..sources.feed import ingest_feed
+    from ..sources.tables import run_dir
+
+    return ingest_feed(Tables(spark, tables_dir).invoice_feed, run_dir(spark, "feed_ingest"))
+
+
+def worklist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..sources import worklist as wl
+
+    return wl.worklist_entries(Tables(spark, tables_dir).invoice_feed)
+
+
+def worklist_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    from ..sources import worklist as wl
+    from ..sources.tables import run_dir
+
+    root = root or run_dir(spark, "worklists")
+    entries = wl.worklist_entries(Tables(spark, tables_dir).invoice_feed)
+    wl.write_worklists(wl.worklist_nest(entries), root)
+    rows, _ = wl.scan_worklists(spark, root)
+    return rows
+
+
+def worklist_nest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..sources import worklist as wl
+
+    return wl.worklist_nest(worklist_entries(spark, tables_dir))
+
+
+def worklist_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.worklists import worklist_inventory as inventory
+
+    return inventory(worklist_entries(spark, tables_dir))
+
+
+def worklist_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..operators.worklists import worklist_field_audit as audit
+
+    return audit(worklist_entries(spark, tables_dir))
+
+
+def ledger_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    from ..sources.state import StateStore
+    from ..sources.tables import run_dir
+
+    store = StateStore(spark, state_root or run_dir(spark, "state"))
+    store.seed(Tables(spark, tables_dir).ledger)
+    store.init()
+    return lg.ledger_typed(store.read("ledger"))
+
+
+def reconciliation_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, **kw) -> DataFrame:
+    from ..sources.tables import run_dir
+    from .run import cycle_counts
+
+    return cycle_counts(spark, tables_dir, state_root or run_dir(spark, "cycle"), **kw)
+
+
+def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
+    from ..sources.export import export_report
+    from ..sources.tables import run_dir
+
+    t = Tables(spark, tables_dir)
+    return export_report(t.ledger, lg.runs_upsert(t.unit_runs), inicio, fim, out_root or run_dir(spark, "reports"))
+
+
+# ---- streams over the landed files -----------------------------------------
+
+def _stream_args(spark: SparkSession, job: str):
+    from ..sources.tables import run_dir
+
+    return run_dir(spark, job)
+
+
+def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    return ss.feed_stream_ingest(spark, tables_dir, _stream_args(spark, "feed_stream"), glob="invoice_feed.parquet")
+
+
+def ledger_stream_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    starting = Tables(spark, tables_dir).ledger
+    return ss.ledger_stream_insert(spark, tables_dir, _stream_args(spark, "ledger_stream"), starting, glob="invoice_feed.parquet")
+
+
+def runs_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    return ss.runs_stream_upsert(spark, tables_dir, _stream_args(spark, "runs_stream"), glob="unit_runs.parquet")
+
+
+def receipts_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    return ss.receipts_stream_latest(spark, tables_dir, _stream_args(spark, "receipts_stream"), glob="receipts.parquet")
+
+
+def status_transitions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    return ss.status_transitions_stream(spark, tables_dir, _stream_args(spark, "transitions_stream"), glob="invoice_feed.parquet")
+
+
+def feed_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming import streams as ss
+
+    return ss.feed_funnel_stream(spark, tables_dir, _stream_args(spark, "funnel_stream"), glob="invoice_feed.parquet")
+
+
+def incremental_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ..streaming.cycle import incremental_cycle as run
+
+    return run(spark, tables_dir, tables_dir, _stream_args(spark, "incremental_cycle"), glob="invoice_feed.parquet")
