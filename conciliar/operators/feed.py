@@ -71,9 +71,12 @@ def feed_dedupe(feed: DataFrame) -> DataFrame:
     """One row per landed position ``(fetched_at, feed_pos)``.
 
     Rows equal in both are copies of one landed row, so any of them will
-    do; the hash aggregate drops copies map-side before the shuffle.
+    do. The rows are range-partitioned by fetch and position: that one
+    shuffle serves the deduplication and leaves each task a contiguous
+    run of fetches, so a write partitioned by fetch date opens few files,
+    and a large fetch still spreads over several tasks.
     """
-    return feed.dropDuplicates(["fetched_at", "feed_pos"])
+    return feed.repartitionByRange("fetched_at", "feed_pos").dropDuplicates(["fetched_at", "feed_pos"])
 
 
 def feed_ingest_rows(feed: DataFrame) -> DataFrame:

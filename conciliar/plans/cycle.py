@@ -123,6 +123,30 @@ class Cycle:
     def rollup(self) -> DataFrame:
         return st.unit_run_rollup(self.decisions, self.outcomes)
 
+    def pin(self, root: str) -> "Cycle":
+        """Write the parsed cards and the decisions once and use the written copies.
+
+        Every later step (attachments, outbox, outcomes, runs, ledger) then
+        reads the stored decisions instead of parsing pages and deciding
+        again, and the plans downstream start from a short lineage.
+        """
+        self.cards.write.mode("overwrite").parquet(f"{root}/cards")
+        self.__dict__["cards"] = self.spark.read.parquet(f"{root}/cards")
+        for name in ("first_cards", "decisions", "attached", "outcomes", "rollup"):
+            self.__dict__.pop(name, None)
+        self.decisions.write.mode("overwrite").parquet(f"{root}/decisions")
+        self.__dict__["decisions"] = self.spark.read.parquet(f"{root}/decisions")
+        for name in ("attached", "outcomes", "rollup"):
+            self.__dict__.pop(name, None)
+        return self
+
+    def with_answers(self, answers: DataFrame) -> "Cycle":
+        """The same decisions settled against other delivery answers."""
+        other = Cycle.__new__(Cycle)
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("answers", "outcomes", "rollup")})
+        other._answers = answers
+        return other
+
     def operation_counts(self) -> DataFrame:
         """Decisions per generator (tax-id digits) and operation."""
         return self.decisions.groupBy("gen", "tipo_operacao").agg(F.count(F.lit(1)).alias("n"))

@@ -111,9 +111,10 @@ def run_cycle(
     ledger_now = store.read_version("ledger", insert_version)
 
     cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now, scope=scope, feed=valid_feed)
-    counts = cycle.operation_counts()
     if store.has_version("ledger", lote):
-        return counts
+        return cycle.pin(f"{state_root}/batches/lote={lote}").operation_counts()
+    cycle.pin(f"{state_root}/batches/lote={lote}")
+    counts = cycle.operation_counts()
 
     # 3. the cycle's worklist: one document per generator of the current feed
     worklist = cycle.current.withColumn("fetched_at", lg.ts_lit(as_of))
@@ -124,10 +125,7 @@ def run_cycle(
     mine = outbox.filter(F.col("lote") == lote)
     sent = ob.deliver(mine, transport, as_of) if transport is not None else ob.recorded_answers(mine, t.receipts, lote)
     receipts = ob.write_receipts(sent, state_root).filter(F.col("lote") == lote)
-    settled = Cycle(
-        spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now,
-        answers=ob.answers_by_id(receipts), scope=scope, feed=valid_feed,
-    )
+    settled = cycle.with_answers(ob.answers_by_id(receipts))
 
     # 5. runs first, then the ledger version that marks the batch done
     cnpj_of_gen = settled.current.groupBy("gen").agg(F.min("cnpj_geradora").alias("cnpj_geradora"))
