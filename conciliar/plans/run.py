@@ -101,16 +101,19 @@ def run_cycle(
         ingested = feed_io.read_ingested(spark, landed)
     else:
         ingested = feed_io.ingest_feed(raw, landed)
-    valid_feed = ingested.filter("valid").drop("valid")
+    landed_feed = ingested.drop("valid")
 
     # 2. insert unseen ids into a new ledger version
     insert_version = f"{lote}-insert"
     if not store.has_version("ledger", insert_version):
-        inserted = lg.ledger_insert_new(valid_feed, store.read("ledger"), as_of)
+        # rows without id or month are in quarantine and never become ledger rows
+        inserted = lg.ledger_insert_new(landed_feed, store.read("ledger"), as_of)
         store.write("ledger", inserted, insert_version)
     ledger_now = store.read_version("ledger", insert_version)
 
-    cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now, scope=scope, feed=valid_feed)
+    # the current state looks at every landed row: an id whose latest row has
+    # no month drops out instead of falling back to an older row
+    cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now, scope=scope, feed=landed_feed)
     if store.has_version("ledger", lote):
         return cycle.pin(f"{state_root}/batches/lote={lote}").operation_counts()
     cycle.pin(f"{state_root}/batches/lote={lote}")
