@@ -12,6 +12,29 @@ PATH_PATTERN = r"^([0-9]+)/([^/]+)_([0-9]{2})_([0-9]{4})\.pdf$"
 PDF_MAGIC = b"%PDF-"
 
 
+def read_pdf_folder(spark, root: str):
+    """Landed PDFs under ``root`` as a binary-file listing with paths relative to ``root``.
+
+    Same columns as the landed ``invoice_pdfs`` table: ``path``
+    (``<digits>/<unit>_<MM>_<YYYY>.pdf``), ``modification_time``,
+    ``length`` and ``content``.
+    """
+    base = root.rstrip("/") + "/"
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.pdf")
+        .option("recursiveFileLookup", "true")
+        .load(root)
+    )
+    rel = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
+    return files.select(
+        F.when(F.col("path").contains(base), F.substring_index(F.col("path"), base, -1)).otherwise(rel).alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+        "content",
+    )
+
+
 def file_name(unit: F.Column, month: F.Column) -> F.Column:
     """Message file name ``fatura_<unit>_<MM/YYYY>.pdf``; the month keeps its slash."""
     return F.concat(F.lit("fatura_"), unit, F.lit("_"), month, F.lit(".pdf"))

@@ -46,6 +46,21 @@ def eligibility_gate(current: DataFrame, ledger: DataFrame, force: bool = False)
     return current.join(status, "id", "left").withColumn("processar", processar)
 
 
+def gate_summary(gated: DataFrame) -> DataFrame:
+    """Per generator: current invoices, how many the gate lets through and skips, and units.
+
+    ``ucs_com_trabalho`` counts units with at least one invoice to process,
+    ``ucs`` every unit of the generator's current invoices.
+    """
+    return gated.groupBy("gen").agg(
+        F.count(F.lit(1)).alias("faturas"),
+        F.count_if("processar").alias("processar"),
+        F.count_if(~F.col("processar")).alias("puladas"),
+        F.count_distinct(F.when(F.col("processar"), F.col("nova_uc"))).alias("ucs_com_trabalho"),
+        F.count_distinct("nova_uc").alias("ucs"),
+    )
+
+
 def eligible(gated: DataFrame) -> DataFrame:
     return gated.filter("processar").drop("processar")
 

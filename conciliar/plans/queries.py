@@ -99,6 +99,10 @@ def eligibility_gate(spark: SparkSession, tables_dir: str, force: bool = False)
     return Cycle(spark, tables_dir, force=force).gated.select("id", "gen", "nova_uc", "status_ledger", "processar")
 
 
+def gate_summary(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    return rc.gate_summary(Cycle(spark, tables_dir, force=force).gated)
+
+
 def forced_retry_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Cycle(spark, tables_dir)
     return lg.forced_retry_scope(c.current, c.ledger)

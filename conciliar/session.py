@@ -32,6 +32,7 @@ def local_session(app: str = "conciliar", cores: int = 8, checkpoint_dir: str |
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:

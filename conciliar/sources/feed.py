@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from .. import schemas
 from ..operators.feed import FEED_COLUMNS, feed_ingest_rows
@@ -17,6 +17,31 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.INVOICE_FEED).parquet(path)
 
 
+FEED_ITEM = StructType([f for f in schemas.INVOICE_FEED.fields if f.name not in ("fetched_at", "feed_pos")])
+
+
+def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Feeds landed as one JSON array per fetch, exactly as the back office returns them.
+
+    Each file is one fetch: ``fetched_at`` is the file's modification time
+    and ``feed_pos`` the element's place in the array, so array order is
+    kept. A file that is not a JSON array of invoices yields no rows. A
+    single array cannot be split, so each file is read by one task; feeds
+    large enough to matter should land as JSON lines (``read_feed_json``).
+    """
+    docs = spark.read.option("wholetext", "true").text(path).select(
+        "value", F.col("_metadata.file_modification_time").alias("fetched_at")
+    )
+    items = docs.select(
+        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+        F.posexplode(F.from_json("value", ArrayType(FEED_ITEM))).alias("feed_pos", "item"),
+    )
+    return items.select(
+        "fetched_at", F.col("feed_pos").cast("long").alias("feed_pos"),
+        *[F.col(f"item.{f.name}").alias(f.name) for f in FEED_ITEM.fields],
+    )
+
+
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
     """A landed feed in JSON lines, one invoice per line with its fetch and position."""
     return spark.read.schema(schemas.INVOICE_FEED).option("mode", "PERMISSIVE").json(path)
