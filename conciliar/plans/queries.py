@@ -349,7 +349,7 @@ def worklist_write(spark: SparkSession, tables_dir: str, root: str | None = None
 
     root = root or run_dir(spark, "worklists")
     entries = wl.worklist_entries(Tables(spark, tables_dir).invoice_feed)
-    wl.write_worklists(wl.worklist_nest(entries), root)
+    wl.write_worklists(wl.worklist_nest(entries, wl.MAX_DOCUMENT_ENTRIES), root)
     rows, _ = wl.scan_worklists(spark, root)
     return rows
 
@@ -357,7 +357,7 @@ def worklist_write(spark: SparkSession, tables_dir: str, root: str | None = None
 def worklist_nest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources import worklist as wl
 
-    return wl.worklist_nest(worklist_entries(spark, tables_dir))
+    return wl.worklist_nest(worklist_entries(spark, tables_dir)).drop("parte")
 
 
 def worklist_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def run_cycle(
 
     # 3. the cycle's worklist: one document per generator of the current feed
     worklist = cycle.current.withColumn("fetched_at", lg.ts_lit(as_of))
-    wl.write_worklists(wl.worklist_nest(wl.worklist_entries(worklist)), f"{state_root}/worklists")
+    wl.write_worklists(wl.worklist_nest(wl.worklist_entries(worklist), wl.MAX_DOCUMENT_ENTRIES), f"{state_root}/worklists")
 
     # 4. outbox, delivery, answers
     outbox = ob.write_outbox(ob.build_outbox(cycle.attached, cycle.decisions, lote, as_of[:19]), state_root)

@@ -21,10 +21,16 @@ from ..operators.feed import actionable_rule
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FETCH_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
+# Entries one stored document may hold; a larger generator is split into
+# parts by a hash of the unit, so no document (one row, one task) grows
+# with the generator.
+MAX_DOCUMENT_ENTRIES = 100_000
+
 DOCUMENT = StructType(
     [
         StructField("fetched_at", schemas.TS, True),
         StructField("arquivo", StringType(), True),
+        StructField("parte", schemas.L, True),
         StructField("geradora", StringType(), True),
         StructField("lista_ucs", MapType(StringType(), ArrayType(schemas.WORKLIST_ENTRY)), True),
     ]
@@ -51,17 +57,39 @@ def worklist_entries(feed: DataFrame) -> DataFrame:
     return rows.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
 
 
-def worklist_nest(entries: DataFrame) -> DataFrame:
-    """One document per fetch and generator: bare unit → ordered invoice list."""
+def worklist_nest(entries: DataFrame, max_entries: int | None = None) -> DataFrame:
+    """One document per fetch and generator: bare unit → ordered invoice list.
+
+    With ``max_entries``, a generator with more entries in a fetch is
+    split into ``ceil(n / max_entries)`` documents (``parte`` 0, 1, ...),
+    each holding whole units chosen by a hash of the unit; ``geradora`` is
+    the same on every part. Without it every generator is one document.
+    """
     entry = F.struct(*[F.col(f.name) for f in schemas.WORKLIST_ENTRY.fields])
-    per_unit = entries.groupBy("fetched_at", "arquivo", "nova_uc").agg(
+    if max_entries:
+        sizes = entries.groupBy("fetched_at", "arquivo").agg(F.count(F.lit(1)).alias("_n"))
+        parts = F.ceil(F.col("_n") / F.lit(max_entries))
+        entries = entries.join(sizes, ["fetched_at", "arquivo"]).withColumn(
+            "parte", F.when(parts > 1, F.pmod(F.xxhash64("nova_uc"), parts)).otherwise(F.lit(0)).cast("long")
+        )
+    else:
+        entries = entries.withColumn("parte", F.lit(0).cast("long"))
+    per_unit = entries.groupBy("fetched_at", "arquivo", "parte", "nova_uc").agg(
         F.min(F.struct("feed_pos", "cnpj_geradora")).alias("_first"),
         F.transform(F.array_sort(F.collect_list(F.struct(F.col("pos"), entry.alias("e")))), lambda x: x["e"]).alias("_list"),
     )
-    return per_unit.groupBy("fetched_at", "arquivo").agg(
-        F.min("_first")["cnpj_geradora"].alias("geradora"),
+    docs = per_unit.groupBy("fetched_at", "arquivo", "parte").agg(
+        F.min("_first").alias("_first"),
         F.map_from_entries(F.collect_list(F.struct("nova_uc", "_list"))).alias("lista_ucs"),
     )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("fetched_at", "arquivo")
+    return docs.select(
+        "fetched_at", "arquivo", "parte",
+        F.min("_first").over(w)["cnpj_geradora"].alias("geradora"),
+        "lista_ucs",
+    )
 
 
 def worklist_flatten(docs: DataFrame) -> DataFrame:

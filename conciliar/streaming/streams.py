@@ -80,19 +80,16 @@ def feed_ingest_batch(root: str) -> BatchFn:
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = fd.feed_ingest_rows(batch).withColumn("fetch_date", F.to_date("fetched_at")).persist()
+        rows = fd.feed_ingest_rows(batch).withColumn("fetch_date", F.to_date("fetched_at"))
+        dates = [r[0] for r in batch.select(F.to_date("fetched_at")).distinct().collect()]
+        earlier = read_log(spark, f"{root}/feed", _FEED_LOG)
+        earlier = earlier.filter(F.col("fetch_date").isin(dates) & (F.col("lote") != batch_id))
+        fresh = rows.join(earlier.select("fetched_at", "feed_pos"), ["fetched_at", "feed_pos"], "left_anti").persist()
         try:
-            dates = [r[0] for r in rows.select("fetch_date").distinct().collect()]
-            earlier = read_log(spark, f"{root}/feed", _FEED_LOG)
-            earlier = earlier.filter(F.col("fetch_date").isin(dates) & (F.col("lote") != batch_id))
-            fresh = rows.join(earlier.select("fetched_at", "feed_pos"), ["fetched_at", "feed_pos"], "left_anti")
             write_batch(fresh, f"{root}/feed", batch_id, ("fetch_date",))
-            landed = read_log(spark, f"{root}/feed", _FEED_LOG).filter(
-                (F.col("lote") == batch_id) & ~F.col("valid")
-            )
-            write_batch(landed.drop("lote", "fetch_date"), f"{root}/quarantine", batch_id)
+            write_batch(fresh.filter(~F.col("valid")).drop("fetch_date"), f"{root}/quarantine", batch_id)
         finally:
-            rows.unpersist()
+            fresh.unpersist()
 
     return fn
 
