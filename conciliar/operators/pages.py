@@ -61,47 +61,38 @@ def card_normalize(raw_cards: DataFrame) -> DataFrame:
     )
 
 
-def first_card_per_month(cards: DataFrame) -> DataFrame:
-    """Per page and billing month, the card with the lowest position.
+def page_cards(cards: DataFrame) -> DataFrame:
+    """Per page, its typed cards in card order, as one array.
 
-    An earlier card hides later ones for the same month even when its own
-    amount or date is unreadable.
+    A page holds one card per billing month it shows, so the array is
+    bounded by the page, not by the data; the first card of a month and
+    the months seen on the page are then read from it by JVM array
+    functions, with no second pass over the cards.
     """
-    w = Window.partitionBy("page_id", "mes_referencia").orderBy("card_pos")
-    return (
-        cards.filter(F.col("mes_referencia").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    card = F.struct("card_pos", "mes_referencia", "valor", "vencimento", "situacao")
+    return cards.groupBy("page_id").agg(F.array_sort(F.collect_list(card)).alias("cartoes"))
 
 
-def card_match(invoices: DataFrame, pages: DataFrame, first_cards: DataFrame) -> DataFrame:
+def card_match(invoices: DataFrame, pages: DataFrame, cards_by_page: DataFrame) -> DataFrame:
     """Each invoice with its unit's page and the first card of its billing month.
 
     ``invoices`` carries ``gen``, ``nova_uc`` and ``data_referencia``;
-    ``pages`` one latest page per ``gen, nova_uc``; ``first_cards`` the
-    output of ``first_card_per_month``. Months compare as exact text.
-    Invoices without a page are dropped; a missing card leaves the card
-    columns null.
+    ``pages`` one latest page per ``gen, nova_uc``; ``cards_by_page`` the
+    output of ``page_cards``. Months compare as exact text, and the card
+    with the lowest position wins even if its amount or date is
+    unreadable. Invoices without a page are dropped; without a matching
+    card the card columns are null. ``meses_vistos`` lists the months of
+    every card on the page in card order.
     """
-    with_page = invoices.join(pages, ["gen", "nova_uc"], "inner")
-    cards = first_cards.select(
-        "page_id",
-        F.col("mes_referencia").alias("data_referencia"),
-        "card_pos",
-        F.col("valor").alias("valor_card"),
-        F.col("vencimento").alias("venc_card"),
-        F.col("situacao").alias("situacao_card"),
-    )
-    return with_page.join(cards, ["page_id", "data_referencia"], "left")
-
-
-def months_seen(cards: DataFrame) -> DataFrame:
-    """Per page, the billing months of all its cards in card order, repeats kept."""
-    return cards.groupBy("page_id").agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("card_pos", "mes_referencia"))),
-            lambda x: x["mes_referencia"],
-        ).alias("meses_vistos")
+    with_page = invoices.join(pages, ["gen", "nova_uc"], "inner").join(cards_by_page, "page_id", "left")
+    cartoes = F.coalesce(F.col("cartoes"), F.array().cast("array<struct<card_pos:bigint,mes_referencia:string,"
+                                                          "valor:decimal(18,2),vencimento:date,situacao:string>>"))
+    first = F.get(F.filter(cartoes, lambda c: c["mes_referencia"] == F.col("data_referencia")), 0)
+    return with_page.select(
+        *[c for c in with_page.columns if c != "cartoes"],
+        first["card_pos"].alias("card_pos"),
+        first["valor"].alias("valor_card"),
+        first["vencimento"].alias("venc_card"),
+        first["situacao"].alias("situacao_card"),
+        F.transform(cartoes, lambda c: c["mes_referencia"]).alias("meses_vistos"),
     )

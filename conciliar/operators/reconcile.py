@@ -82,19 +82,22 @@ def unreachable_units(eligible_invoices: DataFrame, latest: DataFrame) -> DataFr
     )
 
 
-def decide(eligible_invoices: DataFrame, latest: DataFrame, first_cards: DataFrame) -> DataFrame:
+def decide(eligible_invoices: DataFrame, latest: DataFrame, cards_by_page: DataFrame) -> DataFrame:
     """One decision per eligible invoice whose latest page is ok or empty.
 
     Keeps the matched card's values (``card_pos``, ``valor_card``,
-    ``venc_card``, ``situacao_card``) and the page's ``page_id`` and
-    ``estado`` for the steps after the decision.
+    ``venc_card``, ``situacao_card``), the months seen on the page and the
+    page's ``page_id`` and ``estado`` for the steps after the decision.
     """
     reachable = latest.filter(F.col("estado").isin("ok", "empty"))
-    matched = card_match(eligible_invoices, reachable, first_cards)
+    matched = card_match(eligible_invoices, reachable, cards_by_page)
     # Cards of an empty page are never read.
     empty = F.col("estado") == "empty"
     for c in ("card_pos", "valor_card", "venc_card", "situacao_card"):
         matched = matched.withColumn(c, F.when(~empty, F.col(c)))
+    matched = matched.withColumn(
+        "meses_vistos", F.when(~empty, F.col("meses_vistos")).otherwise(F.array().cast("array<string>"))
+    )
 
     valor_feed = dot_decimal("valor")
     venc_feed = iso_date("data_vencimento")

@@ -44,16 +44,28 @@ def receipts_latest(receipts: DataFrame) -> DataFrame:
     )
 
 
-def outcome_settle(decisions: DataFrame, attached: DataFrame, answers: DataFrame) -> DataFrame:
-    """One outcome per decision.
+OUTCOME_COLUMNS = ["id", "status", "tipo_operacao", "mensagem_erro", "valor", "data_vencimento", "situacao_pagamento"]
 
-    ``attached`` is ``attachment_join`` output and ``answers`` is
-    ``receipts_latest`` output. A decided ``erro``, a required PDF that is
-    missing, or a message without a 200 answer makes the invoice ``erro``.
+
+def outcome_settle(decisions: DataFrame, files: DataFrame, answers: DataFrame) -> DataFrame:
+    """One outcome per decision (the ``OUTCOME_COLUMNS``)."""
+    return settle_decisions(decisions, files, answers).select(*OUTCOME_COLUMNS)
+
+
+def settle_decisions(decisions: DataFrame, files: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each decision's generator, unit and page state next to its outcome.
+
+    ``files`` is ``attachment_scan`` output (only its keys are read) and
+    ``answers`` is ``receipts_latest`` output. A decided ``erro``, a
+    required PDF that is missing, or a message without a 200 answer makes
+    the invoice ``erro``. Each decision is read once: file presence and
+    answer are joined onto it directly.
     """
-    files = attached.select("id", F.col("nome_arquivo_fatura").isNotNull().alias("_file"))
+    keys = files.select(
+        "gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"), F.lit(True).alias("_file")
+    )
     ans = answers.select("id", F.col("status_code").alias("_code"))
-    j = decisions.join(files, "id", "left").join(ans, "id", "left")
+    j = decisions.join(keys, ["gen", "nova_uc", "data_referencia"], "left").join(ans, "id", "left")
     failed = (
         (F.col("tipo_operacao") == "erro")
         | (F.col("pdf") & ~F.coalesce(F.col("_file"), F.lit(False)))
@@ -64,6 +76,9 @@ def outcome_settle(decisions: DataFrame, attached: DataFrame, answers: DataFrame
     scheduled = F.col("tarefa") == "fatura_agendado"
     return j.select(
         "id",
+        "gen",
+        "nova_uc",
+        "estado",
         F.when(failed, F.lit("erro")).otherwise(F.lit("sucesso")).alias("status"),
         F.when(failed, F.lit("erro")).otherwise(F.col("tipo_operacao")).alias("tipo_operacao"),
         F.when(failed, F.concat(F.lit("Falha ao processar "), F.col("tarefa")))
@@ -107,16 +122,14 @@ def payload_status(decisions: DataFrame) -> DataFrame:
     return rows.withColumn("payload", payload)
 
 
-def audit_trail(decisions: DataFrame, seen: DataFrame) -> DataFrame:
+def audit_trail(decisions: DataFrame) -> DataFrame:
     """Why each decided invoice got its outcome, as columns and a readable log.
 
-    ``seen`` is ``pages.months_seen`` output for the decisions' pages.
+    The months seen on the page travel with each decision, so the audit
+    is a projection of the decisions.
     """
-    j = decisions.join(seen, "page_id", "left")
-    meses = F.when(F.col("estado") == "empty", F.array().cast("array<string>")).otherwise(
-        F.coalesce(F.col("meses_vistos"), F.array().cast("array<string>"))
-    )
-    rows = j.select(
+    meses = F.coalesce(F.col("meses_vistos"), F.array().cast("array<string>"))
+    rows = decisions.select(
         "id",
         "tarefa",
         meses.alias("meses_vistos"),
@@ -157,15 +170,15 @@ def audit_trail(decisions: DataFrame, seen: DataFrame) -> DataFrame:
     )
 
 
-def unit_run_rollup(decisions: DataFrame, outcomes: DataFrame) -> DataFrame:
+def unit_run_rollup(settled: DataFrame) -> DataFrame:
     """Per unit: total, successes, errors and skipped, and the run status.
 
-    A unit on an empty page counts its invoices as skipped, so its run is
-    ``falha`` although every invoice succeeded.
+    ``settled`` is ``settle_decisions`` output. A unit on an empty page
+    counts its invoices as skipped, so its run is ``falha`` although every
+    invoice succeeded.
     """
-    j = decisions.select("id", "gen", "nova_uc", "estado").join(outcomes.select("id", "status"), "id", "left")
     empty = F.col("estado") == "empty"
-    agg = j.groupBy("gen", "nova_uc").agg(
+    agg = settled.groupBy("gen", "nova_uc").agg(
         F.count(F.lit(1)).alias("total_faturas"),
         F.count_if((F.col("status") == "sucesso") & ~empty).alias("faturas_sucesso"),
         F.count_if(F.col("status") == "erro").alias("faturas_erro"),

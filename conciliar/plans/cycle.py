@@ -89,11 +89,8 @@ class Cycle:
 
     @cached_property
     def cards(self) -> DataFrame:
-        return pg.card_normalize(card_extract(self.readable_pages))
-
-    @cached_property
-    def first_cards(self) -> DataFrame:
-        return pg.first_card_per_month(self.cards)
+        """Typed cards of the readable pages, one array per page."""
+        return pg.page_cards(pg.card_normalize(card_extract(self.readable_pages)))
 
     @cached_property
     def unreachable(self) -> DataFrame:
@@ -101,7 +98,7 @@ class Cycle:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return rc.decide(self.eligible, self.latest, self.first_cards)
+        return rc.decide(self.eligible, self.latest, self.cards)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -115,13 +112,17 @@ class Cycle:
     def answers(self) -> DataFrame:
         return self._answers if self._answers is not None else st.receipts_latest(self.t.receipts)
 
+    @cached_property
+    def settled(self) -> DataFrame:
+        return st.settle_decisions(self.decisions, self.files, self.answers)
+
     @cached_property
     def outcomes(self) -> DataFrame:
-        return st.outcome_settle(self.decisions, self.attached, self.answers)
+        return self.settled.select(*st.OUTCOME_COLUMNS)
 
     @cached_property
     def rollup(self) -> DataFrame:
-        return st.unit_run_rollup(self.decisions, self.outcomes)
+        return st.unit_run_rollup(self.settled)
 
     def pin(self, root: str) -> "Cycle":
         """Write the parsed cards and the decisions once and use the written copies.
@@ -132,18 +133,18 @@ class Cycle:
         """
         self.cards.write.mode("overwrite").parquet(f"{root}/cards")
         self.__dict__["cards"] = self.spark.read.parquet(f"{root}/cards")
-        for name in ("first_cards", "decisions", "attached", "outcomes", "rollup"):
+        for name in ("decisions", "attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
         self.decisions.write.mode("overwrite").parquet(f"{root}/decisions")
         self.__dict__["decisions"] = self.spark.read.parquet(f"{root}/decisions")
-        for name in ("attached", "outcomes", "rollup"):
+        for name in ("attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
         return self
 
     def with_answers(self, answers: DataFrame) -> "Cycle":
         """The same decisions settled against other delivery answers."""
         other = Cycle.__new__(Cycle)
-        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("answers", "outcomes", "rollup")})
+        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("answers", "settled", "outcomes", "rollup")})
         other._answers = answers
         return other
 

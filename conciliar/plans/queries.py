@@ -111,7 +111,7 @@ def forced_retry_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Cycle(spark, tables_dir)
     ok_pages = c.latest.filter(F.col("estado") == "ok")
-    return pg.card_match(c.eligible, ok_pages, c.first_cards).select("id", "page_id", "card_pos")
+    return pg.card_match(c.eligible, ok_pages, c.cards).select("id", "page_id", "card_pos")
 
 
 def unreachable_units(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +181,7 @@ def payload_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = Cycle(spark, tables_dir)
-    return st.audit_trail(c.decisions, pg.months_seen(c.cards))
+    return st.audit_trail(Cycle(spark, tables_dir).decisions)
 
 
 def unit_run_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

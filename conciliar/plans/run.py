@@ -53,10 +53,9 @@ def runs_of_cycle(rollup: DataFrame, as_of: str, cnpj_of_gen: DataFrame) -> Data
 
 def outcomes_for_ledger(cycle: Cycle) -> DataFrame:
     """Outcomes in the ledger's stored form, each with its audit log."""
-    from ..operators.pages import months_seen
     from ..operators.settle import audit_trail
 
-    audit = audit_trail(cycle.decisions, months_seen(cycle.cards)).select("id", "log_execucao")
+    audit = audit_trail(cycle.decisions).select("id", "log_execucao")
     return cycle.outcomes.join(audit, "id", "left").select(
         "id", "status", "tipo_operacao", "mensagem_erro",
         F.col("valor").cast("string").alias("valor"),
