@@ -150,20 +150,20 @@ def invoice_status_history(feed: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("fetched_at", "feed_pos", "situacao_pagamento"))).alias("_s")
     )
     per_fetch = F.filter(
-        "_s", lambda x, i: (i == 0) | (x["fetched_at"] != F.col("_s")[i - 1]["fetched_at"])
+        "_s", lambda x, i: (i == 0) | (x["fetched_at"] != F.get(F.col("_s"), i - 1)["fetched_at"])
     )
     return (
         sightings.select("id", per_fetch.alias("_f"))
         .select(
             "id",
-            F.col("_f")[0]["fetched_at"].alias("primeira"),
+            F.get(F.col("_f"), 0)["fetched_at"].alias("primeira"),
             F.element_at("_f", -1)["fetched_at"].alias("ultima"),
             F.size("_f").cast("long").alias("buscas"),
             F.transform(
                 F.filter(
                     "_f",
                     lambda x, i: (i == 0)
-                    | ~x["situacao_pagamento"].eqNullSafe(F.col("_f")[i - 1]["situacao_pagamento"]),
+                    | ~x["situacao_pagamento"].eqNullSafe(F.get(F.col("_f"), i - 1)["situacao_pagamento"]),
                 ),
                 lambda x: x["situacao_pagamento"],
             ).alias("situacoes"),
