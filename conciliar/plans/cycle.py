@@ -131,12 +131,16 @@ class Cycle:
         reads the stored decisions instead of parsing pages and deciding
         again, and the plans downstream start from a short lineage.
         """
-        self.cards.write.mode("overwrite").parquet(f"{root}/cards")
-        self.__dict__["cards"] = self.spark.read.parquet(f"{root}/cards")
+        from ..sources.tables import write_id
+
+        attempt = write_id()
+        cards_path, decisions_path = f"{root}/cards-{attempt}", f"{root}/decisions-{attempt}"
+        self.cards.write.parquet(cards_path)
+        self.__dict__["cards"] = self.spark.read.parquet(cards_path)
         for name in ("decisions", "attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
-        self.decisions.write.mode("overwrite").parquet(f"{root}/decisions")
-        self.__dict__["decisions"] = self.spark.read.parquet(f"{root}/decisions")
+        self.decisions.write.parquet(decisions_path)
+        self.__dict__["decisions"] = self.spark.read.parquet(decisions_path)
         for name in ("attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
         return self

@@ -13,7 +13,6 @@ Order of writes, so a failure at any step can be rerun:
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from ..sources import feed as feed_io
 from ..sources import outbox as ob
 from ..sources import worklist as wl
 from ..sources.state import StateStore
-from ..sources.tables import Tables
+from ..sources.tables import Tables, write_id
 from .cycle import DEFAULT_AS_OF, Cycle
 
 
@@ -93,13 +92,14 @@ def run_cycle(
     store.seed(t.ledger)
     store.init()
 
-    # 1. land the feed once per batch
-    landed = f"{state_root}/landed/lote={lote}"
-    raw = feed if feed is not None else t.invoice_feed
-    if store.has_version("ledger", f"{lote}-insert"):
-        ingested = feed_io.read_ingested(spark, landed)
+    # 1. land the feed once per batch; the landed folder is recorded, so a
+    #    replay reads it instead of landing the feed again
+    if store.has_version("landed", lote):
+        ingested = feed_io.read_ingested(spark, store.folder("landed", lote))
     else:
-        ingested = feed_io.ingest_feed(raw, landed)
+        landed = f"{state_root}/landed/{lote}-{write_id()}"
+        ingested = feed_io.ingest_feed(feed if feed is not None else t.invoice_feed, landed)
+        store.record("landed", lote, landed)
     landed_feed = ingested.drop("valid")
 
     # 2. insert unseen ids into a new ledger version
@@ -145,6 +145,6 @@ def cycle_counts(spark: SparkSession, tables_dir: str, state_root: str, **kw) ->
     now-changed ledger.
     """
     counts = run_cycle(spark, tables_dir, state_root, **kw)
-    path = f"{state_root}/counts/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    counts.write.mode("overwrite").parquet(path)
+    path = f"{state_root}/counts/{write_id()}"
+    counts.write.parquet(path)
     return spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/conciliar/{job}/{uuid.uuid4().hex}"
+
+
+def write_id() -> str:
+    """A fresh, time-sortable name for one write attempt.
+
+    Writes go to new folders named by it instead of replacing old ones, so
+    no job ever deletes data; readers take the latest attempt.
+    """
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

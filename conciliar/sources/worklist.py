@@ -3,9 +3,11 @@
 A document maps each bare unit to its ordered invoice list, the form the
 cycle works from, and names itself by ``arquivo`` (tax-id digits +
 ``.json``). The documents of one fetch are stored together as UTF-8 JSON
-lines, one line per generator document, under ``<root>/busca=<fetch key>/``:
-a fetch costs one file instead of one per generator, and a rerun of a fetch
-replaces exactly its own documents through dynamic partition overwrite.
+lines, one line per generator document, under
+``<root>/busca=<fetch key>/escrita=<write id>/``: a fetch costs one file
+instead of one per generator. A rerun of a fetch writes a newer
+``escrita`` and readers take only the newest one per fetch, so the rerun
+replaces the fetch's documents without anything being deleted.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructField, Struc
 from .. import schemas
 from ..functions.text import bare_unit, digits, task_of
 from ..operators.feed import actionable_rule
+from .tables import write_id
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FETCH_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
@@ -103,15 +106,16 @@ def worklist_flatten(docs: DataFrame) -> DataFrame:
 
 
 def write_worklists(docs: DataFrame, root: str) -> None:
-    """Write documents, replacing earlier documents of the same fetch and generator."""
-    out = docs.withColumn("busca", F.date_format("fetched_at", FETCH_KEY_FORMAT))
+    """Write documents as a new write of their fetches, superseding earlier writes."""
+    out = docs.withColumn("busca", F.date_format("fetched_at", FETCH_KEY_FORMAT)).withColumn(
+        "escrita", F.lit(write_id())
+    )
     (
         out.repartition("busca")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .option("timestampNTZFormat", TS_FORMAT)
         .option("encoding", "UTF-8")
-        .partitionBy("busca")
+        .partitionBy("busca", "escrita")
         .json(root)
     )
 
@@ -124,21 +128,26 @@ def scan_worklists(spark: SparkSession, root: str, expected: DataFrame | None =
     ``busca`` and ``doc`` keys, each key without a document is reported as
     ``ausente``. A bad document never stops the read.
     """
-    schema = StructType(
-        DOCUMENT.fields
-        + [
-            StructField("_corrupt_record", StringType(), True),
-            StructField("busca", StringType(), True),
-        ]
-    )
-    raw = (
+    schema = StructType(DOCUMENT.fields + [StructField("_corrupt_record", StringType(), True)])
+    read = (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .option("timestampNTZFormat", TS_FORMAT)
+        .option("recursiveFileLookup", "true")
         .json(root)
-        .withColumn("_file", F.input_file_name())
-        .withColumn("doc", F.regexp_replace("arquivo", r"\.json$", ""))
+    )
+    # The folder names are parsed here rather than by partition discovery,
+    # so a stray file anywhere under the root is reported, not fatal.
+    layout = r"/busca=([^/]+)/escrita=([^/]+)/[^/]+$"
+    files = read.withColumn("_file", F.input_file_name()).select(
+        "*",
+        F.regexp_extract("_file", layout, 1).alias("busca"),
+        F.regexp_extract("_file", layout, 2).alias("_escrita"),
+    )
+    newest = files.groupBy("busca").agg(F.max("_escrita").alias("_escrita"))
+    raw = files.join(newest, ["busca", "_escrita"], "left_semi").withColumn(
+        "doc", F.regexp_replace("arquivo", r"\.json$", "")
     )
     bad = F.col("_corrupt_record").isNotNull() | F.col("lista_ucs").isNull()
     docs = raw.filter(~bad)

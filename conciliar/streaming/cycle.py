@@ -67,7 +67,9 @@ def incremental_cycle(
         cycle_batch(tables_dir, state_root, force, transport),
         f"{state_root}/_checkpoint",
     )
-    return spark.read.schema(_COUNTS).parquet(f"{state_root}/cycle_counts")
+    from .streams import read_log
+
+    return read_log(spark, f"{state_root}/cycle_counts", _COUNTS)
 
 
 def final_ledger(spark: SparkSession, state_root: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Every job reads a folder of Parquet files as a stream with an explicit
 schema and handles each micro-batch in ``foreachBatch``. A batch writes its
-result into its own partition ``lote=<batch id>`` with dynamic partition
-overwrite, so a batch replayed after a restart replaces its own output
-instead of adding to it; together with the checkpoint this gives each
-batch exactly one effect.
+result into its own folder ``lote=<batch id>/tentativa=<write id>``, and
+readers keep only the newest attempt of each batch, so a batch replayed
+after a restart supersedes its earlier output instead of adding to it, and
+nothing is ever deleted; together with the checkpoint this gives each batch
+exactly one effect.
 
 State lives in those tables, not in the streaming state store: what each
 batch writes is a mergeable partial (a count, a minimum, the winner of a
@@ -16,12 +17,13 @@ batches, so nothing is dropped for lateness and no watermark is needed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from .. import schemas
 from ..functions.text import is_blank
@@ -29,6 +31,7 @@ from ..operators import feed as fd
 from ..operators import ledger as lg
 from ..operators import settle as st
 from ..sources import feed as feed_io
+from ..sources.tables import write_id
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -52,25 +55,38 @@ def run_available(stream: DataFrame, fn: BatchFn, checkpoint: str) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
-    """Write one batch's output into its own ``lote`` partition, replacing a replay."""
+    """Write one attempt of one batch's output into new ``lote``/``tentativa`` folders."""
     (
         df.withColumn("lote", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "lote")
+        .withColumn("tentativa", F.lit(write_id()))
+        .write.mode("append")
+        .partitionBy(*partitions, "lote", "tentativa")
         .parquet(path)
     )
 
 
+_ATTEMPT = re.compile(r"lote=(\d+)/tentativa=([^/]+)/")
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All batches of a log written by ``write_batch`` (empty before the first batch).
+    """The newest attempt of every batch of a log written by ``write_batch``.
 
-    ``schema`` names the stored columns, partition columns included.
+    ``schema`` names the stored columns and the partition columns other
+    than ``tentativa``; before the first batch the log is empty. The
+    newest attempts are chosen from the file listing (metadata the driver
+    lists anyway), so only their folders are read.
     """
+    full = StructType(schema.fields + [StructField("tentativa", StringType(), True)])
     try:
-        return spark.read.schema(schema).parquet(path)
+        log = spark.read.schema(full).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    newest: dict[str, str] = {}
+    for f in log.inputFiles():
+        m = _ATTEMPT.search(f)
+        if m and m.group(2) > newest.get(m.group(1), ""):
+            newest[m.group(1)] = m.group(2)
+    return log.filter(F.col("tentativa").isin(list(newest.values()))).select(*schema.names)
 
 
 # ---- feed ingestion -----------------------------------------------------

@@ -31,7 +31,7 @@ def test_corrupt_and_missing_documents_are_reported(spark, scratch):
     root = f"{scratch}/worklists"
     queries.worklist_write(spark, d, root=root)
     # Made up for the test: a document cut off in the middle.
-    spark.createDataFrame([('{"arquivo": "1.json", "lista_ucs": {"1": [',)], "value string").write.text(f"{root}/busca=quebrada")
+    spark.createDataFrame([('{"arquivo": "1.json", "lista_ucs": {"1": [',)], "value string").write.text(f"{root}/solto")
     expected = wl.fetch_keys(queries.worklist_entries(spark, d)).union(spark.createDataFrame([("20990101T000000000000", "123")], "busca string, doc string"))
     rows, report = wl.scan_worklists(spark, root, expected)
     assert rows.count() == queries.worklist_entries(spark, d).count()
