@@ -207,7 +207,7 @@ def batch_summary(rollup: DataFrame) -> DataFrame:
 
 
 def generator_run_summary(generators: DataFrame, unreachable: DataFrame) -> DataFrame:
-    """Generators that succeeded and failed, their rate, and the cycle's verdict.
+    """Generators that succeeded and failed, their rate, and the cycle's overall result.
 
     A generator fails only when one of its units is blocked on the portal;
     no work, invoice errors and missing pages are still success.
