@@ -135,6 +135,29 @@ def reset_count(ledger: DataFrame, id: int | None = None, generator: str | None
     return ledger.agg(F.count_if((F.col("status") == "erro") & reset_scope(id, generator)).alias("resetadas"))
 
 
+def reset_counts(ledger: DataFrame) -> DataFrame:
+    """How many rows a reset would move back to ``a_verificar``, for each scope it takes.
+
+    One row per generator as the ledger writes it (``escopo`` ``geradora``,
+    zeros included: a reset by generator matches that exact text) and one
+    row for the whole ledger (``escopo`` ``todas``, no generator), present
+    even when the ledger is empty. ``linhas`` is the scope's row count. The
+    total is summed from the per-generator rows, so the ledger is
+    aggregated once and its shuffle is reused.
+    """
+    per_gen = ledger.groupBy("cnpj_geradora").agg(
+        F.count_if(F.col("status") == "erro").alias("resetadas"),
+        F.count(F.lit(1)).alias("linhas"),
+    )
+    total = per_gen.agg(
+        F.coalesce(F.sum("resetadas"), F.lit(0)).cast("long").alias("resetadas"),
+        F.coalesce(F.sum("linhas"), F.lit(0)).cast("long").alias("linhas"),
+    )
+    return per_gen.select(F.lit("geradora").alias("escopo"), "cnpj_geradora", "resetadas", "linhas").unionByName(
+        total.select(F.lit("todas").alias("escopo"), F.lit(None).cast("string").alias("cnpj_geradora"), "resetadas", "linhas")
+    )
+
+
 def purge_rule(as_of: str, dias: int = 90) -> F.Column:
     """``sucesso`` rows processed strictly before ``as_of`` minus ``dias`` days."""
     cutoff = ts_lit(as_of) - F.make_dt_interval(F.lit(dias))
@@ -151,6 +174,24 @@ def purge_count(ledger: DataFrame, as_of: str, dias: int = 90) -> DataFrame:
     return ledger.agg(F.count_if(purge_rule(as_of, dias)).alias("removidas"))
 
 
+def purge_preview(ledger: DataFrame, as_of: str, dias: int = 90) -> DataFrame:
+    """One row: the cutoff a purge uses, and how many rows it deletes and keeps.
+
+    Lets an operator check a retention setting before running
+    ``ledger_purge``; both come from the same rule.
+    """
+    gone = purge_rule(as_of, dias)
+    return ledger.agg(
+        F.count_if(gone).alias("removidas"),
+        F.count_if(~gone).alias("mantidas"),
+    ).select(
+        F.lit(dias).cast("int").alias("dias"),
+        (ts_lit(as_of) - F.make_dt_interval(F.lit(dias))).alias("corte"),
+        "removidas",
+        "mantidas",
+    )
+
+
 def runs_upsert(runs: DataFrame) -> DataFrame:
     """One run per day, generator and unit: the latest start wins, ties to the highest id.
 

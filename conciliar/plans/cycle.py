@@ -140,7 +140,16 @@ class Cycle:
         for name in ("decisions", "attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
         self.decisions.write.parquet(decisions_path)
-        self.__dict__["decisions"] = self.spark.read.parquet(decisions_path)
+        return self.use_decisions(decisions_path)
+
+    def use_decisions(self, path: str) -> "Cycle":
+        """Take the decisions written at ``path`` (by ``pin``) instead of deciding again.
+
+        A replayed batch adopts the decisions its first run recorded, so it
+        neither parses pages nor decides a second time.
+        """
+        self.decisions_path = path
+        self.__dict__["decisions"] = self.spark.read.parquet(path)
         for name in ("attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)
         return self

@@ -240,6 +240,16 @@ def ledger_purge(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
     return lg.ledger_purge(Tables(spark, tables_dir).ledger, as_of, dias)
 
 
+def reset_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows a reset would move back to ``a_verificar``, per generator and for the whole ledger."""
+    return lg.reset_counts(Tables(spark, tables_dir).ledger)
+
+
+def purge_count(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, dias: int = 90) -> DataFrame:
+    """The purge's cutoff and how many rows it would delete and keep."""
+    return lg.purge_preview(Tables(spark, tables_dir).ledger, as_of, dias)
+
+
 def runs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.runs_upsert(Tables(spark, tables_dir).unit_runs)
 
@@ -388,6 +398,14 @@ def reconciliation_cycle(spark: SparkSession, tables_dir: str, state_root: str |
     return cycle_counts(spark, tables_dir, state_root or run_dir(spark, "cycle"), **kw)
 
 
+def cycle_replay(spark: SparkSession, tables_dir: str, state_root: str | None = None, **kw) -> DataFrame:
+    """A cycle and its replay on the same inputs: what the replay changed in ledger and runs."""
+    from ..sources.tables import run_dir
+    from .run import replay_check
+
+    return replay_check(spark, tables_dir, state_root or run_dir(spark, "cycle_replay"), **kw)
+
+
 def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
     from ..sources.export import export_report
     from ..sources.tables import run_dir
@@ -410,6 +428,15 @@ def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.feed_stream_ingest(spark, tables_dir, _stream_args(spark, "feed_stream"), glob="invoice_feed.parquet")
 
 
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the feed stream set aside (no id or no billing month), with the micro-batch that landed them."""
+    from ..streaming import streams as ss
+
+    root = _stream_args(spark, "feed_stream")
+    ss.feed_stream_ingest(spark, tables_dir, root, glob="invoice_feed.parquet")
+    return ss.stream_quarantine(spark, root)
+
+
 def ledger_stream_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..streaming import streams as ss
 

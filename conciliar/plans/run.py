@@ -4,6 +4,8 @@ Order of writes, so a failure at any step can be rerun:
 
 1. the feed is landed (deduplicated, invalid rows quarantined);
 2. unseen ids enter the ledger as ``a_verificar`` (a new ledger version);
+   the batch's parsed cards and decisions are written and recorded once,
+   so a rerun adopts them instead of deciding again;
 3. worklist documents of the fetches are written (replacing reruns);
 4. outbox messages are written, then delivered, then answers are written;
 5. runs are written before the ledger, and the ledger version is recorded
@@ -113,10 +115,15 @@ def run_cycle(
     # the current state looks at every landed row: an id whose latest row has
     # no month drops out instead of falling back to an older row
     cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now, scope=scope, feed=landed_feed)
-    if store.has_version("ledger", lote):
-        return cycle.pin(f"{state_root}/batches/lote={lote}").operation_counts()
-    cycle.pin(f"{state_root}/batches/lote={lote}")
+    # decisions are made once per batch and recorded; a replay adopts them
+    if store.has_version("decisions", lote):
+        cycle.use_decisions(store.folder("decisions", lote))
+    else:
+        cycle.pin(f"{state_root}/batches/lote={lote}")
+        store.record("decisions", lote, cycle.decisions_path)
     counts = cycle.operation_counts()
+    if store.has_version("ledger", lote):
+        return counts
 
     # 3. the cycle's worklist: one document per generator of the current feed
     worklist = cycle.current.withColumn("fetched_at", lg.ts_lit(as_of))
@@ -137,6 +144,57 @@ def run_cycle(
     return counts
 
 
+def table_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row comparing two versions of a table as multisets of rows.
+
+    Rows of both sides are counted per distinct row in a single
+    aggregation (one shuffle, no join), then summed: ``so_antes`` and
+    ``so_depois`` count the rows only one side holds (with multiplicity).
+    """
+    cols = before.columns
+    tagged = before.select(*cols, F.lit(1).alias("_lado")).unionByName(after.select(*cols, F.lit(-1).alias("_lado")))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count_if(F.col("_lado") == 1).alias("_a"),
+        F.count_if(F.col("_lado") == -1).alias("_b"),
+    )
+    zero = F.lit(0)
+    return per_row.agg(
+        F.coalesce(F.sum("_a"), zero).cast("long").alias("linhas_antes"),
+        F.coalesce(F.sum("_b"), zero).cast("long").alias("linhas_depois"),
+        F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), zero)), zero).cast("long").alias("so_antes"),
+        F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), zero)), zero).cast("long").alias("so_depois"),
+    )
+
+
+def replay_check(spark: SparkSession, tables_dir: str, state_root: str, **kw) -> DataFrame:
+    """Run a cycle, replay it on the same inputs, and show what the replay changed.
+
+    A replay (a rerun after a crash, or a scheduler firing twice) must
+    find its recorded versions and write nothing: no attempt counted
+    twice, no run row added. One row per state table (``ledger``,
+    ``runs``): rows before and after the replay, rows only one side has,
+    recorded versions before and after, and ``inalterada`` when the
+    replay left the table exactly as it was.
+    """
+    run_cycle(spark, tables_dir, state_root, **kw)
+    first = StateStore(spark, state_root)
+    pinned = {t: (first.read_version(t, first.latest_version(t)), len(first.versions(t))) for t in ("ledger", "runs")}
+    run_cycle(spark, tables_dir, state_root, **kw)
+    again = StateStore(spark, state_root)
+    out = None
+    for table, (before, n_before) in pinned.items():
+        n_after = len(again.versions(table))
+        row = table_difference(before, again.read(table)).select(
+            F.lit(table).alias("tabela"),
+            "linhas_antes", "linhas_depois", "so_antes", "so_depois",
+            F.lit(n_before).alias("versoes_antes"),
+            F.lit(n_after).alias("versoes_depois"),
+            ((F.col("so_antes") == 0) & (F.col("so_depois") == 0) & F.lit(n_before == n_after)).alias("inalterada"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def cycle_counts(spark: SparkSession, tables_dir: str, state_root: str, **kw) -> DataFrame:
     """``run_cycle`` with the result materialised before it returns.
 

@@ -48,13 +48,15 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_feed(rows: DataFrame, out_dir: str) -> None:
-    """Append ingested rows (with ``valid``) to the feed folder, partitioned by fetch date.
+    """Append ingested rows (with ``valid``) to the feed folder, partitioned by fetch month.
 
-    Later reads of a day prune every other folder.
+    A read of a period prunes the other months. A month rather than a day
+    keeps the folder count low (two fetches a day would otherwise make
+    hundreds of small folders a year), and since the rows arrive
+    range-partitioned by fetch, each task writes into few months.
     """
-    rows.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").partitionBy("fetch_date").parquet(
-        f"{out_dir}/feed"
-    )
+    month = F.trunc(F.to_date("fetched_at"), "month")
+    rows.withColumn("fetch_month", month).write.mode("append").partitionBy("fetch_month").parquet(f"{out_dir}/feed")
 
 
 def write_quarantine(rows: DataFrame, out_dir: str) -> None:
@@ -63,7 +65,7 @@ def write_quarantine(rows: DataFrame, out_dir: str) -> None:
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(INGESTED.fields + [StructField("fetch_date", DateType(), True)])
+    schema = StructType(INGESTED.fields + [StructField("fetch_month", DateType(), True)])
     return spark.read.schema(schema).parquet(f"{out_dir}/feed").select(*FEED_COLUMNS, "valid")
 
 

@@ -41,6 +41,61 @@ def test_purge_keeps_cutoff_nulls_and_errors(spark, scratch):
     assert lg.purge_count(led, as_of).first()[0] == 1
 
 
+def test_reset_counts_per_generator_and_all(spark, scratch):
+    rows = [tb.ledger_row(1, "1", "erro"), tb.ledger_row(2, "1", "erro", cnpj="12345678000190"),
+            tb.ledger_row(3, "2", "sucesso", cnpj="12345678000190"), tb.ledger_row(4, "2", "a_verificar", cnpj="77")]
+    led = Tables(spark, tb.build(scratch, ledger=rows)).ledger
+    got = {(r.escopo, r.cnpj_geradora): (r.resetadas, r.linhas) for r in lg.reset_counts(led).collect()}
+    # two spellings of one tax id are two reset scopes, as a reset by generator matches exact text
+    assert got == {
+        ("geradora", tb.CNPJ): (1, 1),
+        ("geradora", "12345678000190"): (1, 2),
+        ("geradora", "77"): (0, 1),
+        ("todas", None): (2, 4),
+    }
+    for escopo, cnpj in got:
+        want = lg.reset_count(led, generator=cnpj).first()[0]
+        assert got[(escopo, cnpj)][0] == want
+
+
+def test_reset_counts_and_purge_preview_on_an_empty_ledger(spark, scratch):
+    led = Tables(spark, tb.build(scratch)).ledger
+    assert [tuple(r) for r in lg.reset_counts(led).collect()] == [("todas", None, 0, 0)]
+    row = lg.purge_preview(led, "2026-03-01 00:00:00").first()
+    assert (row.dias, row.corte, row.removidas, row.mantidas) == (90, dt.datetime(2025, 12, 1), 0, 0)
+
+
+def test_purge_preview_agrees_with_the_purge(spark, scratch):
+    as_of = "2026-03-01 00:00:00"
+    cutoff = dt.datetime(2025, 12, 31)
+    rows = [
+        tb.ledger_row(1, "1", "sucesso", processed=cutoff),
+        tb.ledger_row(2, "1", "sucesso", processed=cutoff - dt.timedelta(seconds=1)),
+        tb.ledger_row(3, "1", "sucesso", processed=None),
+        tb.ledger_row(4, "1", "erro", processed=cutoff - dt.timedelta(days=300)),
+        tb.ledger_row(5, "1", "sucesso", processed=cutoff - dt.timedelta(days=1)),
+    ]
+    led = Tables(spark, tb.build(scratch, ledger=rows)).ledger
+    row = lg.purge_preview(led, as_of, dias=60).first()
+    assert (row.corte, row.removidas, row.mantidas) == (cutoff, 2, 3)
+    assert lg.ledger_purge(led, as_of, 60).count() == row.mantidas
+
+
+def test_table_difference_sees_changed_and_repeated_rows(spark):
+    from conciliar.plans.run import table_difference
+
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, v string")
+    same = spark.createDataFrame([(3, None), (2, "b"), (1, "a")], "id long, v string")
+    r = table_difference(before, same).first()
+    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (3, 3, 0, 0)
+    changed = spark.createDataFrame([(1, "a"), (2, "B"), (3, None), (3, None)], "id long, v string")
+    r = table_difference(before, changed).first()
+    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (3, 4, 1, 2)
+    empty = spark.createDataFrame([], "id long, v string")
+    r = table_difference(empty, empty).first()
+    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (0, 0, 0, 0)
+
+
 def test_insert_is_idempotent_and_first_sighting_wins(spark, scratch):
     later = tb.T0 + dt.timedelta(hours=12)
     feed = [tb.feed_row(5, "20000005", "vencida", at=later, pos=0), tb.feed_row(5, "20000005", "pendente", pos=3),
@@ -126,3 +181,15 @@ def test_cycle_replay_changes_nothing(spark, scratch):
     for r in store2.read("ledger").collect():
         if r.id in decided and r.id in before and before[r.id] is not None:
             assert r.tentativas == before[r.id] + 1
+
+
+def test_cycle_replay_reports_no_change(spark, scratch):
+    from conciliar.plans.run import replay_check
+
+    d = data_dir("odd")
+    got = {r.tabela: r for r in replay_check(spark, d, f"{scratch}/state").collect()}
+    assert set(got) == {"ledger", "runs"}
+    for r in got.values():
+        assert r.inalterada and r.so_antes == 0 and r.so_depois == 0
+        assert r.linhas_antes == r.linhas_depois > 0 and r.versoes_antes == r.versoes_depois
+    assert got["ledger"].linhas_depois == StateStore(spark, f"{scratch}/state").read("ledger").count()
