@@ -41,8 +41,16 @@ def page_classify(pages: DataFrame, marker: str = EMPTY_ACCOUNT_MARKER) -> DataF
 
 
 def latest_pages(classified: DataFrame) -> DataFrame:
-    """The latest capture of each generator and unit."""
-    return classified.filter("atual").select("page_id", "gen", "nova_uc", "estado")
+    """The latest capture of each generator and unit.
+
+    Invoices reach a page only by equality on generator and unit, so a
+    capture missing either is left out. Stating that here, rather than
+    leaving the optimizer to infer it per join, keeps every use of the
+    latest pages one plan, so a job that uses them twice (to decide, and to
+    pick the pages to parse) classifies the pages and shuffles them once.
+    """
+    keyed = F.col("gen").isNotNull() & F.col("nova_uc").isNotNull()
+    return classified.filter(F.col("atual") & keyed).select("page_id", "gen", "nova_uc", "estado")
 
 
 def card_normalize(raw_cards: DataFrame) -> DataFrame:
