@@ -102,6 +102,16 @@ def br_date(c: str | Column) -> Column:
     return F.when(ok, F.try_to_date(c, "d/M/yyyy"))
 
 
+def billing_month(c: str | Column) -> Column:
+    """Billing month ``M/YYYY`` or ``MM/YYYY`` as the month's first day; null otherwise.
+
+    For ordering months in time; matching still compares the text as written.
+    """
+    c = col_(c)
+    ok = c.rlike(r"^[0-9]{1,2}/[0-9]{4}$")
+    return F.when(ok, F.try_to_date(F.concat(F.lit("1/"), c), "d/M/yyyy"))
+
+
 def month_number(name: str | Column) -> Column:
     """Two-digit month for an exact month name, ``00`` for anything else."""
     pairs = []

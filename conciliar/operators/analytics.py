@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import bare_unit, digits, dot_decimal
+from ..functions.text import bare_unit, billing_month, digits, dot_decimal
 from .feed import feed_clean
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -39,6 +39,51 @@ def amount_quantiles_by_generator(current: DataFrame, accuracy: int = 10_000) ->
     return q.select("gen", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def unit_generator_moves(feed: DataFrame) -> DataFrame:
+    """Units whose billing generator changes from one billing month to the next.
+
+    Each invoice counts once, by its latest observation (latest fetch, then
+    lowest position), whatever its status: a paid invoice still shows who
+    billed that month. Invoices without a unit, a generator with digits or
+    a readable month are left out. Per unit and month the generator of the
+    latest-observed invoice stands; a move is a month whose generator
+    differs from the unit's previous billed month. One row per move, with
+    the month it took effect (``MM/YYYY``) and the previous month.
+
+    The window is per unit, so even a generator holding a third of all
+    rows spreads over as many groups as it has units, and each group holds
+    a unit's months only.
+    """
+    latest = Window.partitionBy("id").orderBy(F.col("fetched_at").desc(), F.col("feed_pos").asc())
+    obs = (
+        feed.filter(F.col("id").isNotNull())
+        .withColumn("_rn", F.row_number().over(latest))
+        .filter(F.col("_rn") == 1)
+        .select(
+            "id", "fetched_at", "feed_pos",
+            bare_unit("nova_uc").alias("nova_uc"),
+            digits("cnpj_geradora").alias("gen"),
+            billing_month("data_referencia").alias("mes"),
+        )
+        .filter((F.col("nova_uc") != "") & (F.col("gen") != "") & F.col("mes").isNotNull())
+    )
+    newest_first = F.struct(F.col("fetched_at"), (-F.col("feed_pos")).alias("pos"), F.col("id"))
+    per_month = obs.groupBy("nova_uc", "mes").agg(F.max_by("gen", newest_first).alias("gen"))
+    by_month = Window.partitionBy("nova_uc").orderBy("mes")
+    moves = per_month.select(
+        "nova_uc", "mes", "gen",
+        F.lag("gen").over(by_month).alias("gen_anterior"),
+        F.lag("mes").over(by_month).alias("mes_ant"),
+    ).filter(F.col("gen_anterior").isNotNull() & (F.col("gen_anterior") != F.col("gen")))
+    return moves.select(
+        "nova_uc",
+        F.date_format("mes", "MM/yyyy").alias("mes_referencia"),
+        "gen_anterior",
+        F.col("gen").alias("gen_nova"),
+        F.date_format("mes_ant", "MM/yyyy").alias("mes_anterior"),
+    )
+
+
 def generator_unit_edges(feed: DataFrame) -> DataFrame:
     """Distinct links between a generator (digits) and a bare unit."""
     rows = feed_clean(feed).select(digits("cnpj_geradora").alias("gen"), bare_unit("nova_uc").alias("uc_num"))

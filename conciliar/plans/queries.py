@@ -331,6 +331,11 @@ def amount_quantiles_by_generator(spark: SparkSession, tables_dir: str) -> DataF
     return an.amount_quantiles_by_generator(fd.current_feed(Tables(spark, tables_dir).invoice_feed))
 
 
+def unit_generator_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that changed generator, with the billing month each move took effect."""
+    return an.unit_generator_moves(Tables(spark, tables_dir).invoice_feed)
+
+
 def unit_generator_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.unit_generator_components(Tables(spark, tables_dir).invoice_feed)
 

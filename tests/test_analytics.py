@@ -78,3 +78,33 @@ def test_components_match_union_find(spark):
             want[g] = (gens[0], len(gens), len(units))
     got = {r.gen: (r.componente, r.geradoras, r.unidades) for r in queries.unit_generator_components(spark, d).collect()}
     assert got == want
+
+
+def test_unit_generator_moves_hand_cases(spark, scratch):
+    import datetime as dt
+
+    from conciliar.operators.analytics import unit_generator_moves
+
+    from . import tables as tb
+
+    a, b = "11.111.111/0001-11", "22222222000122"
+    later = tb.T0 + dt.timedelta(hours=12)
+    feed = [
+        tb.feed_row(1, "20000001", "paga", month="8/2025", cnpj=a),          # no leading zero, paid
+        tb.feed_row(2, "20000001", "vencida", month="09/2025", cnpj=a),
+        tb.feed_row(3, "20000001", "a_vencer", month="10/2025", cnpj=a),      # seen under a first ...
+        tb.feed_row(3, "20000001", "a_vencer", month="10/2025", cnpj=b, at=later),  # ... then b: b stands
+        tb.feed_row(4, "20000001", "pendente", month="11/2025", cnpj=b),
+        tb.feed_row(5, "20000001", "pendente", month="12/2025", cnpj=a),      # moves back
+        tb.feed_row(6, "20000001", "pendente", month="13/2025", cnpj=b),      # unreadable month: left out
+        tb.feed_row(7, "20000002", "pendente", month="10/2025", cnpj=a),
+        tb.feed_row(8, "20000002", "pendente", month="11/2025", cnpj=a),      # same generator: no move
+        tb.feed_row(9, "20000003", "pendente", month="10/2025", cnpj=a),
+        tb.feed_row(10, "20000003", "pendente", month="11/2025", cnpj=""),    # no generator: left out
+    ]
+    feed[7]["nova_uc"] = " 20000002 "                                          # other spelling, same unit
+    got = sorted(tuple(r) for r in unit_generator_moves(Tables(spark, tb.build(scratch, feed=feed)).invoice_feed).collect())
+    assert got == [
+        ("20000001", "10/2025", "11111111000111", "22222222000122", "09/2025"),
+        ("20000001", "12/2025", "22222222000122", "11111111000111", "11/2025"),
+    ]
