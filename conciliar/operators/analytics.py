@@ -95,19 +95,25 @@ def unit_generator_components(feed: DataFrame, max_rounds: int = 100) -> DataFra
 
     Label propagation on the generator-unit graph: every generator starts
     with its own digits as label, a unit takes the smallest label of its
-    generators, and a generator the smallest label of its units, until no
-    label moves. Each round is two joins and two aggregations over the
-    distinct edges; the label table is checkpointed every round so the
-    plan does not grow with the number of rounds.
+    generators, and a generator the smallest label of its units; then each
+    generator jumps to its label's own label, which halves chains of
+    links, so the rounds grow with the logarithm of the longest chain
+    rather than its length. Labels only decrease and always name a
+    generator of the same component, so they settle on its smallest
+    generator. Each round is aggregations over the distinct edges plus a
+    join of the label table (one row per generator) with itself; that
+    table is checkpointed every round so the plan does not grow with the
+    number of rounds.
     """
     edges = generator_unit_edges(feed).checkpoint(eager=True)
     labels = edges.select("gen").distinct().withColumn("label", F.col("gen")).checkpoint(eager=True)
     for _ in range(max_rounds):
         unit_label = edges.join(labels, "gen").groupBy("uc_num").agg(F.min("label").alias("ulabel"))
+        hooked = edges.join(unit_label, "uc_num").groupBy("gen").agg(F.min("ulabel").alias("label"))
+        parent = hooked.select(F.col("gen").alias("label"), F.col("label").alias("_pai"))
         new = (
-            edges.join(unit_label, "uc_num")
-            .groupBy("gen")
-            .agg(F.min("ulabel").alias("label"))
+            hooked.join(parent, "label", "left")
+            .select("gen", F.least(F.col("label"), F.coalesce(F.col("_pai"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         moved = new.join(labels.withColumnRenamed("label", "old"), "gen").filter(F.col("label") != F.col("old"))

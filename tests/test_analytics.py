@@ -108,3 +108,23 @@ def test_unit_generator_moves_hand_cases(spark, scratch):
         ("20000001", "10/2025", "11111111000111", "22222222000122", "09/2025"),
         ("20000001", "12/2025", "22222222000122", "11111111000111", "11/2025"),
     ]
+
+
+def test_components_settle_in_few_rounds_on_a_long_chain(spark, scratch):
+    from conciliar.operators.analytics import unit_generator_components
+
+    from . import tables as tb
+
+    # 32 generators in a chain: unit i is billed by generators i and i + 1
+    gens = [f"{10_000_000_000_000 + i:014d}" for i in range(32)]
+    feed, k = [], 0
+    for i in range(31):
+        for g in (gens[i], gens[i + 1]):
+            k += 1
+            feed.append(tb.feed_row(k, f"{30_000_000 + i}", "pendente", cnpj=g))
+    d = tb.build(scratch, feed=feed)
+    # plain propagation would need about 31 rounds; jumping to the label's label needs about log2(32)
+    rows = unit_generator_components(Tables(spark, d).invoice_feed, max_rounds=8).collect()
+    assert {r.gen for r in rows} == set(gens)
+    assert {r.componente for r in rows} == {gens[0]}
+    assert {(r.geradoras, r.unidades) for r in rows} == {(32, 31)}
