@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -32,6 +33,16 @@ class Tables:
         return read_table(self.spark, self.dir, name)
 
 
+def is_missing_path(error: Exception) -> bool:
+    """True when a read failed only because its folder does not exist yet.
+
+    Any other failure (a storage outage, a permission error) must reach the
+    caller: reading it as "no data yet" would silently start over from
+    empty state.
+    """
+    return isinstance(error, AnalysisException) and error.getCondition() == "PATH_NOT_FOUND"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written state.
 

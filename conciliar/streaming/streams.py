@@ -31,7 +31,7 @@ from ..operators import feed as fd
 from ..operators import ledger as lg
 from ..operators import settle as st
 from ..sources import feed as feed_io
-from ..sources.tables import write_id
+from ..sources.tables import is_missing_path, write_id
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -79,7 +79,9 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     full = StructType(schema.fields + [StructField("tentativa", StringType(), True)])
     try:
         log = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_missing_path(e):
+            raise
         return spark.createDataFrame([], schema)
     newest: dict[str, str] = {}
     for f in log.inputFiles():

@@ -38,3 +38,20 @@ def test_pdf_folder_matches_the_listing(spark, scratch):
     got = read_pdf_folder(spark, scratch)
     assert sorted((r.path, bytes(r.content)) for r in got.collect()) == sorted((r.path, bytes(r.content)) for r in pdfs)
     assert attachment_scan(got).count() == 30
+
+
+def test_only_a_missing_folder_reads_as_empty_state(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from conciliar.sources.state import StateStore
+    from conciliar.sources.tables import is_missing_path
+
+    with pytest.raises(AnalysisException) as missing:
+        spark.read.schema("a long").parquet(f"{scratch}/never-written")
+    assert is_missing_path(missing.value)
+    with pytest.raises(AnalysisException) as other:
+        spark.range(1).select("no_such_column")
+    assert not is_missing_path(other.value)
+    assert not is_missing_path(RuntimeError("storage unavailable"))
+    assert StateStore(spark, f"{scratch}/fresh").versions("ledger") == []
