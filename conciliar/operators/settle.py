@@ -47,6 +47,37 @@ def receipts_latest(receipts: DataFrame) -> DataFrame:
 OUTCOME_COLUMNS = ["id", "status", "tipo_operacao", "mensagem_erro", "valor", "data_vencimento", "situacao_pagamento"]
 
 
+
+def delivery_failures(receipts: DataFrame) -> DataFrame:
+    """Delivery answers per endpoint and status code, and how many invoices end there.
+
+    ``respostas`` counts answers, ``faturas`` the invoices that got one,
+    ``finais`` the invoices whose counting receipt (``receipts_latest``)
+    has this endpoint and code: for a failure code, the invoices still
+    undelivered because of it; ``respostas`` beyond that were fixed by a
+    retry. ``primeira`` and ``ultima`` bound the answers in time. Both
+    aggregations combine map-side, and the distinct count is keyed by
+    invoice, so a code that holds most answers still spreads over tasks.
+    """
+    per_code = receipts.groupBy("endpoint", "status_code").agg(
+        F.count(F.lit(1)).alias("respostas"),
+        F.count_distinct("id").alias("faturas"),
+        F.min("sent_at").alias("primeira"),
+        F.max("sent_at").alias("ultima"),
+    )
+    final = receipts_latest(receipts).groupBy("endpoint", "status_code").agg(F.count(F.lit(1)).alias("finais"))
+    return per_code.join(final, ["endpoint", "status_code"], "left").select(
+        "endpoint",
+        "status_code",
+        (F.col("status_code") == 200).alias("sucesso"),
+        "respostas",
+        "faturas",
+        F.coalesce(F.col("finais"), F.lit(0)).cast("long").alias("finais"),
+        "primeira",
+        "ultima",
+    )
+
+
 def outcome_settle(decisions: DataFrame, files: DataFrame, answers: DataFrame) -> DataFrame:
     """One outcome per decision (the ``OUTCOME_COLUMNS``)."""
     return settle_decisions(decisions, files, answers).select(*OUTCOME_COLUMNS)

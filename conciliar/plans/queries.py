@@ -167,6 +167,11 @@ def receipts_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.receipts_latest(Tables(spark, tables_dir).receipts)
 
 
+def delivery_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers per endpoint and status code, with the invoices each code leaves undelivered."""
+    return st.delivery_failures(Tables(spark, tables_dir).receipts)
+
+
 def outcome_settle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Cycle(spark, tables_dir).outcomes
 

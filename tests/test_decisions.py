@@ -95,3 +95,25 @@ def test_settle_needs_file_and_a_200(spark, scratch):
     assert alerts == [2]
     joined = {r.id: r.nome_arquivo_fatura for r in queries.attachment_join(spark, d).collect()}
     assert joined == {1: f"fatura_{u}_01/2026.pdf", 2: None}
+
+
+def test_delivery_failures_counts_answers_and_final_codes(spark, scratch):
+    import datetime as dt
+
+    from conciliar.operators.settle import delivery_failures
+    from conciliar.sources.tables import Tables
+
+    later = tb.T0 + dt.timedelta(hours=1)
+    receipts = [
+        tb.receipt_row(1, 500), tb.receipt_row(1, 200, at=later),          # failure fixed by a retry
+        tb.receipt_row(2, 500), tb.receipt_row(2, 500, at=later),          # failed twice: still undelivered
+        tb.receipt_row(3, 422, endpoint="atualizar"),
+        tb.receipt_row(4, 200, at=later), tb.receipt_row(4, 500, at=later),  # tie in time: the 200 counts
+    ]
+    got = {(r.endpoint, r.status_code): (r.sucesso, r.respostas, r.faturas, r.finais)
+           for r in delivery_failures(Tables(spark, tb.build(scratch, receipts=receipts)).receipts).collect()}
+    assert got == {
+        ("criar", 500): (False, 4, 3, 1),
+        ("criar", 200): (True, 2, 2, 2),
+        ("atualizar", 422): (False, 1, 1, 1),
+    }
