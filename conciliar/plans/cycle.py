@@ -125,16 +125,24 @@ class Cycle:
         return st.unit_run_rollup(self.settled)
 
     def pin(self, root: str) -> "Cycle":
-        """Write the parsed cards and the decisions once and use the written copies.
-
-        Every later step (attachments, outbox, outcomes, runs, ledger) then
-        reads the stored decisions instead of parsing pages and deciding
-        again, and the plans downstream start from a short lineage.
+        """Write the current feed, the parsed cards and the decisions once and use the written copies.
+
+        Every later step (worklists, attachments, outbox, outcomes, runs,
+        ledger) then reads the stored tables instead of reducing the feed,
+        parsing pages and deciding again, and the plans downstream start
+        from a short lineage. The current feed is the costly one at scale:
+        a shuffle of every landed fetch, needed by the decisions, the
+        worklist documents and the run rows.
         """
         from ..sources.tables import write_id
 
         attempt = write_id()
+        current_path = f"{root}/current-{attempt}"
         cards_path, decisions_path = f"{root}/cards-{attempt}", f"{root}/decisions-{attempt}"
+        self.current.write.parquet(current_path)
+        self.__dict__["current"] = self.spark.read.parquet(current_path)
+        for name in ("gated", "eligible", "unreachable"):
+            self.__dict__.pop(name, None)
         self.cards.write.parquet(cards_path)
         self.__dict__["cards"] = self.spark.read.parquet(cards_path)
         for name in ("decisions", "attached", "settled", "outcomes", "rollup"):

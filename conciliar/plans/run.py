@@ -4,8 +4,9 @@ Order of writes, so a failure at any step can be rerun:
 
 1. the feed is landed (deduplicated, invalid rows quarantined);
 2. unseen ids enter the ledger as ``a_verificar`` (a new ledger version);
-   the batch's parsed cards and decisions are written and recorded once,
-   so a rerun adopts them instead of deciding again;
+   the batch's current feed, parsed cards and decisions are written and
+   the decisions recorded once, so a rerun adopts them instead of deciding
+   again;
 3. worklist documents of the fetches are written (replacing reruns);
 4. outbox messages are written, then delivered, then answers are written;
 5. runs are written before the ledger, and the ledger version is recorded
