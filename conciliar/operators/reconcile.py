@@ -82,6 +82,22 @@ def unreachable_units(eligible_invoices: DataFrame, latest: DataFrame) -> DataFr
     )
 
 
+def differences() -> dict[str, F.Column]:
+    """How the matched card differs from the feed row, as the decision compares them.
+
+    Amounts compare as decimals and due dates as dates; an unreadable or
+    missing value on either side counts as a difference. Statuses compare
+    as text, null equal only to null.
+    """
+    valor_feed = dot_decimal("valor")
+    venc_feed = iso_date("data_vencimento")
+    return {
+        "valor_difere": ~(valor_feed.isNotNull() & F.col("valor_card").isNotNull() & (valor_feed == F.col("valor_card"))),
+        "venc_difere": ~(venc_feed.isNotNull() & F.col("venc_card").isNotNull() & (venc_feed == F.col("venc_card"))),
+        "situacao_difere": ~F.col("situacao_pagamento").eqNullSafe(F.col("situacao_card")),
+    }
+
+
 def decide(eligible_invoices: DataFrame, latest: DataFrame, cards_by_page: DataFrame) -> DataFrame:
     """One decision per eligible invoice whose latest page is ok or empty.
 
@@ -99,11 +115,7 @@ def decide(eligible_invoices: DataFrame, latest: DataFrame, cards_by_page: DataF
         "meses_vistos", F.when(~empty, F.col("meses_vistos")).otherwise(F.array().cast("array<string>"))
     )
 
-    valor_feed = dot_decimal("valor")
-    venc_feed = iso_date("data_vencimento")
-    valor_difere = ~(valor_feed.isNotNull() & F.col("valor_card").isNotNull() & (valor_feed == F.col("valor_card")))
-    venc_difere = ~(venc_feed.isNotNull() & F.col("venc_card").isNotNull() & (venc_feed == F.col("venc_card")))
-    situacao_difere = ~F.col("situacao_pagamento").eqNullSafe(F.col("situacao_card"))
+    diff = differences()
     sit = F.col("situacao_card")
     tarefa = F.col("tarefa")
 
@@ -119,8 +131,8 @@ def decide(eligible_invoices: DataFrame, latest: DataFrame, cards_by_page: DataF
         .when(F.col("valor_card").isNull() | F.col("venc_card").isNull(), F.lit("erro"))
         .when(tarefa == "fatura_pendente", F.lit("criada"))
         .when(~tarefa.isin("fatura_vencida", "fatura_a_vencer"), F.lit("erro"))
-        .when(valor_difere | venc_difere, F.lit("atualizada"))
-        .when(situacao_difere, F.lit("situacao_alterada"))
+        .when(diff["valor_difere"] | diff["venc_difere"], F.lit("atualizada"))
+        .when(diff["situacao_difere"], F.lit("situacao_alterada"))
         .otherwise(F.lit("sem_alteracao"))
     )
     decided = matched.withColumn("tipo_operacao", tipo)
@@ -140,18 +152,15 @@ def reconcile_changes(decisions: DataFrame) -> DataFrame:
     rows = decisions.filter(
         F.col("tarefa").isin("fatura_vencida", "fatura_a_vencer") & F.col("card_pos").isNotNull()
     )
-    valor_feed = dot_decimal("valor")
-    venc_feed = iso_date("data_vencimento")
+    diff = differences()
     return rows.select(
         "id",
-        valor_feed.alias("valor_feed"),
+        dot_decimal("valor").alias("valor_feed"),
         "valor_card",
-        venc_feed.alias("venc_feed"),
+        iso_date("data_vencimento").alias("venc_feed"),
         "venc_card",
         "situacao_card",
-        (~(valor_feed.isNotNull() & F.col("valor_card").isNotNull() & (valor_feed == F.col("valor_card")))).alias("valor_difere"),
-        (~(venc_feed.isNotNull() & F.col("venc_card").isNotNull() & (venc_feed == F.col("venc_card")))).alias("venc_difere"),
-        (~F.col("situacao_pagamento").eqNullSafe(F.col("situacao_card"))).alias("situacao_difere"),
+        *[c.alias(name) for name, c in diff.items()],
         "tipo_operacao",
     )
 
