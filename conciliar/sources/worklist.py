@@ -4,7 +4,7 @@ A document maps each bare unit to its ordered invoice list, the form the
 cycle works from, and names itself by ``arquivo`` (tax-id digits +
 ``.json``). The documents of one fetch are stored together as UTF-8 JSON
 lines, one line per generator document, under
-``<root>/busca=<fetch key>/escrita=<write id>/``: a fetch costs one file
+``<root>/busca=<fetch key>/escrita=<write id>/``: a fetch costs a few files
 instead of one per generator. A rerun of a fetch writes a newer
 ``escrita`` and readers take only the newest one per fetch, so the rerun
 replaces the fetch's documents without anything being deleted.
@@ -106,12 +106,19 @@ def worklist_flatten(docs: DataFrame) -> DataFrame:
 
 
 def write_worklists(docs: DataFrame, root: str) -> None:
-    """Write documents as a new write of their fetches, superseding earlier writes."""
+    """Write documents as a new write of their fetches, superseding earlier writes.
+
+    Documents are range-partitioned by fetch, document and part: a task
+    holds a contiguous run of documents, so a small fetch lands in one or
+    two files, while a large fetch spreads over as many tasks as its
+    documents need instead of passing whole through one task. Each
+    document (bounded by ``MAX_DOCUMENT_ENTRIES``) stays whole in one file.
+    """
     out = docs.withColumn("busca", F.date_format("fetched_at", FETCH_KEY_FORMAT)).withColumn(
         "escrita", F.lit(write_id())
     )
     (
-        out.repartition("busca")
+        out.repartitionByRange("busca", "arquivo", "parte")
         .write.mode("append")
         .option("timestampNTZFormat", TS_FORMAT)
         .option("encoding", "UTF-8")
