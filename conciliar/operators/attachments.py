@@ -59,18 +59,27 @@ def attachment_scan(pdfs: DataFrame) -> DataFrame:
     )
 
 
-def attachment_join(decisions: DataFrame, files: DataFrame) -> DataFrame:
+def attachment_join(decisions: DataFrame, files: DataFrame, narrow_files: bool = False) -> DataFrame:
     """Decisions that need a PDF, with the matching file's name and content.
 
     ``files`` is the output of ``attachment_scan``; without a file both
-    columns are null. Only the keys of the decisions take part in the join
-    and the base64 text is carried only for decisions that need it.
+    columns are null. With ``narrow_files`` the files are first cut down
+    to the keys some decision needs, so only those are encoded and moved
+    and the archive's content is never shuffled to meet the decisions
+    (the archive grows with every landed month while a cycle needs few of
+    its files). That reads the decisions twice, so it suits stored
+    decisions; over decisions still to be computed it would parse the
+    pages twice.
     """
+    key = ["gen", "nova_uc", "data_referencia"]
+    need = decisions.filter("pdf")
     f = files.select(
         "gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"),
         "nome_arquivo_fatura", "arquivo_fatura",
     )
-    return decisions.filter("pdf").join(f, ["gen", "nova_uc", "data_referencia"], "left")
+    if narrow_files:
+        f = f.join(need.select(*key), key, "left_semi")
+    return need.join(f, key, "left")
 
 
 def attachment_alerts(decisions: DataFrame, files: DataFrame) -> DataFrame:

@@ -106,7 +106,10 @@ class Cycle:
 
     @cached_property
     def attached(self) -> DataFrame:
-        return att.attachment_join(self.decisions, self.files)
+        # stored decisions are cheap to read twice, so the file archive is
+        # narrowed to the needed keys before it meets them
+        stored = getattr(self, "decisions_path", None) is not None
+        return att.attachment_join(self.decisions, self.files, narrow_files=stored)
 
     @cached_property
     def answers(self) -> DataFrame:
