@@ -91,3 +91,13 @@ def test_duration_text(spark):
     )
     for r in df.select(D.duration_text("a", "b").alias("got"), "want").collect():
         assert r.got == r.want
+
+
+def test_billing_month(spark):
+    df = spark.createDataFrame(
+        [("8/2025",), ("08/2025",), ("12/2025",), ("13/2025",), ("0/2025",), ("8/25",), (" 8/2025",), ("",), (None,)],
+        "m string",
+    )
+    got = [r[0] for r in df.select(T.billing_month("m")).collect()]
+    first = dt.date(2025, 8, 1)
+    assert got == [first, first, dt.date(2025, 12, 1), None, None, None, None, None, None]
