@@ -111,14 +111,19 @@ def unit_generator_components(feed: DataFrame, max_rounds: int = 100) -> DataFra
         unit_label = edges.join(labels, "gen").groupBy("uc_num").agg(F.min("label").alias("ulabel"))
         hooked = edges.join(unit_label, "uc_num").groupBy("gen").agg(F.min("ulabel").alias("label"))
         parent = hooked.select(F.col("gen").alias("label"), F.col("label").alias("_pai"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "gen", F.least(F.col("label"), F.coalesce(F.col("_pai"), F.col("label"))).alias("label")
+        )
+        # whether a label moved is decided while the round is written, so the
+        # convergence test only scans the round's own checkpoint
         new = (
-            hooked.join(parent, "label", "left")
-            .select("gen", F.least(F.col("label"), F.coalesce(F.col("_pai"), F.col("label"))).alias("label"))
+            jumped.join(labels.withColumnRenamed("label", "_antes"), "gen")
+            .withColumn("_moveu", F.col("label") != F.col("_antes"))
+            .drop("_antes")
             .checkpoint(eager=True)
         )
-        moved = new.join(labels.withColumnRenamed("label", "old"), "gen").filter(F.col("label") != F.col("old"))
-        labels = new
-        if moved.isEmpty():
+        labels = new.drop("_moveu")
+        if new.filter("_moveu").isEmpty():
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
