@@ -1,8 +1,10 @@
-"""Column rules against plain-Python statements of the same rules, on generated values."""
+"""Column rules against plain-Python statements of the same rules, on generated values,
+and jobs whose results must not depend on how the data is partitioned."""
 
 import datetime as dt
 from fractions import Fraction
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -84,3 +86,23 @@ def test_blank_check_uses_unicode_space(spark):
     df = spark.createDataFrame([(v,) for v in values], "a string")
     assert [r[0] for r in df.select(T.is_blank("a")).collect()] == [True, True, False, True, True]
     assert [r[0] for r in df.select(F.length(T.ustrip("a"))).collect()] == [0, 0, 1, 0, None]
+
+
+@pytest.mark.parametrize("name", ["unit_generator_moves", "delivery_failures", "reset_count", "purge_count", "reconcile"])
+def test_results_do_not_depend_on_partitioning(spark, name):
+    from collections import Counter
+
+    from conciliar.plans import queries
+
+    from .conftest import data_dir
+
+    d = data_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = {}
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            got[n] = Counter(tuple(r) for r in getattr(queries, name)(spark, d).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got["1"] == got["13"]
