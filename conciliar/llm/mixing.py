@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .common import stored
 
 BLOCK_ROWS = 16
-SHARD_ROWS = 1600
+BUCKET_ROWS = 1600
 LANES = 64
 RESOLUTION = 1024
 POWER = 0.7
@@ -68,35 +68,71 @@ def period_slots(lanes: DataFrame) -> DataFrame:
     return stored(taken.withColumn("turn", turn.cast("long")), "mixing")
 
 
-def with_slots(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """``docs`` with ``lane``, ``block``, ``slot``, ``release`` and ``deadline``: where each row comes in the mixed order.
+def _numbered(rows: DataFrame, lanes: DataFrame) -> DataFrame:
+    """``rows`` (lane, hash) with ``number``, each one's place within its lane by hash, and ``ties``, the rows of smaller hash.
 
-    ``BLOCK_ROWS`` rows of a source form a block; a block's slot is its place
-    in the order. No row is dropped or repeated: once a source has no blocks
-    left, its slots stay empty and the others keep their proportions. A
-    lane's rows are first dealt by hash into shards of about ``SHARD_ROWS``,
-    whose blocks take turns, so no task numbers a whole source. Null
-    sources count as a source; repeated rows stay; an empty table gives an
-    empty result. Built from DataFrame functions alone.
+    A lane's rows are cut by hash into buckets of about ``BUCKET_ROWS``,
+    numbered each by itself and offset by the rows of the buckets before, so
+    no task numbers a whole lane.
+    """
+    sizes = lanes.select("lane", F.ceil(F.col("docs") / BUCKET_ROWS).alias("_buckets"))
+    rows = rows.join(sizes, "lane").withColumn("_bucket", F.floor((F.col("hash") / F.lit(2.0**64) + 0.5) * F.col("_buckets")))
+    before = Window.partitionBy("lane").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("lane", "_bucket").count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    order = Window.partitionBy("lane", "_bucket").orderBy("hash")
+    rows = rows.withColumns({"number": F.row_number().over(order) - 1, "ties": F.rank().over(order) - 1})
+    rows = rows.join(starts, ["lane", "_bucket"])
+    return rows.withColumns({"number": F.col("number") + F.col("_start"), "ties": F.col("ties") + F.col("_start")}).drop("_bucket", "_buckets", "_start")
+
+
+def _in_lanes(docs: DataFrame, lanes: DataFrame) -> DataFrame:
+    named = lanes.filter("lane > 0").select(F.col("source").alias("_source"), F.col("lane").alias("_lane"))
+    rows = docs.join(named, F.col("source").eqNullSafe(F.col("_source")), "left")
+    return rows.withColumns({"lane": F.coalesce("_lane", F.lit(0)), "hash": F.xxhash64("doc_id")}).drop("_source", "_lane")
+
+
+def _scheduled(rows: DataFrame, lanes: DataFrame, slots: DataFrame) -> DataFrame:
+    """``rows`` (lane, number) with their block, its slot, release time and deadline."""
+    rows = rows.withColumn("block", F.expr(f"number div {BLOCK_ROWS}")).join(F.broadcast(lanes.select("lane", "parts")), "lane")
+    rows = rows.withColumn("turn", F.expr("block % parts")).join(F.broadcast(slots.withColumnRenamed("slot", "_slot")), ["lane", "turn"])
+    times = {"slot": "block div parts * period + _slot", "release": "block * period div parts", "deadline": "((block + 1) * period + parts - 1) div parts"}
+    return rows.withColumns({name: F.expr(e) for name, e in times.items()}).drop("turn", "parts", "period", "_slot")
+
+
+def source_slots(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
+    """Where every document comes in the mixed order: doc_id, source, lane, block, slot, release and deadline.
+
+    ``BLOCK_ROWS`` documents of a source form a block; a block's slot is its
+    place in the order. No row is dropped or repeated: once a source has no
+    blocks left, its slots stay empty and the others keep their proportions.
+    Null sources count as a source; repeated rows stay; an empty table gives
+    an empty result. Built from DataFrame functions alone.
     """
     lanes = source_lanes(docs, power, weights)
-    slots = period_slots(lanes)
-    named = lanes.filter("lane > 0").select(F.col("source").alias("_source"), "lane")
-    rows = docs.join(named, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-    rows = rows.withColumn("lane", F.coalesce("lane", F.lit(0)))
-    rows = rows.join(lanes.select("lane", "parts", F.ceil(F.col("docs") / SHARD_ROWS).alias("_shards")), "lane")
-    rows = rows.withColumn("_shard", F.pmod(F.xxhash64("doc_id"), F.col("_shards")))
-    number = F.row_number().over(Window.partitionBy("lane", "_shard").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")) - 1
-    rows = rows.withColumn("block", F.floor(number / BLOCK_ROWS) * F.col("_shards") + F.col("_shard"))
-    rows = rows.withColumn("turn", F.expr("block % parts")).join(slots.withColumnRenamed("slot", "_slot"), ["lane", "turn"])
-    return rows.select(
-        *docs.columns, "lane", "block",
-        F.expr("block div parts * period + _slot").alias("slot"),
-        F.expr("block * period div parts").alias("release"),
-        F.expr("((block + 1) * period + parts - 1) div parts").alias("deadline"),
-    )
+    rows = _numbered(_in_lanes(docs.select("doc_id", "source"), lanes), lanes)
+    return _scheduled(rows, lanes, period_slots(lanes)).select("doc_id", "source", "lane", "block", "slot", "release", "deadline")
 
 
 def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
-    """The rows of ``docs`` in mixed order: partition after partition, and sorted within each."""
-    return with_slots(docs, power).repartitionByRange("slot").sortWithinPartitions("slot", "doc_id").select(*docs.columns)
+    """The rows of ``docs`` in mixed order: partition after partition, and sorted within each.
+
+    The schedule is worked out from ids and sources alone. Since a source's
+    documents come by hash, each partition's share of the order is a range
+    of hashes per source: a table of at most ``LANES`` times the number of
+    partitions, by which whole rows are shuffled once.
+    """
+    spark, job = docs.sparkSession, "mixing"
+    lanes = source_lanes(docs, power)
+    slots = period_slots(lanes)
+    plan = stored(_scheduled(_numbered(_in_lanes(docs.select("doc_id", "source"), lanes), lanes), lanes, slots).select("lane", "hash", "ties", "slot"), job)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    length = -(-((plan.agg(F.max("slot")).first()[0] or 0) + 1) // parts)
+    ranges = plan.groupBy("lane", F.expr(f"slot div {length}").cast("int").alias("part")).agg(F.min("hash").alias("hash"), F.min("ties").alias("first"))
+    ranges = stored(ranges.groupBy("lane").agg(F.array_sort(F.collect_list(F.struct("hash", "part", "first"))).alias("ranges")), job)
+
+    columns = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    rows = _in_lanes(docs.select("doc_id", "source", columns), lanes).join(ranges, "lane")
+    rows = rows.withColumn("at", F.expr("element_at(filter(ranges, r -> r.hash <= hash), -1)")).select("lane", "hash", "row", "at.part", "at.first")
+    order = Window.partitionBy("part", "lane").orderBy("hash")
+    rows = rows.repartitionByRange(parts, "part").withColumn("number", F.col("first") + F.row_number().over(order) - 1)
+    return _scheduled(rows, lanes, slots).sortWithinPartitions("slot", "hash").select("row.*")

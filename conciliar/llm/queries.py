@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .chat import format_chats
 from .common import read_table
 from .extraction import extract_text
-from .mixing import with_slots
+from .mixing import source_slots
 from .packing import pack_documents
 from .quality import THRESHOLD, held_out, with_quality
 from .secrets import find_secrets
@@ -26,7 +26,7 @@ def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def documents_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in an order that interleaves the sources to tempered weights."""
-    return with_slots(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
+    return source_slots(read_table(spark, tables_dir, "documents"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
