@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,14 +22,16 @@ SHARD_ROWS = 200_000
 GROUPS = 32
 LARGE = (2, 3, 4, 8)
 WORDS_KEPT = 1_000_000
+MARKS = frozenset(".,;:!?")
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
 
 class WordIds:
     """Token ids of texts, looked up word by word.
 
-    Right for tokenizers that split at every space and line end. Words are
-    kept from one task to the next, up to a fixed number.
+    Right for tokenizers that ignore case and split at every space, line end
+    and change from letters to marks. Words are kept from one task to the
+    next, up to a fixed number.
     """
 
     def __init__(self, path: str):
@@ -47,11 +50,23 @@ class WordIds:
         except KeyError:
             if len(known) > WORDS_KEPT:
                 known.clear()
-            new = list({w for w in words if w not in known})
-            for w, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+            new = {w: self._parts(w) for w in words if w not in known}
+            stems = list({p for parts in new.values() for p in parts if p not in known})
+            for stem, e in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
+                known[stem] = array("I", e.ids).tobytes()
+            for w, parts in new.items():
+                known[w] = b"".join([known[p] for p in parts])
             return b"".join([known[w] for w in words])
 
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A word as the stem and the mark behind it that the tokenizer splits it into, or as it is."""
+        stem, mark = word[:-1], word[-1:]
+        if mark not in MARKS or not stem.isalpha() or not stem.lower().isalpha():
+            stem, mark = word, ""
+        stem = stem.lower() if stem.isascii() and stem.isalpha() else stem
+        return (stem, mark) if mark else (stem,)
+
 
 @cache
 def _word_ids(path: str) -> WordIds:

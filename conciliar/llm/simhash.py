@@ -123,9 +123,14 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that are the smallest doc_id of their near-duplicate group, one row each."""
+    """The rows of ``docs`` that are the smallest doc_id of their near-duplicate group, one row each.
+
+    Rows are taken out by the ids to drop, which are fewer than those to
+    keep: up to the broadcast threshold, texts are not shuffled for it.
+    """
     groups = simhash_near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    kept = stored(groups.filter("doc_id = component_id").groupBy("doc_id").count(), "simhash")
-    single = docs.join(kept.filter("count = 1").select("doc_id"), "doc_id", "left_semi")
-    repeated = docs.join(kept.filter("count > 1").select("doc_id"), "doc_id", "left_semi")
+    marked = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    marked = stored(marked.filter("n > 1 or not kept"), "simhash")
+    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(marked.filter("kept").select("doc_id"), "doc_id", "left_semi")
     return single.union(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
