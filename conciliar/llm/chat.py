@@ -14,7 +14,15 @@ from .common import sorted_groups, stored
 
 ROLES = ("system", "user", "assistant")
 SEGMENT_ROWS = 1024
-MERGE, RELABEL, INSERT, NEVER = 1.0, 2.0, 3.0, 1e12
+MERGE, INSERT, NEVER = 1.0, 1.5, 1e12
+# What it costs to give a message another role: rows are its own role, the last one for none or an unknown one.
+RELABEL = np.array([
+    # system, user, assistant
+    [0.0, 4.0, 4.0],
+    [4.0, 0.0, 2.0],
+    [4.0, 2.0, 0.0],
+    [4.0, 2.0, 2.0],
+])
 
 # States of the legal-turn automaton: before the first turn, then the role of the last turn.
 START = 0
@@ -35,11 +43,8 @@ ENDING = np.array([0.0, INSERT, 0.0, 0.0])
 
 
 def _emissions(roles: list[str | None]) -> np.ndarray:
-    """Per message, the cost of each role: nothing for its own, the same for all if it has no known one."""
-    known = np.array([ROLES.index(r) if r in ROLES else -1 for r in roles])
-    cost = np.full((len(roles), 3), RELABEL)
-    cost[np.flatnonzero(known >= 0), known[known >= 0]] = 0.0
-    return cost
+    """Per message, the cost of each role."""
+    return RELABEL[[ROLES.index(r) if r in ROLES else -1 for r in roles]]
 
 
 def segment_costs(roles: list[str | None]) -> np.ndarray:
@@ -140,8 +145,9 @@ def format_chats(messages: DataFrame) -> DataFrame:
     ``new_role``, ``repair`` (keep, merge, insert or relabel) and
     ``rendered``; the pieces of a chat by ``position`` make up its text. Any
     chat becomes: an optional system turn, then user and assistant in
-    turns. Merging with the turn before costs 1, another role 2, an empty
-    turn 3; a missing or unknown role may become any at 2.
+    turns. Merging with the turn before costs 1, an empty turn 1.5, and another
+    role 2, or 4 to or from system; a missing or unknown role becomes user
+    or assistant at 2.
 
     Messages are ordered by turn, then role and text; null turns come
     first, repeated rows stay, null texts are empty, and messages without a
