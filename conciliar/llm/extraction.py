@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import stored
+
 SAMPLE_PAGES = 500
 PASSES = 20
 
@@ -144,9 +146,10 @@ def extract_text(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     without a shuffle. A null or empty html, or one without words, gives an
     empty text; repeated rows stay.
     """
-    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id", "html")
-    chosen = marked.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
-    weights = learn_weights(row.html for row in chosen)
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id")
+    chosen = stored(marked.distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample), "extraction")
+    labelled = pages.select("page_id", "html").join(chosen, "page_id").dropDuplicates(["page_id"]).collect()
+    weights = learn_weights(row.html for row in sorted(labelled, key=lambda row: row.page_id))
 
     @F.pandas_udf("string")
     def text(html: pd.Series) -> pd.Series:
