@@ -90,7 +90,7 @@ def generator_unit_edges(feed: DataFrame) -> DataFrame:
     return rows.filter((F.col("gen") != "") & (F.col("uc_num") != "")).distinct()
 
 
-def unit_generator_components(feed: DataFrame, max_rounds: int = 100) -> DataFrame:
+def unit_generator_components(feed: DataFrame) -> DataFrame:
     """Generators linked through shared units, transitively.
 
     Label propagation on the generator-unit graph: every generator starts
@@ -107,7 +107,7 @@ def unit_generator_components(feed: DataFrame, max_rounds: int = 100) -> DataFra
     """
     edges = generator_unit_edges(feed).checkpoint(eager=True)
     labels = edges.select("gen").distinct().withColumn("label", F.col("gen")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         unit_label = edges.join(labels, "gen").groupBy("uc_num").agg(F.min("label").alias("ulabel"))
         hooked = edges.join(unit_label, "uc_num").groupBy("gen").agg(F.min("ulabel").alias("label"))
         parent = hooked.select(F.col("gen").alias("label"), F.col("label").alias("_pai"))
@@ -125,8 +125,6 @@ def unit_generator_components(feed: DataFrame, max_rounds: int = 100) -> DataFra
         labels = new.drop("_moveu")
         if new.filter("_moveu").isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     per_comp = edges.join(labels, "gen").groupBy("label").agg(
         F.count_distinct("gen").alias("geradoras"), F.count_distinct("uc_num").alias("unidades")
     )

@@ -44,42 +44,51 @@ def _path_parts(path: F.Column) -> tuple[F.Column, ...]:
     return tuple(F.regexp_extract(path, PATH_PATTERN, i) for i in (1, 2, 3, 4))
 
 
-def attachment_scan(pdfs: DataFrame) -> DataFrame:
-    """Files with a valid path, keyed by generator, unit and month, as unbroken base64."""
+def _encoded(content: F.Column) -> F.Column:
+    return F.regexp_replace(F.base64(content), r"[\r\n]", "")
+
+
+def attachment_files(pdfs: DataFrame) -> DataFrame:
+    """Files with a valid path, keyed by generator, unit and month, with their content as it is."""
     gen, unit, mm, yyyy = _path_parts(F.col("path"))
     month = F.concat(mm, F.lit("/"), yyyy)
     return pdfs.filter(F.col("path").rlike(PATH_PATTERN)).select(
         gen.alias("gen"),
         unit.alias("nova_uc"),
         month.alias("mes_referencia"),
-        F.regexp_replace(F.base64("content"), r"[\r\n]", "").alias("arquivo_fatura"),
         file_name(unit, month).alias("nome_arquivo_fatura"),
+        "content",
+    )
+
+
+def attachment_scan(pdfs: DataFrame) -> DataFrame:
+    """The files with their content as unbroken base64, its length, and whether it is a PDF."""
+    return attachment_files(pdfs).select(
+        "gen", "nova_uc", "mes_referencia",
+        _encoded(F.col("content")).alias("arquivo_fatura"),
+        "nome_arquivo_fatura",
         F.octet_length("content").cast("long").alias("tamanho"),
         F.startswith(F.col("content"), F.lit(PDF_MAGIC)).alias("is_pdf"),
     )
 
 
 def attachment_join(decisions: DataFrame, files: DataFrame, narrow_files: bool = False) -> DataFrame:
-    """Decisions that need a PDF, with the matching file's name and content.
-
-    ``files`` is the output of ``attachment_scan``; without a file both
-    columns are null. With ``narrow_files`` the files are first cut down
-    to the keys some decision needs, so only those are encoded and moved
-    and the archive's content is never shuffled to meet the decisions
-    (the archive grows with every landed month while a cycle needs few of
-    its files). That reads the decisions twice, so it suits stored
-    decisions; over decisions still to be computed it would parse the
-    pages twice.
+    """Decisions that need a PDF, with the matching file's name and encoded content.
+
+    ``files`` is the output of ``attachment_files``; without a file both
+    columns are null. Content is encoded after the join, so only for files
+    a decision needs. With ``narrow_files`` the archive is first cut down to
+    the needed keys; up to the broadcast threshold of those keys its content
+    is then never shuffled. That reads the decisions twice, so it suits
+    stored decisions; over decisions still to be computed it would parse
+    the pages twice.
     """
     key = ["gen", "nova_uc", "data_referencia"]
     need = decisions.filter("pdf")
-    f = files.select(
-        "gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"),
-        "nome_arquivo_fatura", "arquivo_fatura",
-    )
+    f = files.select("gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"), "nome_arquivo_fatura", "content")
     if narrow_files:
         f = f.join(need.select(*key), key, "left_semi")
-    return need.join(f, key, "left")
+    return need.join(f, key, "left").withColumn("arquivo_fatura", _encoded(F.col("content"))).drop("content")
 
 
 def attachment_alerts(decisions: DataFrame, files: DataFrame) -> DataFrame:

@@ -84,6 +84,18 @@ def feed_ingest_rows(feed: DataFrame) -> DataFrame:
     return feed_dedupe(feed).select(*FEED_COLUMNS, valid_rule().alias("valid"))
 
 
+def latest_observations(feed: DataFrame) -> DataFrame:
+    """Per non-null id, its latest row: latest ``fetched_at``, then lowest ``feed_pos``."""
+    w = Window.partitionBy("id").orderBy(F.col("fetched_at").desc(), F.col("feed_pos").asc())
+    return feed.filter(F.col("id").isNotNull()).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def first_landed(rows: DataFrame) -> DataFrame:
+    """One row per ``(fetched_at, feed_pos)``: that of the file landed first, then with the lowest path."""
+    w = Window.partitionBy("fetched_at", "feed_pos").orderBy("landed_at", "path")
+    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def current_feed(feed: DataFrame) -> DataFrame:
     """The current state of each invoice across all fetches.
 
@@ -92,12 +104,7 @@ def current_feed(feed: DataFrame) -> DataFrame:
     month. ``row_number() == 1`` lets Spark insert a group limit before the
     shuffle, so each task sends at most one row per id.
     """
-    w = Window.partitionBy("id").orderBy(F.col("fetched_at").desc(), F.col("feed_pos").asc())
-    latest = (
-        feed.filter(F.col("id").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-    )
+    latest = latest_observations(feed)
     return latest.filter(actionable_rule() & F.col("data_referencia").isNotNull()).select(
         "id", "fetched_at", "feed_pos",
         bare_unit("nova_uc").alias("nova_uc"),

@@ -62,14 +62,14 @@ def first_sightings(feed: DataFrame) -> DataFrame:
     )
 
 
-def new_ledger_rows(first: DataFrame, ledger: DataFrame, created: F.Column) -> DataFrame:
-    """Ledger rows for first sightings whose id the ledger does not hold yet."""
+def new_ledger_rows(first: DataFrame, ledger: DataFrame, created: F.Column, unit: F.Column | None = None) -> DataFrame:
+    """Ledger rows for sightings whose id the ledger does not hold yet; ``unit`` is the bare unit if it is known already."""
     fresh = first.join(ledger.select("id"), "id", "left_anti")
     null = {c: F.lit(None).cast(schemas.LEDGER[c].dataType) for c in LEDGER_COLUMNS}
     values = {
         **null,
         "id": F.col("id"),
-        "nova_uc": bare_unit("nova_uc"),
+        "nova_uc": unit if unit is not None else bare_unit("nova_uc"),
         "mes_referencia": F.col("data_referencia"),
         "cnpj_geradora": F.col("cnpj_geradora"),
         "status": F.lit("a_verificar"),

@@ -69,6 +69,13 @@ def card_normalize(raw_cards: DataFrame) -> DataFrame:
     )
 
 
+def first_cards(cards: DataFrame) -> DataFrame:
+    """Per page and billing month, the card with the lowest position; unreadable months (null or ``00``) are left out."""
+    known = cards.filter(F.col("mes_referencia").isNotNull() & ~F.col("mes_referencia").startswith("00"))
+    w = Window.partitionBy("page_id", "mes_referencia").orderBy("card_pos")
+    return known.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
 def page_cards(cards: DataFrame) -> DataFrame:
     """Per page, its typed cards in card order, as one array.
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import dot_decimal, iso_date
+from ..functions.text import bare_unit, digits, dot_decimal, iso_date
 from .pages import card_match
 
 EMPTY_UNIT_MESSAGE = "UC sem faturas no portal"
@@ -191,3 +191,38 @@ def reconcile_empty_unit(decisions: DataFrame) -> DataFrame:
         F.lit("nao_encontrada").alias("tipo_operacao"),
         F.lit(EMPTY_UNIT_MESSAGE).alias("mensagem_erro"),
     )
+
+
+def portal_only(cards: DataFrame, feed: DataFrame) -> DataFrame:
+    """Cards (the first of each unit and month) whose invoice no feed row ever carried.
+
+    A feed row carries it if generator digits, bare unit and billing month
+    are equal as text. ``outra_geradora`` tells whether some row has the
+    unit and month under another generator.
+    """
+    rows = feed.select(digits("cnpj_geradora").alias("gen"), bare_unit("nova_uc").alias("nova_uc"), F.col("data_referencia").alias("mes_referencia")).distinct()
+    other = rows.filter(F.col("gen") != "").select("nova_uc", "mes_referencia").distinct().withColumn("_outra", F.lit(True))
+    missing = cards.join(rows, ["gen", "nova_uc", "mes_referencia"], "left_anti").join(other, ["nova_uc", "mes_referencia"], "left")
+    return missing.select(
+        "gen", "nova_uc", "mes_referencia", "page_id", "card_pos", "situacao", "valor", "vencimento",
+        F.coalesce("_outra", F.lit(False)).alias("outra_geradora"),
+    )
+
+
+def control_totals(cards: DataFrame, observations: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per generator and billing month, invoices and amounts of the feed against those of the portal.
+
+    Only units with a readable latest page count, on both sides. The feed
+    side takes each invoice's latest observation, whatever its status;
+    unreadable amounts add nothing.
+    """
+    readable = pages.filter(F.col("estado") == "ok").select("gen", "nova_uc")
+    rows = observations.filter(F.col("data_referencia").isNotNull()).select(
+        digits("cnpj_geradora").alias("gen"), bare_unit("nova_uc").alias("nova_uc"), F.col("data_referencia").alias("mes_referencia"), dot_decimal("valor").alias("valor")
+    )
+    key, kind, none = ["gen", "mes_referencia"], "decimal(28,2)", F.lit(None)
+    sides = rows.join(readable, ["gen", "nova_uc"], "left_semi").select(*key, F.lit(1).alias("f"), F.lit(0).alias("c"), F.col("valor").alias("vf"), none.cast("decimal(18,2)").alias("vc"))
+    sides = sides.unionByName(cards.select(*key, F.lit(0).alias("f"), F.lit(1).alias("c"), none.cast("decimal(18,2)").alias("vf"), F.col("valor").alias("vc")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+    sums = sides.groupBy(*key).agg(F.sum("f").alias("faturas"), F.sum("c").alias("cards"), total("vf").alias("valor_feed"), total("vc").alias("valor_portal"))
+    return sums.withColumn("diferenca", (F.col("valor_feed") - F.col("valor_portal")).cast(kind))

@@ -47,6 +47,13 @@ def generator_resolve(requests: DataFrame, generators: DataFrame) -> DataFrame:
     )
 
 
+def requested_generators(requests: DataFrame, generators: DataFrame) -> DataFrame:
+    """The distinct generators (digits) that each accepted request names, with the request's time."""
+    accepted = generator_resolve(requests, generators).filter("aceito")
+    named = accepted.select("request_id", digits("cnpj_geradora").alias("gen")).distinct()
+    return named.join(requests.groupBy("request_id").agg(F.min("requested_at").alias("requested_at")), "request_id")
+
+
 def scope_digits(generators: DataFrame, escopo: list[str] | None = None) -> DataFrame:
     """Tax-id digits in scope: the given list in any punctuation, else every registered one."""
     if escopo is None:

@@ -254,3 +254,26 @@ def run_duration_by_generator(runs: DataFrame) -> DataFrame:
         F.avg(secs).alias("media_segundos"),
         F.max(secs).alias("max_segundos"),
     )
+
+
+def state_report(ledger: DataFrame, runs: DataFrame, dia: str) -> DataFrame:
+    """Per generator (digits) in the ledger: work pending, the day's results, and the units run and completed that day.
+
+    ``dia`` is a date. A unit with several runs that day, under different
+    spellings of its generator, counts by the one started last.
+    """
+    on_day = F.coalesce(F.to_date("data_processamento") == F.to_date(F.lit(dia)), F.lit(False))
+    ok = F.coalesce(F.col("status") == "sucesso", F.lit(False))
+    invoices = ledger.groupBy(digits("cnpj_geradora").alias("gen")).agg(
+        F.count_if(F.col("status") == "a_verificar").alias("pendentes"),
+        F.count_if(on_day).alias("processadas"),
+        F.count_if(on_day & ok).alias("sucesso"),
+        F.count_if(on_day & ~ok).alias("erro"),
+    )
+    last = (
+        runs.filter(F.col("data_execucao") == F.to_date(F.lit(dia)))
+        .groupBy(digits("cnpj_geradora").alias("gen"), "nova_uc")
+        .agg(F.max_by("status_execucao", "data_hora_inicio").alias("_s"))
+    )
+    units = last.groupBy("gen").agg(F.count("*").alias("ucs"), F.count_if(F.col("_s") == "completo").alias("ucs_completas"))
+    return invoices.join(units, "gen", "left").fillna(0, ["ucs", "ucs_completas"])

@@ -4,7 +4,8 @@
 latest pages → cards → decisions → attachments → outcomes. Each property
 is a DataFrame; nothing runs until a caller asks for rows, and Catalyst
 plans every query from the same graph. Cards are parsed only for the
-pages decisions can read: the latest ``ok`` capture of each unit.
+pages decisions can read: the latest ``ok`` capture of each unit with
+an invoice to process.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class Cycle:
     ``ledger`` overrides the stored ledger (for example one with the new
     ids already inserted); ``force`` lets ``erro`` rows through the gate;
     ``answers`` overrides the delivery answers (``receipts_latest`` form);
-    ``feed`` overrides the landed feed (for example one micro-batch).
+    ``current`` overrides the current state of the landed feed.
     """
 
     def __init__(
@@ -43,7 +44,7 @@ class Cycle:
         ledger: DataFrame | None = None,
         answers: DataFrame | None = None,
         scope: DataFrame | None = None,
-        feed: DataFrame | None = None,
+        current: DataFrame | None = None,
     ):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
@@ -52,7 +53,7 @@ class Cycle:
         self._ledger = ledger
         self._answers = answers
         self._scope = scope
-        self._feed = feed
+        self._current = current
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -60,7 +61,7 @@ class Cycle:
 
     @cached_property
     def current(self) -> DataFrame:
-        cur = fd.current_feed(self._feed if self._feed is not None else self.t.invoice_feed)
+        cur = self._current if self._current is not None else fd.current_feed(self.t.invoice_feed)
         if self._scope is not None:
             cur = cur.join(self._scope, "gen", "left_semi")
         return cur
@@ -83,8 +84,9 @@ class Cycle:
 
     @cached_property
     def readable_pages(self) -> DataFrame:
-        """Captures whose cards a decision can read: latest and ``ok``."""
-        ids = self.latest.filter(F.col("estado") == "ok").select("page_id")
+        """Captures whose cards a decision can read: latest, ``ok``, and of a unit with an invoice to process."""
+        work = self.eligible.select("gen", "nova_uc")
+        ids = self.latest.filter(F.col("estado") == "ok").join(work, ["gen", "nova_uc"], "left_semi").select("page_id")
         return self.t.portal_pages.join(ids, "page_id", "left_semi")
 
     @cached_property
@@ -102,7 +104,7 @@ class Cycle:
 
     @cached_property
     def files(self) -> DataFrame:
-        return att.attachment_scan(self.t.invoice_pdfs)
+        return att.attachment_files(self.t.invoice_pdfs)
 
     @cached_property
     def attached(self) -> DataFrame:
@@ -127,31 +129,10 @@ class Cycle:
     def rollup(self) -> DataFrame:
         return st.unit_run_rollup(self.settled)
 
-    def pin(self, root: str) -> "Cycle":
-        """Write the current feed, the parsed cards and the decisions once and use the written copies.
-
-        Every later step (worklists, attachments, outbox, outcomes, runs,
-        ledger) then reads the stored tables instead of reducing the feed,
-        parsing pages and deciding again, and the plans downstream start
-        from a short lineage. The current feed is the costly one at scale:
-        a shuffle of every landed fetch, needed by the decisions, the
-        worklist documents and the run rows.
-        """
-        from ..sources.tables import write_id
-
-        attempt = write_id()
-        current_path = f"{root}/current-{attempt}"
-        cards_path, decisions_path = f"{root}/cards-{attempt}", f"{root}/decisions-{attempt}"
-        self.current.write.parquet(current_path)
-        self.__dict__["current"] = self.spark.read.parquet(current_path)
-        for name in ("gated", "eligible", "unreachable"):
-            self.__dict__.pop(name, None)
-        self.cards.write.parquet(cards_path)
-        self.__dict__["cards"] = self.spark.read.parquet(cards_path)
-        for name in ("decisions", "attached", "settled", "outcomes", "rollup"):
-            self.__dict__.pop(name, None)
-        self.decisions.write.parquet(decisions_path)
-        return self.use_decisions(decisions_path)
+    def pin(self, path: str) -> "Cycle":
+        """Write the decisions once and use the written copy, so pages are parsed once per cycle."""
+        self.decisions.write.parquet(path)
+        return self.use_decisions(path)
 
     def use_decisions(self, path: str) -> "Cycle":
         """Take the decisions written at ``path`` (by ``pin``) instead of deciding again.
@@ -165,12 +146,11 @@ class Cycle:
             self.__dict__.pop(name, None)
         return self
 
-    def with_answers(self, answers: DataFrame) -> "Cycle":
-        """The same decisions settled against other delivery answers."""
-        other = Cycle.__new__(Cycle)
-        other.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("answers", "settled", "outcomes", "rollup")})
-        other._answers = answers
-        return other
+    def answer_with(self, answers: DataFrame) -> None:
+        """Settle the decisions by other delivery answers (``receipts_latest`` form)."""
+        self.__dict__["answers"] = answers
+        for name in ("settled", "outcomes", "rollup"):
+            self.__dict__.pop(name, None)
 
     def operation_counts(self) -> DataFrame:
         """Decisions per generator (tax-id digits) and operation."""

@@ -8,7 +8,10 @@ holds one Parquet dataset per table (``invoice_feed.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import analytics as an
@@ -21,8 +24,11 @@ from ..operators import registry as rg
 from ..operators import reports as rp
 from ..operators import settle as st
 from ..sources.pages import card_extract as extract_cards
-from ..sources.tables import Tables
+from ..sources.state import StateStore
+from ..sources.tables import Tables, is_missing_path, run_dir, table_stream
+from ..streaming import streams as ss
 from .cycle import DEFAULT_AS_OF, Cycle
+from .run import cycle_landings, maintain_ledger, replay_check, run_cycle
 
 REPORT_DAY = "2026-02-10"
 REPORT_RANGE = ("2026-01-01", "2026-01-31")
@@ -351,8 +357,6 @@ def unit_generator_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources.feed import ingest_feed
-    from ..sources.tables import run_dir
-
     return ingest_feed(Tables(spark, tables_dir).invoice_feed, run_dir(spark, "feed_ingest"))
 
 
@@ -364,11 +368,9 @@ def worklist_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def worklist_write(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     from ..sources import worklist as wl
-    from ..sources.tables import run_dir
-
     root = root or run_dir(spark, "worklists")
     entries = wl.worklist_entries(Tables(spark, tables_dir).invoice_feed)
-    wl.write_worklists(wl.worklist_nest(entries, wl.MAX_DOCUMENT_ENTRIES), root)
+    wl.write_worklists(wl.worklist_lines(entries), root)
     rows, _ = wl.scan_worklists(spark, root)
     return rows
 
@@ -376,7 +378,7 @@ def worklist_write(spark: SparkSession, tables_dir: str, root: str | None = None
 def worklist_nest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..sources import worklist as wl
 
-    return wl.worklist_nest(worklist_entries(spark, tables_dir)).drop("parte")
+    return wl.worklist_nest(worklist_entries(spark, tables_dir))
 
 
 def worklist_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,93 +394,142 @@ def worklist_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
-    from ..sources.state import StateStore
-    from ..sources.tables import run_dir
-
     store = StateStore(spark, state_root or run_dir(spark, "state"))
-    store.seed(Tables(spark, tables_dir).ledger)
+    try:
+        store.seed(Tables(spark, tables_dir).ledger)
+    except AnalysisException as e:
+        if not is_missing_path(e):
+            raise
     store.init()
     return lg.ledger_typed(store.read("ledger"))
 
 
-def reconciliation_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, **kw) -> DataFrame:
-    from ..sources.tables import run_dir
-    from .run import cycle_counts
-
-    return cycle_counts(spark, tables_dir, state_root or run_dir(spark, "cycle"), **kw)
+def reconciliation_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF, **kw) -> DataFrame:
+    """A full cycle with its writes; decisions per generator and operation."""
+    return run_cycle(spark, tables_dir, state_root or run_dir(spark, "cycle"), as_of, **kw).operation_counts()
 
 
 def cycle_replay(spark: SparkSession, tables_dir: str, state_root: str | None = None, **kw) -> DataFrame:
     """A cycle and its replay on the same inputs: what the replay changed in ledger and runs."""
-    from ..sources.tables import run_dir
-    from .run import replay_check
-
     return replay_check(spark, tables_dir, state_root or run_dir(spark, "cycle_replay"), **kw)
 
 
-def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
-    from ..sources.export import export_report
-    from ..sources.tables import run_dir
+def incremental_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """A cycle for every landing of feed files, each on what the one before left; decisions per cycle, generator and operation."""
+    cycles = cycle_landings(spark, tables_dir, state_root or run_dir(spark, "incremental_cycle"))
+    counts = [c.operation_counts().withColumn("ciclo", lg.ts_lit(as_of)) for as_of, c in cycles]
+    return reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], "gen string, tipo_operacao string, n long, ciclo timestamp_ntz")
+
+
+def ledger_cycle_changes(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """What the cycle of every landing changed in the ledger: status, operation and attempts before and after."""
+    root = state_root or run_dir(spark, "ledger_cycle_changes")
+    cycle_landings(spark, tables_dir, root)
+    fields = ("status", "tipo_operacao", "tentativas")
+    both = [c for f in fields for c in (F.col(f"{f}_antes"), F.col(f).alias(f"{f}_depois"))]
+    return StateStore(spark, root).ledger_changes().select("ciclo", "id", *both)
 
+
+def search_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run a cycle for the generators that accepted search requests name, and report what it settled per request.
+
+    Served one after another, a generator's invoices would all be settled
+    for the first request naming it and later ones would find nothing left.
+    So one cycle over all of them serves every request.
+    """
     t = Tables(spark, tables_dir)
-    return export_report(t.ledger, lg.runs_upsert(t.unit_runs), inicio, fim, out_root or run_dir(spark, "reports"))
+    root = state_root or run_dir(spark, "search_cycle")
+    named = rg.requested_generators(t.search_requests, t.generators)
+    first = Window.partitionBy("gen").orderBy("requested_at", "request_id")
+    named = named.withColumn("primeiro", F.row_number().over(first) == 1)
+    cycle = run_cycle(spark, tables_dir, root, as_of, scope=named.select("gen"))
+    settled = cycle.outcomes.join(cycle.decisions.select("id", "gen"), "id").groupBy("gen").agg(
+        F.count("*").alias("faturas"), F.count_if(F.col("status") == "sucesso").alias("sucesso"), F.count_if(F.col("status") == "erro").alias("erro")
+    )
+    mine = named.join(settled, "gen", "left")
+    return mine.select("request_id", "gen", *[F.when(F.col("primeiro"), F.coalesce(c, F.lit(0))).otherwise(0).alias(c) for c in ("faturas", "sucesso", "erro")])
 
 
-# ---- streams over the landed files -----------------------------------------
+def ledger_maintenance_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF, dias: int = 90) -> DataFrame:
+    """Reset errors and purge old successes in the stored ledger, run a cycle on it, and show what became of those rows."""
+    root = state_root or run_dir(spark, "ledger_maintenance")
+    store = StateStore(spark, root)
+    store.seed(Tables(spark, tables_dir).ledger)
+    touched = maintain_ledger(store, as_of, dias).select("id", "acao")
+    run_cycle(spark, tables_dir, root, as_of)
+    after = StateStore(spark, root).read("ledger").select("id", "status", "tipo_operacao", "tentativas")
+    return touched.join(after, "id", "left")
 
-def _stream_args(spark: SparkSession, job: str):
-    from ..sources.tables import run_dir
 
-    return run_dir(spark, job)
+def stored_state_report(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = "2026-03-02 07:30:00") -> DataFrame:
+    """Run a cycle, then report per generator on the ledger and runs it stored."""
+    root = state_root or run_dir(spark, "stored_state")
+    store = StateStore(spark, root)
+    if store.latest_version("runs") is None:
+        store.write("runs", lg.runs_upsert(Tables(spark, tables_dir).unit_runs), "seed")
+    run_cycle(spark, tables_dir, root, as_of)
+    stored = StateStore(spark, root)
+    return rp.state_report(stored.read("ledger"), stored.read("runs"), as_of[:10])
+
+
+def _portal_cards(c: Cycle) -> DataFrame:
+    """The first card of every month on the latest readable page of every unit, with its generator and unit."""
+    pages = c.latest.filter(F.col("estado") == "ok")
+    html = c.t.portal_pages.join(pages.select("page_id"), "page_id", "left_semi")
+    return pg.first_cards(pg.card_normalize(extract_cards(html))).join(pages.select("page_id", "gen", "nova_uc"), "page_id")
+
+
+def portal_only_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices on the portal that the feed never carried."""
+    c = Cycle(spark, tables_dir)
+    return rc.portal_only(_portal_cards(c), c.t.invoice_feed)
 
 
+def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices and amounts per generator and month, feed against portal."""
+    c = Cycle(spark, tables_dir)
+    return rc.control_totals(_portal_cards(c), fd.latest_observations(c.t.invoice_feed), c.latest)
+
+
+def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
+    from ..sources.export import export_report
+    t = Tables(spark, tables_dir)
+    return export_report(t.ledger, lg.runs_upsert(t.unit_runs), inicio, fim, out_root or run_dir(spark, "reports"))
+
+
+# ---- streams over the landed files -----------------------------------------
+
 def feed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
+    return ss.feed_stream_ingest(spark, table_stream(tables_dir, "invoice_feed"), run_dir(spark, "feed_stream"))
 
-    return ss.feed_stream_ingest(spark, tables_dir, _stream_args(spark, "feed_stream"), glob="invoice_feed.parquet")
+
+def feed_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ss.feed_files_ingest(spark, table_stream(tables_dir, "feed_files"), run_dir(spark, "feed_files"))
 
 
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the feed stream set aside (no id or no billing month), with the micro-batch that landed them."""
-    from ..streaming import streams as ss
-
-    root = _stream_args(spark, "feed_stream")
-    ss.feed_stream_ingest(spark, tables_dir, root, glob="invoice_feed.parquet")
+    root = run_dir(spark, "feed_stream")
+    ss.feed_stream_ingest(spark, table_stream(tables_dir, "invoice_feed"), root)
     return ss.stream_quarantine(spark, root)
 
 
 def ledger_stream_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
-
     starting = Tables(spark, tables_dir).ledger
-    return ss.ledger_stream_insert(spark, tables_dir, _stream_args(spark, "ledger_stream"), starting, glob="invoice_feed.parquet")
+    return ss.ledger_stream_insert(spark, table_stream(tables_dir, "invoice_feed"), run_dir(spark, "ledger_stream"), starting)
 
 
 def runs_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
-
-    return ss.runs_stream_upsert(spark, tables_dir, _stream_args(spark, "runs_stream"), glob="unit_runs.parquet")
+    return ss.runs_stream_upsert(spark, table_stream(tables_dir, "unit_runs"), run_dir(spark, "runs_stream"))
 
 
 def receipts_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
-
-    return ss.receipts_stream_latest(spark, tables_dir, _stream_args(spark, "receipts_stream"), glob="receipts.parquet")
+    return ss.receipts_stream_latest(spark, table_stream(tables_dir, "receipts"), run_dir(spark, "receipts_stream"))
 
 
 def status_transitions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
-
-    return ss.status_transitions_stream(spark, tables_dir, _stream_args(spark, "transitions_stream"), glob="invoice_feed.parquet")
+    return ss.status_transitions_stream(spark, table_stream(tables_dir, "invoice_feed"), run_dir(spark, "transitions_stream"))
 
 
 def feed_funnel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming import streams as ss
-
-    return ss.feed_funnel_stream(spark, tables_dir, _stream_args(spark, "funnel_stream"), glob="invoice_feed.parquet")
-
-
-def incremental_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from ..streaming.cycle import incremental_cycle as run
-
-    return run(spark, tables_dir, tables_dir, _stream_args(spark, "incremental_cycle"), glob="invoice_feed.parquet")
+    return ss.feed_funnel_stream(spark, table_stream(tables_dir, "invoice_feed"), run_dir(spark, "funnel_stream"))

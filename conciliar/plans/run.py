@@ -1,21 +1,21 @@
 """One reconciliation cycle with its side effects, as a scheduled run performs it.
 
-Order of writes, so a failure at any step can be rerun:
-
-1. the feed is landed (deduplicated, invalid rows quarantined);
-2. unseen ids enter the ledger as ``a_verificar`` (a new ledger version);
-   the batch's current feed, parsed cards and decisions are written and
-   the decisions recorded once, so a rerun adopts them instead of deciding
-   again;
-3. worklist documents of the fetches are written (replacing reruns);
-4. outbox messages are written, then delivered, then answers are written;
-5. runs are written before the ledger, and the ledger version is recorded
-   last, so a replay of a finished batch finds its version and changes
-   nothing (no attempt is counted twice).
+A cycle writes only what is new, in an order that lets a failed one be
+rerun:
+
+1. the feed rows of fetches not taken yet: unusable rows go to quarantine,
+   the others update the latest observation of each invoice, so an older
+   fetch that lands late never overrules a newer one;
+2. its decisions, once, so a rerun adopts them instead of deciding again;
+3. worklist documents, then outbox messages, then their answers;
+4. its unit runs, and last the ledger rows it inserted or settled. The
+   recorded ledger change marks the cycle done: a replay finds it and
+   changes nothing, so no attempt is counted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators import feed as fd
 from ..operators import ledger as lg
+from ..operators.settle import audit_trail
 from ..sources import feed as feed_io
 from ..sources import outbox as ob
 from ..sources import worklist as wl
@@ -31,9 +32,11 @@ from ..sources.tables import Tables, write_id
 from .cycle import DEFAULT_AS_OF, Cycle
 
 
-def batch_id(as_of: str, force: bool, extra: str = "") -> str:
-    """A stable name for a cycle: the same inputs replay under the same name."""
-    h = hashlib.sha1(f"{as_of}|{force}|{extra}".encode()).hexdigest()[:12]
+def batch_id(as_of: str, force: bool, scope: DataFrame | None, feed: DataFrame) -> str:
+    """A name for a cycle by its clock, its generators and the feed it sees: only a replay has the same."""
+    gens = scope and scope.distinct().agg(F.count("*"), F.sum(F.xxhash64("gen").cast("decimal(38,0)"))).first()
+    seen = feed.agg(F.count("*"), F.max("fetched_at")).first()
+    h = hashlib.sha1(f"{as_of}|{force}|{gens and tuple(gens)}|{tuple(seen)}".encode()).hexdigest()[:12]
     return f"{as_of[:10].replace('-', '')}-{h}"
 
 
@@ -55,8 +58,6 @@ def runs_of_cycle(rollup: DataFrame, as_of: str, cnpj_of_gen: DataFrame) -> Data
 
 def outcomes_for_ledger(cycle: Cycle) -> DataFrame:
     """Outcomes in the ledger's stored form, each with its audit log."""
-    from ..operators.settle import audit_trail
-
     audit = audit_trail(cycle.decisions).select("id", "log_execucao")
     return cycle.outcomes.join(audit, "id", "left").select(
         "id", "status", "tipo_operacao", "mensagem_erro",
@@ -66,144 +67,169 @@ def outcomes_for_ledger(cycle: Cycle) -> DataFrame:
     )
 
 
+def land_feed(store: StateStore, feed: DataFrame, lote: str, whole: bool) -> None:
+    """Take new feed rows into the state: latest observation per id, and a quarantine of unusable rows.
+
+    With ``whole``, ``feed`` holds all fetches so far, and only those that
+    are new or have grown since they were last taken are read on.
+    """
+    if store.has_version("observacoes", lote):
+        return
+    fetches = None
+    if whole:
+        counts = feed.groupBy("fetched_at").agg(F.count("*").alias("linhas"))
+        fetches = counts.join(store.read("buscas"), ["fetched_at", "linhas"], "left_anti")
+        feed = feed.join(fetches.select("fetched_at"), "fetched_at", "left_semi")
+        store.change("buscas", fetches, lote)
+    rejects = fd.feed_dedupe(lg.feed_rejects(feed)).withColumn("valid", F.lit(False))
+    feed_io.write_quarantine(rejects, f"{store.root}/feed/{lote}-{write_id()}")
+    store.change("observacoes", fd.latest_observations(feed), lote)
+
+
+def ledger_changes(ledger: DataFrame, inserted: DataFrame, outcomes: DataFrame, as_of: str) -> DataFrame:
+    """The ledger rows a cycle inserts or settles, each with the status, operation and attempts it had before."""
+    touched = inserted.select("id").union(outcomes.select("id")).distinct()
+    rows = ledger.unionByName(inserted).join(touched, "id", "left_semi")
+    before = ledger.select("id", *[F.col(c).alias(f"{c}_antes") for c in ("status", "tipo_operacao", "tentativas")])
+    return lg.ledger_apply_outcomes(rows, outcomes, as_of).join(before, "id", "left").withColumn("ciclo", lg.ts_lit(as_of))
+
+
 def run_cycle(
     spark: SparkSession,
     tables_dir: str,
     state_root: str,
+    as_of: str,
     force: bool = False,
-    as_of: str = DEFAULT_AS_OF,
     transport: ob.Transport | None = None,
     scope: DataFrame | None = None,
     feed: DataFrame | None = None,
     lote: str | None = None,
-) -> DataFrame:
-    """Run a full cycle and return its decisions per generator and operation.
-
-    ``state_root`` holds the ledger and runs versions, the landed feed,
-    worklists, outbox and answers. With no stored ledger the landed ledger
-    table seeds it. ``feed`` replaces the landed feed table (one micro-batch
-    of fetches, say). ``transport`` sends the messages; without one, the
-    answers the back office recorded in ``receipts`` stand in for delivery.
-    ``lote`` names the batch; by default it is derived from the inputs, so
-    a replay of the same cycle finds its recorded versions and writes
-    nothing.
+) -> Cycle:
+    """Run a full cycle at ``as_of`` and return it, with its decisions as stored.
+
+    ``state_root`` holds the ledger, runs and observations, worklists,
+    outbox and answers. With no stored ledger the landed ledger table seeds
+    it. ``feed`` brings new feed rows; by default the landed feed table is
+    searched for fetches not taken yet. ``scope`` (column ``gen``) limits
+    the invoices processed, not those entered into the ledger.
+    ``transport`` sends the messages; without one, the answers the back
+    office recorded in ``receipts`` stand in for delivery, and invoices
+    settle by them. ``lote`` names the cycle; a replay under the same name
+    writes nothing.
     """
     t = Tables(spark, tables_dir)
     store = StateStore(spark, state_root)
-    lote = lote or batch_id(as_of, force, tables_dir)
-
-    store.seed(t.ledger)
+    lote = lote or batch_id(as_of, force, scope, feed if feed is not None else t.invoice_feed)
+    if store.latest_version("ledger") is None:
+        store.seed(t.ledger)
     store.init()
-
-    # 1. land the feed once per batch; the landed folder is recorded, so a
-    #    replay reads it instead of landing the feed again
-    if store.has_version("landed", lote):
-        ingested = feed_io.read_ingested(spark, store.folder("landed", lote))
-    else:
-        landed = f"{state_root}/landed/{lote}-{write_id()}"
-        ingested = feed_io.ingest_feed(feed if feed is not None else t.invoice_feed, landed)
-        store.record("landed", lote, landed)
-    landed_feed = ingested.drop("valid")
-
-    # 2. insert unseen ids into a new ledger version
-    insert_version = f"{lote}-insert"
-    if not store.has_version("ledger", insert_version):
-        # rows without id or month are in quarantine and never become ledger rows
-        inserted = lg.ledger_insert_new(landed_feed, store.read("ledger"), as_of)
-        store.write("ledger", inserted, insert_version)
-    ledger_now = store.read_version("ledger", insert_version)
-
-    # the current state looks at every landed row: an id whose latest row has
-    # no month drops out instead of falling back to an older row
-    cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger_now, scope=scope, feed=landed_feed)
-    # decisions are made once per batch and recorded; a replay adopts them
+    if store.has_version("ledger", lote):
+        return Cycle(spark, tables_dir, force=force, as_of=as_of).use_decisions(store.folder("decisions", lote))
+
+    land_feed(store, feed if feed is not None else t.invoice_feed, lote, whole=feed is None)
+    seen = store.read("observacoes")
+    path = f"{state_root}/batches/{lote}/{write_id()}"
+    fd.current_feed(seen).write.parquet(f"{path}/current")
+    current = spark.read.parquet(f"{path}/current")
+    ledger = store.read("ledger").select(*lg.LEDGER_COLUMNS)
+    lg.new_ledger_rows(current, ledger, lg.ts_lit(as_of), unit=F.col("nova_uc")).write.parquet(f"{path}/inserted")
+    inserted = spark.read.parquet(f"{path}/inserted")
+
+    cycle = Cycle(spark, tables_dir, force=force, as_of=as_of, ledger=ledger.unionByName(inserted), scope=scope, current=current)
     if store.has_version("decisions", lote):
         cycle.use_decisions(store.folder("decisions", lote))
     else:
-        cycle.pin(f"{state_root}/batches/lote={lote}")
-        store.record("decisions", lote, cycle.decisions_path)
-    counts = cycle.operation_counts()
-    if store.has_version("ledger", lote):
-        return counts
+        cycle.pin(f"{path}/decisions")
+        store.record("decisions", lote, f"{path}/decisions")
 
-    # 3. the cycle's worklist: one document per generator of the current feed
-    worklist = cycle.current.withColumn("fetched_at", lg.ts_lit(as_of))
-    wl.write_worklists(wl.worklist_nest(wl.worklist_entries(worklist), wl.MAX_DOCUMENT_ENTRIES), f"{state_root}/worklists")
+    listed = seen.join(cycle.current.select("id"), "id", "left_semi")
+    wl.write_worklists(wl.worklist_lines(wl.worklist_entries(listed, lg.ts_lit(as_of))), f"{state_root}/worklists")
 
-    # 4. outbox, delivery, answers
     outbox = ob.write_outbox(ob.build_outbox(cycle.attached, cycle.decisions, lote, as_of[:19]), state_root)
-    mine = outbox.filter(F.col("lote") == lote)
-    sent = ob.deliver(mine, transport, as_of) if transport is not None else ob.recorded_answers(mine, t.receipts, lote)
-    receipts = ob.write_receipts(sent, state_root).filter(F.col("lote") == lote)
-    settled = cycle.with_answers(ob.answers_by_id(receipts))
+    sent = ob.deliver(outbox, transport, as_of) if transport is not None else ob.recorded_answers(outbox, t.receipts, lote)
+    receipts = ob.write_receipts(sent, state_root)
+    if transport is not None:
+        cycle.answer_with(ob.answers_by_id(receipts))
 
-    # 5. runs first, then the ledger version that marks the batch done
-    cnpj_of_gen = settled.current.groupBy("gen").agg(F.min("cnpj_geradora").alias("cnpj_geradora"))
-    new_runs = runs_of_cycle(settled.rollup, as_of, cnpj_of_gen)
-    store.write("runs", lg.runs_upsert(store.read("runs").unionByName(new_runs)), lote)
-    store.write("ledger", lg.ledger_apply_outcomes(ledger_now, outcomes_for_ledger(settled), as_of), lote)
-    return counts
+    cnpj_of_gen = cycle.current.groupBy("gen").agg(F.min("cnpj_geradora").alias("cnpj_geradora"))
+    store.change("runs", runs_of_cycle(cycle.rollup, as_of, cnpj_of_gen), lote)
+    store.change("ledger", ledger_changes(ledger, inserted, outcomes_for_ledger(cycle), as_of), lote)
+    return cycle
 
 
-def table_difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row comparing two versions of a table as multisets of rows.
+def replay_check(spark: SparkSession, tables_dir: str, state_root: str, as_of: str = DEFAULT_AS_OF, **kw) -> DataFrame:
+    """Run a cycle, replay it on the same inputs, and show what the replay changed.
 
-    Rows of both sides are counted per distinct row in a single
-    aggregation (one shuffle, no join), then summed: ``so_antes`` and
-    ``so_depois`` count the rows only one side holds (with multiplicity).
+    One row per state table (``ledger``, ``runs``): its rows and recorded
+    versions before and after the replay, and ``inalterada`` when both are
+    the same. Every change to a table records a version, so an equal number
+    of versions means an unchanged table.
     """
-    cols = before.columns
-    tagged = before.select(*cols, F.lit(1).alias("_lado")).unionByName(after.select(*cols, F.lit(-1).alias("_lado")))
-    per_row = tagged.groupBy(*cols).agg(
-        F.count_if(F.col("_lado") == 1).alias("_a"),
-        F.count_if(F.col("_lado") == -1).alias("_b"),
-    )
-    zero = F.lit(0)
-    return per_row.agg(
-        F.coalesce(F.sum("_a"), zero).cast("long").alias("linhas_antes"),
-        F.coalesce(F.sum("_b"), zero).cast("long").alias("linhas_depois"),
-        F.coalesce(F.sum(F.greatest(F.col("_a") - F.col("_b"), zero)), zero).cast("long").alias("so_antes"),
-        F.coalesce(F.sum(F.greatest(F.col("_b") - F.col("_a"), zero)), zero).cast("long").alias("so_depois"),
-    )
+    run_cycle(spark, tables_dir, state_root, as_of, **kw)
+    first = StateStore(spark, state_root)
+    before = {t: (first.read(t).count(), len(first.versions(t))) for t in ("ledger", "runs")}
+    run_cycle(spark, tables_dir, state_root, as_of, **kw)
+    again = StateStore(spark, state_root)
+    rows = []
+    for table, (n, versions) in before.items():
+        after = again.read(table).count(), len(again.versions(table))
+        rows.append((table, n, after[0], versions, after[1], (n, versions) == after))
+    return spark.createDataFrame(rows, "tabela string, linhas_antes long, linhas_depois long, versoes_antes int, versoes_depois int, inalterada boolean")
 
 
-def replay_check(spark: SparkSession, tables_dir: str, state_root: str, **kw) -> DataFrame:
-    """Run a cycle, replay it on the same inputs, and show what the replay changed.
+def maintain_ledger(store: StateStore, as_of: str, dias: int = 90, id: int | None = None, generator: str | None = None) -> DataFrame:
+    """Reset errors (of one id, one generator or all) and purge old successes in the stored ledger.
 
-    A replay (a rerun after a crash, or a scheduler firing twice) must
-    find its recorded versions and write nothing: no attempt counted
-    twice, no run row added. One row per state table (``ledger``,
-    ``runs``): rows before and after the replay, rows only one side has,
-    recorded versions before and after, and ``inalterada`` when the
-    replay left the table exactly as it was.
+    Stored as one change set; returns it with ``acao`` (reset or purge), so
+    counting its rows gives the numbers of rows reset and deleted.
     """
-    run_cycle(spark, tables_dir, state_root, **kw)
-    first = StateStore(spark, state_root)
-    pinned = {t: (first.read_version(t, first.latest_version(t)), len(first.versions(t))) for t in ("ledger", "runs")}
-    run_cycle(spark, tables_dir, state_root, **kw)
-    again = StateStore(spark, state_root)
-    out = None
-    for table, (before, n_before) in pinned.items():
-        n_after = len(again.versions(table))
-        row = table_difference(before, again.read(table)).select(
-            F.lit(table).alias("tabela"),
-            "linhas_antes", "linhas_depois", "so_antes", "so_depois",
-            F.lit(n_before).alias("versoes_antes"),
-            F.lit(n_after).alias("versoes_depois"),
-            ((F.col("so_antes") == 0) & (F.col("so_depois") == 0) & F.lit(n_before == n_after)).alias("inalterada"),
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def cycle_counts(spark: SparkSession, tables_dir: str, state_root: str, **kw) -> DataFrame:
-    """``run_cycle`` with the result materialised before it returns.
-
-    The counts are computed from the decisions the cycle wrote; reading
-    them back from the state folder keeps later reads independent of the
-    now-changed ledger.
+    lote = f"manutencao-{write_id()}"
+    ledger = store.read("ledger")
+    purged = ledger.filter(lg.purge_rule(as_of, dias)).withColumn("_apagada", F.lit(True))
+    errors = ledger.filter((F.col("status") == "erro") & lg.reset_scope(id, generator))
+    reset = lg.ledger_reset_errors(errors).withColumn("_apagada", F.lit(False))
+    before = ledger.select("id", *[F.col(c).alias(f"{c}_antes") for c in ("status", "tipo_operacao", "tentativas")])
+    store.change("ledger", purged.unionByName(reset).join(before, "id").withColumn("ciclo", lg.ts_lit(as_of)), lote)
+    stored = store.spark.read.parquet(store.folder("ledger", lote))
+    return stored.withColumn("acao", F.when(F.col("_apagada"), "purge").otherwise("reset"))
+
+
+def cycle_landings(spark: SparkSession, tables_dir: str, state_root: str) -> list[tuple[str, Cycle]]:
+    """Run a cycle for each landing of feed files, in order, on top of the landed feed table.
+
+    A landing is all files with one ``landed_at``, the cycle's clock. One
+    with an unreadable file runs no cycle; its readable files count from
+    the next. Landings whose cycle is recorded are skipped, so a restart
+    goes on where it stopped. The loop is over landings (two a day).
     """
-    counts = run_cycle(spark, tables_dir, state_root, **kw)
-    path = f"{state_root}/counts/{write_id()}"
-    counts.write.parquet(path)
-    return spark.read.parquet(path)
+    t = Tables(spark, tables_dir)
+    store = StateStore(spark, state_root)
+    if store.latest_version("ledger") is None:
+        store.seed(t.ledger)
+    store.init()
+    land_feed(store, t.invoice_feed, "historico", whole=True)
+    path = f"{state_root}/files/{write_id()}"
+    feed_io.parse_feed_files(t.feed_files).write.parquet(path)
+    parsed = spark.read.schema(feed_io.FEED_FILE_ROWS).parquet(path)
+    landings = t.feed_files.select("landed_at").distinct().orderBy("landed_at").collect()
+    rows = fd.first_landed(parsed.filter("readable"))
+    broken = {r.landed_at for r in parsed.filter("not readable").select("landed_at").distinct().collect()}
+    cycles, waiting = [], []
+    for (landed,) in landings:
+        waiting.append(landed)
+        if landed in broken:
+            continue
+        as_of = landed.isoformat(" ", "microseconds")
+        new = rows.filter(F.col("landed_at").isin(waiting))
+        cycles.append((as_of, run_cycle(spark, tables_dir, state_root, as_of, feed=new, lote=f"entrega-{landed:%Y%m%dT%H%M%S%f}")))
+        waiting = []
+    return cycles
+
+
+def clock_of(feed: DataFrame, store: StateStore) -> str | None:
+    """The latest fetch seen, by ``feed`` or before it; None for an empty feed."""
+    newest: dt.datetime | None = feed.agg(F.max("fetched_at")).first()[0]
+    if newest is None:
+        return None
+    earlier = store.read("observacoes").agg(F.max("fetched_at")).first()[0]
+    return max(newest, earlier or newest).strftime("%Y-%m-%d %H:%M:%S")

@@ -101,6 +101,9 @@ RUNS = StructType([f for f in UNIT_RUNS.fields if f.name != "id"])
 
 SEARCH_REQUESTS = _schema(("request_id", L, False), ("requested_at", TS, False), ("cnpjs", S, False))
 
+# Feed fetches as the back office sends them: JSON arrays, several files a fetch.
+FEED_FILES = _schema(("path", S, False), ("landed_at", TS, False), ("fetched_at", TS, False), ("first_pos", L, False), ("content", S, False))
+
 TABLES: dict[str, StructType] = {
     "generators": GENERATORS,
     "invoice_feed": INVOICE_FEED,
@@ -110,6 +113,7 @@ TABLES: dict[str, StructType] = {
     "receipts": RECEIPTS,
     "unit_runs": UNIT_RUNS,
     "search_requests": SEARCH_REQUESTS,
+    "feed_files": FEED_FILES,
 }
 
 # One row per card found on a saved portal page: the raw texts.

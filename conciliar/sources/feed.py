@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DateType, StructField, StructType
 
 from .. import schemas
@@ -12,11 +17,6 @@ from ..operators.feed import FEED_COLUMNS, feed_ingest_rows
 INGESTED = StructType(schemas.INVOICE_FEED.fields + [StructField("valid", schemas.BOOL, False)])
 
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A landed feed (Parquet) read with its explicit schema."""
-    return spark.read.schema(schemas.INVOICE_FEED).parquet(path)
-
-
 FEED_ITEM = StructType([f for f in schemas.INVOICE_FEED.fields if f.name not in ("fetched_at", "feed_pos")])
 
 
@@ -26,8 +26,8 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     Each file is one fetch: ``fetched_at`` is the file's modification time
     and ``feed_pos`` the element's place in the array, so array order is
     kept. A file that is not a JSON array of invoices yields no rows. A
-    single array cannot be split, so each file is read by one task; feeds
-    large enough to matter should land as JSON lines (``read_feed_json``).
+    single array cannot be split, so each file is read by one task; a large
+    fetch should land as several files (``parse_feed_files``).
     """
     docs = spark.read.option("wholetext", "true").text(path).select(
         "value", F.col("_metadata.file_modification_time").alias("fetched_at")
@@ -42,21 +42,56 @@ def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
-    """A landed feed in JSON lines, one invoice per line with its fetch and position."""
-    return spark.read.schema(schemas.INVOICE_FEED).option("mode", "PERMISSIVE").json(path)
+FEED_FILE_ROWS = StructType([StructField("readable", schemas.BOOL, False), StructField("path", schemas.S, True), StructField("landed_at", schemas.TS, True), *[StructField(f.name, f.dataType, True) for f in schemas.INVOICE_FEED.fields]])
+
+
+def _reject(constant: str):
+    raise ValueError(constant)
+
+
+def _invoices(content: str | None) -> list[dict] | None:
+    """The objects of one complete JSON array of objects; None for any other content."""
+    try:
+        items = json.loads(content or "", parse_constant=_reject)
+    except (ValueError, RecursionError):
+        return None
+    return items if isinstance(items, list) and all(isinstance(x, dict) for x in items) else None
+
+
+def parse_feed_files(files: DataFrame) -> DataFrame:
+    """The invoices of feed files landed as JSON arrays, with the file each came from.
+
+    A fetch lands as several files; an invoice's position is its file's
+    ``first_pos`` plus its place in the array. A file that isn't one
+    complete array of objects gives a single row with ``readable`` false
+    and no position, so it is never taken for an empty fetch. A field of
+    an unexpected type reads as null.
+    """
+    text = [f.name for f in FEED_ITEM.fields if f.name != "id"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for path, landed, fetched, first, content in zip(*(batch.column(c).to_pylist() for c in ("path", "landed_at", "fetched_at", "first_pos", "content")), strict=True):
+                own = {"path": path, "landed_at": landed, "fetched_at": fetched}
+                items = _invoices(content)
+                if items is None:
+                    rows.append(own | {"readable": False})
+                for at, item in enumerate(items or []):
+                    key = item.get("id")
+                    key = key if type(key) is int and -(2**63) <= key < 2**63 else None
+                    rows.append(own | {"readable": True, "feed_pos": first + at, "id": key} | {c: v if isinstance(v := item.get(c), str) else None for c in text})
+            yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(FEED_FILE_ROWS))
+
+    return files.select("path", "landed_at", "fetched_at", "first_pos", "content").mapInArrow(run, FEED_FILE_ROWS)
 
 
 def write_feed(rows: DataFrame, out_dir: str) -> None:
-    """Append ingested rows (with ``valid``) to the feed folder, partitioned by fetch month.
+    """Append ingested rows (with ``valid``) to the feed folder, partitioned by fetch date.
 
-    A read of a period prunes the other months. A month rather than a day
-    keeps the folder count low (two fetches a day would otherwise make
-    hundreds of small folders a year), and since the rows arrive
-    range-partitioned by fetch, each task writes into few months.
+    The rows arrive range-partitioned by fetch, so each task writes into few dates.
     """
-    month = F.trunc(F.to_date("fetched_at"), "month")
-    rows.withColumn("fetch_month", month).write.mode("append").partitionBy("fetch_month").parquet(f"{out_dir}/feed")
+    rows.withColumn("fetch_date", F.to_date("fetched_at")).write.mode("append").partitionBy("fetch_date").parquet(f"{out_dir}/feed")
 
 
 def write_quarantine(rows: DataFrame, out_dir: str) -> None:
@@ -65,14 +100,10 @@ def write_quarantine(rows: DataFrame, out_dir: str) -> None:
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(INGESTED.fields + [StructField("fetch_month", DateType(), True)])
+    schema = StructType(INGESTED.fields + [StructField("fetch_date", DateType(), True)])
     return spark.read.schema(schema).parquet(f"{out_dir}/feed").select(*FEED_COLUMNS, "valid")
 
 
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(INGESTED).parquet(f"{out_dir}/quarantine")
-
-
 def ingest_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     """Land ``feed`` once under ``out_dir`` and return what was written.
 

@@ -164,19 +164,11 @@ def _cards_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pydict(cols, schema=_OUT_SCHEMA)
 
 
-def card_extract(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+def card_extract(pages: DataFrame) -> DataFrame:
     """One row per invoice card of every page given: the card's raw texts.
 
-    Pages without cards give no rows. Only the four columns the parser
-    needs leave the JVM. Parsing is CPU work in Python, so pages are
-    spread over ``partitions`` tasks first (default: the session's shuffle
-    partition count); a size-based coalesce would otherwise pack a small
-    page table into a single task.
+    Pages without cards give no rows. Pages are parsed where they are read,
+    so their html is never shuffled; only the four columns the parser needs
+    leave the JVM.
     """
-    spark = pages.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        pages.select("page_id", "cnpj_geradora", "nova_uc", "html")
-        .repartition(n, "page_id")
-        .mapInArrow(_cards_of_batches, schemas.RAW_CARDS)
-    )
+    return pages.select("page_id", "cnpj_geradora", "nova_uc", "html").mapInArrow(_cards_of_batches, schemas.RAW_CARDS)

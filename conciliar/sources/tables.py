@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import schemas
 
 
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a landed table lies: one Parquet file, or a folder of them."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_stream(tables_dir: str, name: str) -> str:
+    """The same place for a stream, which takes a single file only by a pattern."""
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table ``<tables_dir>/<name>.parquet`` with its schema.
 
     The schema is given, not inferred, so a digits-only tax id keeps its
     leading zeros; the Parquet scan still prunes columns and pushes filters.
     """
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 class Tables:

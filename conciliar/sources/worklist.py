@@ -3,7 +3,7 @@
 A document maps each bare unit to its ordered invoice list, the form the
 cycle works from, and names itself by ``arquivo`` (tax-id digits +
 ``.json``). The documents of one fetch are stored together as UTF-8 JSON
-lines, one line per generator document, under
+lines, one line per unit of a document, under
 ``<root>/busca=<fetch key>/escrita=<write id>/``: a fetch costs a few files
 instead of one per generator. A rerun of a fetch writes a newer
 ``escrita`` and readers take only the newest one per fetch, so the rerun
@@ -12,7 +12,7 @@ replaces the fetch's documents without anything being deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -24,16 +24,10 @@ from .tables import write_id
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 FETCH_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
-# Entries one stored document may hold; a larger generator is split into
-# parts by a hash of the unit, so no document (one row, one task) grows
-# with the generator.
-MAX_DOCUMENT_ENTRIES = 100_000
-
 DOCUMENT = StructType(
     [
         StructField("fetched_at", schemas.TS, True),
         StructField("arquivo", StringType(), True),
-        StructField("parte", schemas.L, True),
         StructField("geradora", StringType(), True),
         StructField("lista_ucs", MapType(StringType(), ArrayType(schemas.WORKLIST_ENTRY)), True),
     ]
@@ -43,55 +37,47 @@ ENTRY_COLUMNS = [
 ]
 
 
-def worklist_entries(feed: DataFrame) -> DataFrame:
+def worklist_entries(feed: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Actionable feed rows as worklist entries with their place in the unit's list.
 
     ``pos`` counts from 0 within fetch, document and bare unit, by feed
-    position; repeated rows take consecutive places.
+    position; repeated rows take consecutive places. With ``as_of``, the
+    rows of all fetches make up one worklist of that time, in the order of
+    their fetches.
     """
     rows = feed.filter(actionable_rule()).select(
-        "fetched_at",
+        F.col("fetched_at").alias("_busca"),
+        (as_of if as_of is not None else F.col("fetched_at")).alias("fetched_at"),
         F.concat(digits("cnpj_geradora"), F.lit(".json")).alias("arquivo"),
         bare_unit("nova_uc").alias("nova_uc"),
         "feed_pos", "id", "cnpj_geradora", "data_vencimento", "data_referencia", "valor",
         "situacao_pagamento", task_of("situacao_pagamento").alias("tarefa"),
     )
-    w = Window.partitionBy("fetched_at", "arquivo", "nova_uc").orderBy("feed_pos")
-    return rows.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
-
+    w = Window.partitionBy("fetched_at", "arquivo", "nova_uc").orderBy("_busca", "feed_pos")
+    return rows.withColumn("pos", (F.row_number().over(w) - 1).cast("long")).drop("_busca")
 
-def worklist_nest(entries: DataFrame, max_entries: int | None = None) -> DataFrame:
-    """One document per fetch and generator: bare unit → ordered invoice list.
 
-    With ``max_entries``, a generator with more entries in a fetch is
-    split into ``ceil(n / max_entries)`` documents (``parte`` 0, 1, ...),
-    each holding whole units chosen by a hash of the unit; ``geradora`` is
-    the same on every part. Without it every generator is one document.
-    """
+def _unit_lists(entries: DataFrame) -> DataFrame:
     entry = F.struct(*[F.col(f.name) for f in schemas.WORKLIST_ENTRY.fields])
-    if max_entries:
-        sizes = entries.groupBy("fetched_at", "arquivo").agg(F.count(F.lit(1)).alias("_n"))
-        parts = F.ceil(F.col("_n") / F.lit(max_entries))
-        entries = entries.join(sizes, ["fetched_at", "arquivo"]).withColumn(
-            "parte", F.when(parts > 1, F.pmod(F.xxhash64("nova_uc"), parts)).otherwise(F.lit(0)).cast("long")
-        )
-    else:
-        entries = entries.withColumn("parte", F.lit(0).cast("long"))
-    per_unit = entries.groupBy("fetched_at", "arquivo", "parte", "nova_uc").agg(
+    return entries.groupBy("fetched_at", "arquivo", "nova_uc").agg(
         F.min(F.struct("feed_pos", "cnpj_geradora")).alias("_first"),
         F.transform(F.array_sort(F.collect_list(F.struct(F.col("pos"), entry.alias("e")))), lambda x: x["e"]).alias("_list"),
     )
-    docs = per_unit.groupBy("fetched_at", "arquivo", "parte").agg(
-        F.min("_first").alias("_first"),
+
+
+def worklist_nest(entries: DataFrame) -> DataFrame:
+    """One document per fetch and generator: bare unit → ordered invoice list."""
+    docs = _unit_lists(entries).groupBy("fetched_at", "arquivo").agg(
+        F.min("_first")["cnpj_geradora"].alias("geradora"),
         F.map_from_entries(F.collect_list(F.struct("nova_uc", "_list"))).alias("lista_ucs"),
     )
-    from pyspark.sql import Window
+    return docs.select("fetched_at", "arquivo", "geradora", "lista_ucs")
+
 
-    w = Window.partitionBy("fetched_at", "arquivo")
-    return docs.select(
-        "fetched_at", "arquivo", "parte",
-        F.min("_first").over(w)["cnpj_geradora"].alias("geradora"),
-        "lista_ucs",
+def worklist_lines(entries: DataFrame) -> DataFrame:
+    """The documents as stored: one line per unit, so no row grows with its generator."""
+    return _unit_lists(entries).select(
+        "fetched_at", "arquivo", F.col("_first.cnpj_geradora").alias("geradora"), F.create_map("nova_uc", "_list").alias("lista_ucs")
     )
 
 
@@ -108,17 +94,16 @@ def worklist_flatten(docs: DataFrame) -> DataFrame:
 def write_worklists(docs: DataFrame, root: str) -> None:
     """Write documents as a new write of their fetches, superseding earlier writes.
 
-    Documents are range-partitioned by fetch, document and part: a task
-    holds a contiguous run of documents, so a small fetch lands in one or
-    two files, while a large fetch spreads over as many tasks as its
-    documents need instead of passing whole through one task. Each
-    document (bounded by ``MAX_DOCUMENT_ENTRIES``) stays whole in one file.
+    Lines are range-partitioned by fetch, document and unit: a small fetch
+    lands in one or two files, a large fetch or generator spreads over as
+    many tasks as it needs.
     """
-    out = docs.withColumn("busca", F.date_format("fetched_at", FETCH_KEY_FORMAT)).withColumn(
-        "escrita", F.lit(write_id())
+    out = docs.withColumn("busca", F.date_format("fetched_at", FETCH_KEY_FORMAT)).withColumns(
+        {"escrita": F.lit(write_id()), "_uc": F.map_keys("lista_ucs")[0]}
     )
     (
-        out.repartitionByRange("busca", "arquivo", "parte")
+        out.repartitionByRange("busca", "arquivo", "_uc")
+        .drop("_uc")
         .write.mode("append")
         .option("timestampNTZFormat", TS_FORMAT)
         .option("encoding", "UTF-8")

@@ -2,21 +2,20 @@
 
 Each micro-batch of landed fetches is one cycle: it is ingested, gated
 against the ledger as earlier batches left it, reconciled, settled, and
-written as new runs and ledger versions. The batch's clock is its latest
-fetch time, so a replayed batch computes the same rows, finds its versions
-already recorded, and writes nothing twice.
+written as changes to runs and ledger. The batch's clock is the latest fetch
+seen so far, so a late older fetch neither turns it back nor overrules what
+newer ones said, and a replayed batch finds its changes already recorded.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
-from ..plans.run import run_cycle
+from ..plans.run import clock_of, run_cycle
 from ..sources import outbox as ob
 from ..sources.state import StateStore
-from .streams import read_stream, run_available, write_batch
+from .streams import read_log, read_stream, run_available, write_batch
 
 _COUNTS = schemas.StructType(
     [
@@ -30,17 +29,16 @@ _COUNTS = schemas.StructType(
 
 def cycle_batch(tables_dir: str, state_root: str, force: bool = False, transport: ob.Transport | None = None):
     def fn(batch: DataFrame, batch_id: int) -> None:
-        clock = batch.agg(F.max("fetched_at")).first()[0]
-        if clock is None:
+        as_of = clock_of(batch, StateStore(batch.sparkSession, state_root))
+        if as_of is None:
             return
-        as_of = clock.strftime("%Y-%m-%d %H:%M:%S")
         batch = batch.persist()
         try:
-            counts = run_cycle(
-                batch.sparkSession, tables_dir, state_root, force=force, as_of=as_of,
+            cycle = run_cycle(
+                batch.sparkSession, tables_dir, state_root, as_of, force=force,
                 transport=transport, feed=batch, lote=f"stream-{batch_id}",
             )
-            write_batch(counts, f"{state_root}/cycle_counts", batch_id)
+            write_batch(cycle.operation_counts(), f"{state_root}/cycle_counts", batch_id)
         finally:
             batch.unpersist()
 
@@ -67,10 +65,4 @@ def incremental_cycle(
         cycle_batch(tables_dir, state_root, force, transport),
         f"{state_root}/_checkpoint",
     )
-    from .streams import read_log
-
     return read_log(spark, f"{state_root}/cycle_counts", _COUNTS)
-
-
-def final_ledger(spark: SparkSession, state_root: str) -> DataFrame:
-    return StateStore(spark, state_root).read("ledger")

@@ -104,7 +104,7 @@ def feed_ingest_batch(root: str) -> BatchFn:
         earlier = earlier.filter(F.col("fetch_date").isin(dates) & (F.col("lote") != batch_id))
         fresh = rows.join(earlier.select("fetched_at", "feed_pos"), ["fetched_at", "feed_pos"], "left_anti").persist()
         try:
-            write_batch(fresh, f"{root}/feed", batch_id, ("fetch_date",))
+            write_batch(fresh.repartitionByRange("fetch_date", "fetched_at", "feed_pos"), f"{root}/feed", batch_id, ("fetch_date",))
             write_batch(fresh.filter(~F.col("valid")).drop("fetch_date"), f"{root}/quarantine", batch_id)
         finally:
             fresh.unpersist()
@@ -131,6 +131,32 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return read_log(spark, f"{root}/quarantine", schema)
 
 
+# ---- feed files ------------------------------------------------------------
+
+_FILE_LOG = StructType([*feed_io.FEED_FILE_ROWS.fields, schemas.StructField("lote", schemas.L, True)])
+
+
+def feed_files_batch(root: str) -> BatchFn:
+    """Per batch: the invoices of its readable files, and the paths of the others."""
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        write_batch(feed_io.parse_feed_files(batch), f"{root}/files", batch_id)
+        parsed = read_log(batch.sparkSession, f"{root}/files", _FILE_LOG).filter(F.col("lote") == batch_id)
+        rows = parsed.filter("readable").select(*fd.FEED_COLUMNS)
+        write_batch(lg.feed_rejects(rows), f"{root}/quarantine", batch_id)
+        write_batch(parsed.filter("not readable").select("path", "landed_at", "fetched_at"), f"{root}/unreadable", batch_id)
+
+    return fn
+
+
+def feed_files_ingest(spark: SparkSession, source: str, root: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Ingest feed files (JSON arrays) as they land: one row per fetch and position, with the file it came from."""
+    run_available(read_stream(spark, source, schemas.FEED_FILES, glob, max_files), feed_files_batch(root), f"{root}/_checkpoint")
+    rows = fd.first_landed(read_log(spark, f"{root}/files", _FILE_LOG).filter("readable"))
+    columns = [c for c in fd.FEED_COLUMNS if c not in ("fetched_at", "feed_pos")]
+    return rows.select("fetched_at", "feed_pos", "path", *columns, fd.valid_rule().alias("valid"))
+
+
 # ---- ledger growth ------------------------------------------------------
 
 _CANDIDATE = StructType(

@@ -8,6 +8,7 @@ from conciliar.operators import ledger as lg
 from conciliar.operators import reports as rp
 from conciliar.operators.ordering import global_position
 from conciliar.plans import queries
+from conciliar.plans.cycle import DEFAULT_AS_OF
 from conciliar.plans.run import run_cycle
 from conciliar.sources.state import StateStore
 from conciliar.sources.tables import Tables
@@ -81,21 +82,6 @@ def test_purge_preview_agrees_with_the_purge(spark, scratch):
     assert lg.ledger_purge(led, as_of, 60).count() == row.mantidas
 
 
-def test_table_difference_sees_changed_and_repeated_rows(spark):
-    from conciliar.plans.run import table_difference
-
-    before = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id long, v string")
-    same = spark.createDataFrame([(3, None), (2, "b"), (1, "a")], "id long, v string")
-    r = table_difference(before, same).first()
-    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (3, 3, 0, 0)
-    changed = spark.createDataFrame([(1, "a"), (2, "B"), (3, None), (3, None)], "id long, v string")
-    r = table_difference(before, changed).first()
-    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (3, 4, 1, 2)
-    empty = spark.createDataFrame([], "id long, v string")
-    r = table_difference(empty, empty).first()
-    assert (r.linhas_antes, r.linhas_depois, r.so_antes, r.so_depois) == (0, 0, 0, 0)
-
-
 def test_insert_is_idempotent_and_first_sighting_wins(spark, scratch):
     later = tb.T0 + dt.timedelta(hours=12)
     feed = [tb.feed_row(5, "20000005", "vencida", at=later, pos=0), tb.feed_row(5, "20000005", "pendente", pos=3),
@@ -164,11 +150,11 @@ def test_report_period_is_checked(spark, scratch):
 def test_cycle_replay_changes_nothing(spark, scratch):
     d = data_dir("odd")
     state = f"{scratch}/state"
-    first = sorted(map(tuple, run_cycle(spark, d, state).collect()))
+    first = sorted(map(tuple, run_cycle(spark, d, state, DEFAULT_AS_OF).operation_counts().collect()))
     store = StateStore(spark, state)
     ledger_after = sorted(map(tuple, store.read("ledger").collect()))
     runs_after = sorted(map(tuple, store.read("runs").collect()))
-    again = sorted(map(tuple, run_cycle(spark, d, state).collect()))
+    again = sorted(map(tuple, run_cycle(spark, d, state, DEFAULT_AS_OF).operation_counts().collect()))
     store2 = StateStore(spark, state)
     assert again == first
     assert sorted(map(tuple, store2.read("ledger").collect())) == ledger_after
@@ -190,6 +176,6 @@ def test_cycle_replay_reports_no_change(spark, scratch):
     got = {r.tabela: r for r in replay_check(spark, d, f"{scratch}/state").collect()}
     assert set(got) == {"ledger", "runs"}
     for r in got.values():
-        assert r.inalterada and r.so_antes == 0 and r.so_depois == 0
+        assert r.inalterada
         assert r.linhas_antes == r.linhas_depois > 0 and r.versoes_antes == r.versoes_depois
     assert got["ledger"].linhas_depois == StateStore(spark, f"{scratch}/state").read("ledger").count()

@@ -1,7 +1,5 @@
 """Worklist documents: nesting, round trip, corrupt and missing documents."""
 
-from pyspark.sql import functions as F
-
 from conciliar.plans import queries
 from conciliar.sources import worklist as wl
 from conciliar.sources.tables import Tables
@@ -39,20 +37,11 @@ def test_corrupt_and_missing_documents_are_reported(spark, scratch):
     assert problems == ["ausente", "corrompido"]
 
 
-def test_large_generators_split_into_parts_losslessly(spark, scratch):
+def test_stored_lines_hold_one_unit_each(spark, scratch):
     entries = queries.worklist_entries(spark, data_dir("odd"))
-    docs = wl.worklist_nest(entries, max_entries=5)
-    sizes = {
-        (r.fetched_at, r.arquivo): r.n
-        for r in entries.groupBy("fetched_at", "arquivo").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    parts = docs.groupBy("fetched_at", "arquivo").agg(F.count(F.lit(1)).alias("p"), F.count_distinct("geradora").alias("g")).collect()
-    assert all(r.g == 1 for r in parts)
-    assert any(r.p > 1 for r in parts)
-    assert all(r.p <= -(-sizes[(r.fetched_at, r.arquivo)] // 5) for r in parts)
-    back = wl.worklist_flatten(docs)
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, entries.select(*wl.ENTRY_COLUMNS).collect()))
-    root = f"{scratch}/wl"
-    wl.write_worklists(docs, root)
-    rows, report = wl.scan_worklists(spark, root)
-    assert report.count() == 0 and rows.count() == entries.count()
+    lines = wl.worklist_lines(entries)
+    assert {len(r.lista_ucs) for r in lines.collect()} == {1}
+    wl.write_worklists(lines, f"{scratch}/wl")
+    rows, report = wl.scan_worklists(spark, f"{scratch}/wl")
+    assert report.count() == 0
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, entries.select(*wl.ENTRY_COLUMNS).collect()))
