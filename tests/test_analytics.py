@@ -110,7 +110,7 @@ def test_unit_generator_moves_hand_cases(spark, scratch):
     ]
 
 
-def test_components_settle_in_few_rounds_on_a_long_chain(spark, scratch):
+def test_components_settle_in_few_rounds_on_a_long_chain(spark, scratch, monkeypatch):
     from conciliar.operators.analytics import unit_generator_components
 
     from . import tables as tb
@@ -124,7 +124,11 @@ def test_components_settle_in_few_rounds_on_a_long_chain(spark, scratch):
             feed.append(tb.feed_row(k, f"{30_000_000 + i}", "pendente", cnpj=g))
     d = tb.build(scratch, feed=feed)
     # plain propagation would need about 31 rounds; jumping to the label's label needs about log2(32)
-    rows = unit_generator_components(Tables(spark, d).invoice_feed, max_rounds=8).collect()
+    frame, rounds = Tables(spark, d).invoice_feed, []
+    checkpoint = type(frame).checkpoint
+    monkeypatch.setattr(type(frame), "checkpoint", lambda self, *a, **k: rounds.append(1) or checkpoint(self, *a, **k))
+    rows = unit_generator_components(frame).collect()
+    assert len(rounds) <= 2 + 8  # one checkpoint a round, after those of edges and first labels
     assert {r.gen for r in rows} == set(gens)
     assert {r.componente for r in rows} == {gens[0]}
     assert {(r.geradoras, r.unidades) for r in rows} == {(32, 31)}
