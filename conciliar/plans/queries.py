@@ -23,9 +23,10 @@ from ..operators import reconcile as rc
 from ..operators import registry as rg
 from ..operators import reports as rp
 from ..operators import settle as st
+from ..sources.feed import write_quarantine
 from ..sources.pages import card_extract as extract_cards
 from ..sources.state import StateStore
-from ..sources.tables import Tables, is_missing_path, run_dir, table_stream
+from ..sources.tables import Tables, is_missing_path, run_dir, table_stream, write_id
 from ..streaming import streams as ss
 from .cycle import DEFAULT_AS_OF, Cycle
 from .run import cycle_landings, maintain_ledger, replay_check, run_cycle
@@ -238,9 +239,14 @@ def search_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- ledger -------------------------------------------------------------
 
-def ledger_insert_new(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return lg.ledger_insert_new(t.invoice_feed, t.ledger, as_of)
+def ledger_insert_new(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, state_root: str | None = None) -> DataFrame:
+    """Store unseen ids as ``a_verificar`` and unusable feed rows in quarantine; returns the stored ledger."""
+    t, root = Tables(spark, tables_dir), state_root or run_dir(spark, "ledger_insert")
+    store = StateStore(spark, root)
+    store.seed(t.ledger)
+    write_quarantine(fd.feed_ingest_rows(t.invoice_feed), f"{root}/feed/{write_id()}")
+    store.change("ledger", lg.new_ledger_rows(lg.first_sightings(t.invoice_feed), store.read("ledger"), lg.ts_lit(as_of)), f"insercao-{as_of[:10]}")
+    return store.read("ledger")
 
 
 def ledger_reset_errors(spark: SparkSession, tables_dir: str, id: int | None = None, generator: str | None = None) -> DataFrame:
@@ -261,8 +267,10 @@ def purge_count(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
     return lg.purge_preview(Tables(spark, tables_dir).ledger, as_of, dias)
 
 
-def runs_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lg.runs_upsert(Tables(spark, tables_dir).unit_runs)
+def runs_upsert(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
+    """Store one run per day, generator and unit, by run date; returns the stored runs."""
+    store = StateStore(spark, state_root or run_dir(spark, "runs_upsert"))
+    return store.write("runs", lg.runs_upsert(Tables(spark, tables_dir).unit_runs), f"carga-{write_id()}")
 
 
 def ledger_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
