@@ -73,8 +73,9 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     ``schema`` names the stored columns and the partition columns other
     than ``tentativa``; before the first batch the log is empty. The
-    newest attempts are chosen from the file listing (metadata the driver
-    lists anyway), so only their folders are read.
+    attempts that a retry superseded are found in the file listing (metadata
+    the driver lists anyway) and their folders left out; there are as many
+    of them as retries, not as batches.
     """
     full = StructType(schema.fields + [StructField("tentativa", StringType(), True)])
     try:
@@ -83,12 +84,12 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if not is_missing_path(e):
             raise
         return spark.createDataFrame([], schema)
+    attempts = {m.groups() for m in map(_ATTEMPT.search, log.inputFiles()) if m}
     newest: dict[str, str] = {}
-    for f in log.inputFiles():
-        m = _ATTEMPT.search(f)
-        if m and m.group(2) > newest.get(m.group(1), ""):
-            newest[m.group(1)] = m.group(2)
-    return log.filter(F.col("tentativa").isin(list(newest.values()))).select(*schema.names)
+    for batch, attempt in attempts:
+        newest[batch] = max(attempt, newest.get(batch, ""))
+    superseded = [attempt for batch, attempt in attempts if attempt != newest[batch]]
+    return (log.filter(~F.col("tentativa").isin(superseded)) if superseded else log).select(*schema.names)
 
 
 # ---- feed ingestion -----------------------------------------------------
