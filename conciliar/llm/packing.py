@@ -48,15 +48,15 @@ class WordIds:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > WORDS_KEPT:
-                known.clear()
-            new = {w: self._parts(w) for w in words if w not in known}
-            stems = list({p for parts in new.values() for p in parts if p not in known})
-            for stem, e in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False), strict=True):
-                known[stem] = array("I", e.ids).tobytes()
-            for w, parts in new.items():
-                known[w] = b"".join([known[p] for p in parts])
-            return b"".join([known[w] for w in words])
+            parts = {w: self._parts(w) for w in words if w not in known}
+            stems = list({p for own in parts.values() for p in own if p not in known})
+            encoded = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+            ids = {stem: array("I", e.ids).tobytes() for stem, e in zip(stems, encoded, strict=True)}
+            new = {w: b"".join([ids.get(p) or known.get(p, b"") for p in own]) for w, own in parts.items()}
+            if len(known) < WORDS_KEPT:  # frequent words come early, so the first ones are kept
+                known.update(ids)
+                known.update(new)
+            return b"".join([new[w] if w in new else known[w] for w in words])
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:

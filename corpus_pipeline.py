@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conciliar.llm.common import read_table, stored
+from conciliar.llm.common import read_table, small_batches, stored
 from conciliar.llm.mixing import mixed
 from conciliar.llm.packing import pack_documents
 from conciliar.llm.quality import keep_good
@@ -20,16 +20,19 @@ from conciliar.llm.simhash import one_per_group
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the classifier, taught by the labels table, rejects."""
+    small_batches(spark)
     return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id."""
+    small_batches(spark)
     return one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark; no document is dropped."""
+    small_batches(spark)
     return redact_secrets(docs)
 
 
@@ -40,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document's tokens into training sequences."""
+    small_batches(spark)
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
