@@ -2,7 +2,6 @@
 
 from conciliar.plans import queries
 from conciliar.sources import worklist as wl
-from conciliar.sources.tables import Tables
 
 from .conftest import data_dir
 
