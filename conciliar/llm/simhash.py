@@ -44,13 +44,13 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp`` (long) of every row; documents are read once and not shuffled."""
+    """``doc_id``, ``fp`` (long) and ``text_hash`` of every row; documents are read once and not shuffled."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", simhash("text").alias("fp"), F.xxhash64("text").alias("text_hash"))
 
 
 def _link_cells(max_bits: int):
@@ -89,11 +89,13 @@ def _link_cells(max_bits: int):
 def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, blocks: int = BLOCKS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``
-    (smallest doc_id reachable, itself included) for every row of ``docs``
-    (columns doc_id, text; others are ignored). Null and empty texts have
-    fingerprint zero and are linked like any other; repeated rows stay; an
-    empty table gives an empty result.
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``
+    (smallest doc_id reachable, itself included) and ``text_hash`` (which
+    tells texts that share an id apart) for every row of ``docs`` (columns
+    doc_id, text; others are ignored). Null and empty texts have fingerprint
+    zero and are linked like any other; repeated rows stay; an empty table
+    gives an empty result. Rows without a doc_id join the group of the ids
+    with their fingerprint; where there are none, component_id is null.
 
     Equal fingerprints are reduced to one before anything is compared. A
     fingerprint is cut into ``blocks`` blocks; two that differ in at most
@@ -113,24 +115,30 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in chosen) for chosen in combinations(range(blocks), blocks - max_bits)]
     signed = [m - (1 << 64) if m >= 1 << 63 else m for m in masks]
     meeting = F.explode(F.array(*[F.struct(F.lit(i).alias("block"), F.col("fp").bitwiseAND(F.lit(m)).alias("bits")) for i, m in enumerate(signed)]))
-    keyed = reps.select("fp", "rep", meeting.alias("m")).select("fp", "rep", "m.block", "m.bits")
+    keyed = reps.filter("rep is not null").select("fp", "rep", meeting.alias("m")).select("fp", "rep", "m.block", "m.bits")
     cells = in_cells(keyed, ["block", "bits"], "fp", job).select("block", "bits", "cell_a", "cell_b", "fp", "rep")
     links = by_group(cells, ["block", "bits", "cell_a", "cell_b"]).mapInArrow(_link_cells(max_bits), "a long, b long")
 
     groups = components(links, job).withColumnRenamed("id", "rep")
     labels = reps.join(groups, "rep", "left").select("fp", F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(labels, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(labels, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs`` that are the smallest doc_id of their near-duplicate group, one row each.
 
+    Where an id is repeated with different texts, each of them is judged and
+    kept by itself. A row without a doc_id goes if its group has an id.
+
     Rows are taken out by the ids to drop, which are fewer than those to
     keep: up to the broadcast threshold, texts are not shuffled for it.
     """
     groups = simhash_near_duplicates(docs.select("doc_id", "text"), shingle_words, max_bits)
-    marked = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(F.col("doc_id") == F.col("component_id")).alias("kept"))
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
+    marked = groups.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"), F.min(kept).alias("kept"))
     marked = stored(marked.filter("n > 1 or not kept"), "simhash")
-    single = docs.join(marked.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(marked.filter("kept").select("doc_id"), "doc_id", "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id"])).select(*docs.columns)
+    chosen = marked.filter("kept")
+    same = lambda rows: docs["doc_id"].eqNullSafe(rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_hash"])
+    single = docs.join(marked, same(marked), "left_anti")
+    repeated = docs.join(chosen, same(chosen), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).select(*docs.columns)

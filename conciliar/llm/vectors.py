@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from .common import Forest, by_group, components, in_cells, sorted_groups, stored
 
@@ -88,7 +89,7 @@ def _link_vectors(dimensions: int, least_cosine: float):
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             unit = matrix(table.column("embedding"), dimensions)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            ids, own, tile, cell_a, cell_b = (table.column(c).to_numpy() for c in ("vec_id", "filter", "tile", "cell_a", "cell_b"))
+            ids, copies, own, tile, cell_a, cell_b = (table.column(c).to_numpy() for c in ("vec_id", "copies", "filter", "tile", "cell_a", "cell_b"))
             listed = table.column("filters").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
             counts = np.zeros(len(ids), np.int64)
             forest = Forest(len(ids))
@@ -103,7 +104,8 @@ def _link_vectors(dimensions: int, least_cosine: float):
                     for column in listed.T:
                         first &= ~((column[a] < own[a]) & (listed[b] == column[a, None]).any(axis=1))
                     a, b = a[first], b[first]
-                    counts += np.bincount(a, minlength=len(ids)) + np.bincount(b, minlength=len(ids))
+                    np.add.at(counts, a, copies[b])
+                    np.add.at(counts, b, copies[a])
                     forest.link(a, b)
             linked = np.flatnonzero(counts)
             if len(linked):
@@ -123,17 +125,21 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, words
     vec_id: ``n_links`` (other vectors linked directly), ``component_id``
     (smallest vec_id reachable, itself included) and ``kept``. Vectors that
     are null, zero or hold null or non-finite components, and those without
-    a label, link with nothing. Of rows that repeat a vec_id the smallest
+    a label, link with nothing; nor do rows without a vec_id, which stay,
+    each with a null component_id. Of rows that repeat a vec_id the smallest
     stands. An empty table gives an empty result.
 
-    Each vector is list-decoded to the filter directions nearest to it;
+    Equal vectors of a label are reduced to one, with the number of its
+    copies, before anything is compared. Each vector is list-decoded to the filter directions nearest to it;
     vectors of a label that share one are compared in double precision, so
     no link below the bound is reported. Near pairs share a filter almost
     surely, equal vectors always. ``words`` sets the number of directions
     (its square, four times over): more of them leave fewer vectors to each.
     """
     job = "vectors"
-    vectors = stored(vectors.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v")).select("vec_id", "v.label", "v.embedding"), job)
+    unnamed = vectors.filter("vec_id is null").select("vec_id", F.lit(0).cast("long"), F.lit(None).cast("long"), F.lit(True))
+    named = vectors.filter("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
+    vectors = stored(named.select("vec_id", "v.label", "v.embedding"), job)
     dimensions = _width(vectors)
 
     def list_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,19 +152,21 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.93, words
             if batch.num_rows:
                 filters = codes.decode(rows[good] / length[good, None])
                 lists = pa.ListArray.from_arrays(np.arange(0, filters.size + 1, filters.shape[1], dtype=np.int32), filters.ravel())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("vec_id", "label", "embedding")), lists], names=["vec_id", "label", "embedding", "filters"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "filters"])
 
-    shape = vectors.schema
-    listed = vectors.filter("label is not null").mapInArrow(list_filters, f"vec_id long, label {shape['label'].dataType.simpleString()}, embedding {shape['embedding'].dataType.simpleString()}, filters array<int>")
+    same = ["label", "embedding"]
+    distinct = vectors.filter("label is not null").groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    listed = stored(distinct.mapInArrow(list_filters, StructType([*distinct.schema, StructField("filters", ArrayType(IntegerType()))])), job)
     keys = ["label", "filter"]
-    cells = in_cells(stored(listed, job).withColumn("filter", F.explode("filters")), keys, "vec_id", job)
+    cells = in_cells(listed.withColumn("filter", F.explode("filters")), keys, "vec_id", job)
     found = stored(by_group(cells, [*keys, "cell_a", "cell_b"]).mapInArrow(_link_vectors(dimensions, least_cosine), "a long, b long, n long"), job)
 
-    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
+    counts = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n"))
     groups = components(found.select("a", "b"), job).withColumnRenamed("id", "vec_id")
-    out = vectors.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    linked = listed.select(*same, "vec_id", "copies").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    linked = linked.select(*same, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    out = vectors.join(linked, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
+    return out.withColumn("kept", F.col("vec_id") == F.col("component_id")).union(unnamed)
 
 
 DEPTHS = (0.25, 0.5, 1.0)
@@ -233,15 +241,16 @@ def nearest_by_product(vectors: DataFrame, is_query: Column, k: int = 5, scale:
     Each component x counts as floor(``scale`` * x). Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
     vec_id, and a query never finds its own id. Vectors that are null or
-    hold null or non-finite components take no part. Repeated rows of a
-    vec_id count once, by the smallest; an empty table gives no rows.
+    hold null or non-finite components, or have no vec_id, take no part.
+    Repeated rows of a vec_id count once, by the smallest; an empty table
+    gives no rows.
 
     Queries and rows are dealt by hash into blocks of about ``block_rows``
     that meet once each; every meeting keeps ``k`` rows a query, and the
     best of those stand.
     """
     job = "top"
-    table = stored(vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), job)
+    table = stored(vectors.filter("vec_id is not null").groupBy("vec_id").agg(F.min("embedding").alias("embedding")), job)
     queries = table.filter(is_query)
     stripes, blocks = (max(1, -(-n.count() // block_rows)) for n in (table, queries))
     dealt = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")

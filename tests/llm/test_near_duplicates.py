@@ -66,7 +66,7 @@ def test_long_chains_and_large_groups_stay_whole(spark, monkeypatch):
     # fingerprints that each differ from the next in two bits, cut into many cells
     chain = [sum(1 << b for b in range(2 * i)) for i in range(32)] * 3
     signed = [c - 2**64 if c >= 2**63 else c for c in chain]
-    frame = spark.createDataFrame(list(enumerate(signed)), "doc_id long, fp long")
+    frame = spark.createDataFrame([(i, c, 0) for i, c in enumerate(signed)], "doc_id long, fp long, text_hash long")
     monkeypatch.setattr(simhash, "fingerprints", lambda docs, k: docs)
     cells = simhash.in_cells
     monkeypatch.setattr(simhash, "in_cells", lambda rows, keys, spread, job: cells(rows, keys, spread, job, group_rows=3))
@@ -83,6 +83,13 @@ def test_one_document_of_each_group_stays(spark):
     assert one_per_group(frame.limit(0)).count() == 0
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    first, second, third = text(100), text(100), text(100)
+    rows = [(5, first), (5, second), (5, second), (3, first), (None, first), (None, third), (None, third)]
+    left = one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(left, key=str) == sorted([(3, first), (5, second), (None, third)], key=lambda r: f"Row(doc_id={r[0]}, text={r[1]!r})")
+
+
 def vectors():
     rng = np.random.default_rng(5)
     base = rng.normal(size=(30, 8)).astype("float32")
@@ -90,7 +97,7 @@ def vectors():
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(np.concatenate((base, close)))]
     odd = [None, [0.0] * 8, [1.0, None] + [0.0] * 6, [math.nan] * 8, [math.inf] + [0.0] * 7, [], [1.0, 2.0]]
     rows += [(1000 + i, v, 0) for i, v in enumerate(odd)]
-    return rows + [(2000, rows[0][1], None), (2001, rows[0][1], 0), rows[3], rows[3]]
+    return rows + [(2000, rows[0][1], None), (2001, rows[0][1], 0), rows[3], rows[3]] + [(2100 + i, rows[6][1], 0) for i in range(9)]
 
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -116,6 +123,15 @@ def test_vector_links_match_brute_force(spark):
     assert len(found) == len(unique)
 
 
+def test_vectors_without_an_id_link_with_nothing(spark):
+    from pyspark.sql import functions as F
+
+    frame = spark.createDataFrame([(None, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (0, [1.0, 0.0], 1)], VECTORS)
+    found = [tuple(r) for r in near_duplicate_vectors(frame).collect()]
+    assert sorted(found, key=str) == [(0, 0, 0, True), (None, 0, None, True), (None, 0, None, True)]
+    assert nearest_by_product(frame, F.col("vec_id") == 0).count() == 0
+
+
 def test_links_are_counted_once_when_groups_are_split(spark, monkeypatch):
     from conciliar.llm import vectors as v
 
