@@ -18,8 +18,10 @@ PASSES = 20
 
 # Elements without readable text, taken whole up to their end tag.
 RAW = "script|style|noscript|template|svg|textarea|select|iframe|object|canvas|title|button|math"
+# What follows a tag's name. Outside quotes it ends at the next "<", so a page of unclosed tags is still read in one pass.
+ATTRIBUTES = r"""(?>(?:[^<>"']|"[^"]*"|'[^']*')*)"""
 TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?>(?:[^>"']|"[^"]*"|'[^']*')*))>|<[a-z/!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b{ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>{ATTRIBUTES})>|<[a-z/!?][^<>]*(?:>|(?=<)|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 BLOCKS = frozenset(

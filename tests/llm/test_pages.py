@@ -74,6 +74,12 @@ def test_main_text_leaves_out_what_stands_beside_it(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+def test_unclosed_tags_are_read_in_one_pass():
+    weights = learn_weights([])
+    assert main_text("<div " * 200_000 + "<p>some words", weights) == "some words"
+    assert main_text("<p>some words <script " + '<a "' * 200_001, weights) == "some words"
+
+
 def test_weights_without_labelled_pages():
     assert main_text("<div><p>one two three</p></div>", learn_weights([])) == "one two three"
 
