@@ -14,6 +14,7 @@ from .common import sorted_groups, stored
 
 ROLES = ("system", "user", "assistant")
 SEGMENT_ROWS = 1024
+UNNAMED = -(1 << 63)  # stands for a null conv_id while chats are sorted
 MERGE, INSERT, NEVER = 1.0, 1.5, 1e12
 # What it costs to give a message another role: rows are its own role, the last one for none or an unknown one.
 RELABEL = np.array([
@@ -157,7 +158,7 @@ def format_chats(messages: DataFrame) -> DataFrame:
     task holds a whole long chat.
     """
     job = "chat"
-    rows = messages.select(F.coalesce("conv_id", F.lit(-1)).alias("conv_id"), F.col("turn").cast("long"), "role", "text")
+    rows = messages.select(F.coalesce("conv_id", F.lit(UNNAMED)).alias("conv_id"), F.col("turn").cast("long"), "role", "text")
     order = [F.col("conv_id"), F.col("turn"), F.col("role"), F.xxhash64("text")]
     placed = global_position(rows, order, "position").withColumn("segment", F.expr(f"position div {SEGMENT_ROWS}"))
     placed = stored(placed, job)
@@ -166,4 +167,5 @@ def format_chats(messages: DataFrame) -> DataFrame:
     costs = sorted_(placed.select(*within, "position", "role"), [*within, "position"]).mapInArrow(_run_costs, "segment long, conv_id long, costs array<double>")
     between = sorted_(costs, ["conv_id", "segment"]).mapInArrow(_join_segments, "segment long, conv_id long, entry int, leave int, last boolean")
     every = placed.join(stored(between, job), within)
-    return sorted_(every, [*within, "position"]).mapInArrow(_render, "conv_id long, position long, turn long, role string, new_role string, repair string, rendered string")
+    rendered = sorted_(every, [*within, "position"]).mapInArrow(_render, "conv_id long, position long, turn long, role string, new_role string, repair string, rendered string")
+    return rendered.withColumn("conv_id", F.nullif("conv_id", F.lit(UNNAMED)))
