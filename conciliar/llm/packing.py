@@ -13,12 +13,15 @@ from functools import cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .common import stored
+
 CAPACITY = 4096
 END_ID = 1
 SHARD_ROWS = 200_000
+WINDOW_ROWS = 10_000
 GROUPS = 32
 LARGE = (2, 3, 4, 8)
 WORDS_KEPT = 1_000_000
@@ -151,23 +154,26 @@ def _pack(lengths: np.ndarray, capacity: int, above: int) -> list[list[int]]:
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece of a document's ids (its text's, then the end id), cut only where longer than ``capacity``."""
+    """One row per piece of a document's ids (its text's, then the end id), cut only where longer than ``capacity``.
+
+    ``docs`` has the columns doc_id, text and position; every piece keeps its document's position.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, text, position in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("position").to_pylist(), strict=True):
                 ids = words.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), position))
+            columns = zip(*rows, strict=True) if rows else [[]] * 6
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "piece", "start", "length", "ids_crc32", "position"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return docs.select("doc_id", "text", "position").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long, position long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, shard_rows: int = SHARD_ROWS) -> DataFrame:
@@ -187,7 +193,39 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
         sequence, offset = pack(rows["length"].to_numpy(np.int64), capacity)
-        return rows.assign(sequence_id=sequence * shards + rows["shard"].to_numpy(np.int64), offset=offset).drop(columns="shard")
+        return rows.assign(sequence_id=sequence * shards + rows["shard"].to_numpy(np.int64), offset=offset).drop(columns=["shard", "position"])
 
-    dealt = pieces(docs, tokenizer_path, capacity).withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(shards)))
+    unordered = docs.select("doc_id", "text", F.lit(0).cast("long").alias("position"))
+    dealt = pieces(unordered, tokenizer_path, capacity).withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(place, PLACED)
+
+
+def _in_file_order(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``position`` of every row: its place in the files it is read from, one file after the other."""
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = stored(rows.groupBy("_file").agg((F.max("_row") + 1).alias("_rows")), "packing")
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    return rows.join(F.broadcast(starts), "_file").select("doc_id", "text", (F.col("_start") + F.col("_row")).alias("position"))
+
+
+def pack_in_order(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Pack as ``pack_documents`` does, but keep the order in which ``docs``, read from Parquet files, are stored.
+
+    Each window of ``window_rows`` successive documents is packed by itself,
+    so every stretch of sequences draws on the sources as that stretch of
+    documents does. ``sequence_id`` grows from window to window, with gaps
+    between them, and within a window by the place of the piece that a
+    sequence starts with.
+    """
+
+    def place(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["position", "piece"], kind="stable")
+        sequence, offset = pack(rows["length"].to_numpy(np.int64), capacity)
+        rank = np.empty(int(sequence.max()) + 1, np.int64)
+        rank[sequence[offset == 0]] = np.arange(len(rank))
+        window = int(rows["position"].iloc[0]) // window_rows
+        return rows.assign(sequence_id=(window << 32) + rank[sequence], offset=offset).drop(columns=["window", "position"])
+
+    windows = pieces(_in_file_order(docs), tokenizer_path, capacity).withColumn("window", F.floor(F.col("position") / window_rows))
+    return windows.groupBy("window").applyInPandas(place, PLACED)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conciliar.llm.common import read_table, small_batches, stored
 from conciliar.llm.mixing import mixed
-from conciliar.llm.packing import pack_documents
+from conciliar.llm.packing import pack_in_order
 from conciliar.llm.quality import keep_good
 from conciliar.llm.secrets import redact_secrets
 from conciliar.llm.simhash import one_per_group
@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens into training sequences."""
+    """Place every document's tokens into training sequences that follow the mixed order."""
     small_batches(spark)
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_in_order(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
