@@ -10,12 +10,13 @@ from .common import stored
 BLOCK_ROWS = 16
 BUCKET_ROWS = 1600
 LANES = 64
-RESOLUTION = 1024
+RESOLUTION = 2**30
+STEPS = 1024
 POWER = 0.7
 
 
 def source_lanes(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """At most ``LANES`` lanes: ``lane``, ``source``, ``docs`` (its rows) and ``parts`` (its slots in a period).
+    """At most ``LANES`` lanes: ``lane``, ``source``, ``docs`` (its rows), ``blocks`` and ``parts`` (its weight in parts of about ``RESOLUTION``).
 
     A source's target weight is ``weights[source]``, or else its number of
     documents to the ``power``. The largest sources have a lane each (a null
@@ -37,35 +38,54 @@ def source_lanes(docs: DataFrame, power: float = POWER, weights: dict[str | None
     )
     lanes = largest.unionByName(rest.filter("docs > 0"))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    return stored(lanes.select("lane", "source", "docs", F.greatest(F.lit(1), F.round(share * RESOLUTION)).cast("long").alias("parts")), "mixing")
+    blocks = F.ceil(F.col("docs") / BLOCK_ROWS).alias("blocks")
+    return stored(lanes.select("lane", "source", "docs", blocks, F.greatest(F.lit(1), F.round(share * RESOLUTION)).cast("long").alias("parts")), "mixing")
 
 
-def period_slots(lanes: DataFrame) -> DataFrame:
-    """The schedule of one period: ``lane``, ``turn`` (its blocks before this one), ``slot`` and ``period``.
+def _job(lane: str, k: str) -> str:
+    """SQL for the ``k``-th block of the ``lane``-th of the lanes ``l``, null after the last one."""
+    due, release = f"(({k} + 1) * h + l[{lane}].parts - 1) div l[{lane}].parts", f"{k} * h div l[{lane}].parts"
+    return f"if({k} < l[{lane}].blocks, named_struct('deadline', {due}, 'i', {lane}, 'release', {release}, 'block', {k}), null)"
 
-    The k-th block (from 0) of a lane with ``p`` of the period's ``h`` slots
-    is released at ``floor(k * h / p)`` and due at ``ceil((k + 1) * h / p)``.
+
+def block_slots(lanes: DataFrame) -> DataFrame:
+    """The schedule of all blocks: ``lane``, ``block``, ``slot``, ``release`` and ``deadline``.
+
+    The k-th block (from 0) of a lane with ``p`` of all ``h`` parts is
+    released at ``floor(k * h / p)`` and due at ``ceil((k + 1) * h / p)``.
     Every slot takes the released block with the earliest deadline, so at
-    any time each lane is less than one block from its share. All blocks of
-    a period are placed within it, and the next period repeats it. The
-    table has one row per slot, whatever the corpus.
+    any time each lane is less than one block from its share, however long
+    the run. Slots without a released block are skipped, so the work grows
+    with the number of blocks alone. What is taken is gathered in runs of
+    ``STEPS``, since each addition copies the array it is added to.
     """
-    plan = lanes.agg(F.array_sort(F.collect_list(F.struct("lane", "parts"))).alias("l"), F.sum("parts").alias("h"))
-    slots = F.expr("""
+    plan = lanes.agg(F.array_sort(F.collect_list(F.struct("lane", "parts", "blocks"))).alias("l"), F.sum("parts").alias("h"), F.sum("blocks").alias("n")).filter("n > 0")
+    job = "struct<deadline: bigint, i: int, release: bigint, block: bigint>"
+    taken = "struct<i: int, block: bigint, slot: bigint, release: bigint, deadline: bigint>"
+    step = f"""
+        transform(array(greatest(s.t, array_min(transform(s.next, x -> x.release)))), t ->
+            transform(array(array_min(transform(s.next, x -> if(x.release <= t, x, null)))), pick -> named_struct(
+                't', t + 1,
+                'next', transform(s.next, (x, i) -> if(i = pick.i, {_job("pick.i", "(pick.block + 1)")}, x)),
+                'taken', concat(s.taken, array(named_struct('i', pick.i, 'block', pick.block, 'slot', t, 'release', pick.release, 'deadline', pick.deadline)))
+            ))[0]
+        )[0]"""
+    every = F.expr(f"""
         aggregate(
-            sequence(0L, h - 1),
-            named_struct('done', transform(l, x -> 0L), 'taken', cast(array() as array<int>)),
-            (s, t) -> transform(
-                array(array_min(transform(s.done, (k, i) ->
-                    if((k * h) div l[i].parts <= t, named_struct('due', ((k + 1) * h + l[i].parts - 1) div l[i].parts, 'i', i), null)))),
-                pick -> named_struct('done', transform(s.done, (k, i) -> if(i = pick.i, k + 1, k)), 'taken', concat(s.taken, array(pick.i)))
+            sequence(0L, (n - 1) div {STEPS}),
+            named_struct('t', 0L, 'next', cast(transform(l, (x, i) -> {_job("i", "0L")}) as array<{job}>), 'taken', cast(array() as array<array<{taken}>>)),
+            (o, run) -> transform(
+                array(aggregate(
+                    sequence(1L, least({STEPS}L, n - run * {STEPS})),
+                    named_struct('t', o.t, 'next', o.next, 'taken', cast(array() as array<{taken}>)),
+                    (s, _) -> {step}
+                )),
+                r -> named_struct('t', r.t, 'next', r.next, 'taken', concat(o.taken, array(r.taken)))
             )[0],
-            s -> s.taken
+            o -> flatten(o.taken)
         )""")
-    taken = plan.withColumn("taken", slots).select("l", "h", F.posexplode("taken").alias("slot", "i"))
-    taken = taken.select(F.expr("l[i].lane").alias("lane"), F.col("slot").cast("long"), F.col("h").alias("period"))
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1
-    return stored(taken.withColumn("turn", turn.cast("long")), "mixing")
+    slots = plan.select("l", F.explode(every).alias("b"))
+    return stored(slots.select(F.expr("l[b.i].lane").alias("lane"), "b.block", "b.slot", "b.release", "b.deadline"), "mixing")
 
 
 def _numbered(rows: DataFrame, lanes: DataFrame) -> DataFrame:
@@ -91,14 +111,6 @@ def _in_lanes(docs: DataFrame, lanes: DataFrame) -> DataFrame:
     return rows.withColumns({"lane": F.coalesce("_lane", F.lit(0)), "hash": F.xxhash64("doc_id")}).drop("_source", "_lane")
 
 
-def _scheduled(rows: DataFrame, lanes: DataFrame, slots: DataFrame) -> DataFrame:
-    """``rows`` (lane, number) with their block, its slot, release time and deadline."""
-    rows = rows.withColumn("block", F.expr(f"number div {BLOCK_ROWS}")).join(F.broadcast(lanes.select("lane", "parts")), "lane")
-    rows = rows.withColumn("turn", F.expr("block % parts")).join(F.broadcast(slots.withColumnRenamed("slot", "_slot")), ["lane", "turn"])
-    times = {"slot": "block div parts * period + _slot", "release": "block * period div parts", "deadline": "((block + 1) * period + parts - 1) div parts"}
-    return rows.withColumns({name: F.expr(e) for name, e in times.items()}).drop("turn", "parts", "period", "_slot")
-
-
 def source_slots(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
     """Where every document comes in the mixed order: doc_id, source, lane, block, slot, release and deadline.
 
@@ -110,7 +122,8 @@ def source_slots(docs: DataFrame, power: float = POWER, weights: dict[str | None
     """
     lanes = source_lanes(docs, power, weights)
     rows = _numbered(_in_lanes(docs.select("doc_id", "source"), lanes), lanes)
-    return _scheduled(rows, lanes, period_slots(lanes)).select("doc_id", "source", "lane", "block", "slot", "release", "deadline")
+    rows = rows.withColumn("block", F.expr(f"number div {BLOCK_ROWS}"))
+    return rows.join(block_slots(lanes), ["lane", "block"]).select("doc_id", "source", "lane", "block", "slot", "release", "deadline")
 
 
 def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
@@ -123,8 +136,10 @@ def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
     """
     spark, job = docs.sparkSession, "mixing"
     lanes = source_lanes(docs, power)
-    slots = period_slots(lanes)
-    plan = stored(_scheduled(_numbered(_in_lanes(docs.select("doc_id", "source"), lanes), lanes), lanes, slots).select("lane", "hash", "ties", "slot"), job)
+    slots = block_slots(lanes).select("lane", "block", "slot")
+    block = F.expr(f"number div {BLOCK_ROWS}")
+    plan = _numbered(_in_lanes(docs.select("doc_id", "source"), lanes), lanes).withColumn("block", block)
+    plan = stored(plan.join(slots, ["lane", "block"]).select("lane", "hash", "ties", "slot"), job)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     length = -(-((plan.agg(F.max("slot")).first()[0] or 0) + 1) // parts)
     ranges = plan.groupBy("lane", F.expr(f"slot div {length}").cast("int").alias("part")).agg(F.min("hash").alias("hash"), F.min("ties").alias("first"))
@@ -135,4 +150,5 @@ def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
     rows = rows.withColumn("at", F.expr("element_at(filter(ranges, r -> r.hash <= hash), -1)")).select("lane", "hash", "row", "at.part", "at.first")
     order = Window.partitionBy("part", "lane").orderBy("hash")
     rows = rows.repartitionByRange(parts, "part").withColumn("number", F.col("first") + F.row_number().over(order) - 1)
-    return _scheduled(rows, lanes, slots).sortWithinPartitions("slot", "hash").select("row.*")
+    rows = rows.withColumn("block", block).join(F.broadcast(slots), ["lane", "block"])  # keeps the rows in their partitions
+    return rows.sortWithinPartitions("slot", "hash").select("row.*")
