@@ -18,10 +18,16 @@ KINDS = ("assign", "access", "hex", "named")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+# A private key's block up to its end mark, or as far as its lines go where that is missing; line ends may be escaped.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:(?!-----BEGIN ).)*?-----END (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----|(?:(?:\s|\\[nr])*[A-Za-z0-9+/=]{16,})+)",
+    re.DOTALL,
+)
 
 SEPARATOR = re.compile(r"[:=]")
-NAME_LENGTH = 128
-NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'`]?\]?[ \t]*:?$""")
+# What stands before a separator, read backwards from it to the name's first letter.
+NAME = re.compile(r"""\n?:?[ \t]*\]?["'`]?([A-Za-z0-9_.-]*[A-Za-z_])""")
 VALUE = re.compile(r"""[=>]?[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;#(){}\[\]<>]+))""")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 PLACEHOLDER = re.compile(r"\$\{|\{\{|%\(|example|changeme|placeholder|your[_-]|x{4,}|\*{3,}", re.IGNORECASE)
@@ -35,21 +41,27 @@ MIN_SCORE = 5.0
 
 def _pairs(text: str) -> list[tuple[str, str, int, int, bool]]:
     """Name-literal pairs of source and configuration syntax: name, value, its start and end, and whether it was quoted."""
-    found = []
+    found, backwards = [], text[::-1]
     for sep in SEPARATOR.finditer(text):
         at = sep.start()
-        name = NAME.search(text[max(0, at - NAME_LENGTH) : at])
+        name = NAME.match(backwards, len(text) - at)
         value = name and VALUE.match(text, at + 1)
         if value:
             group = value.lastindex
-            found.append((name[1], value[group], value.start(group), value.end(group), group < 4))
+            found.append((name[1][::-1], value[group], value.start(group), value.end(group), group < 4))
     return found
 
 
 def _literal_score(value: str) -> float:
-    """Up to 4 for a random-looking literal; below 0 for one that can't be a secret."""
-    if len(value) < 8 or len(set(value)) < 4 or PLACEHOLDER.search(value) or re.search(r"\s", value):
+    """Up to 4 for a random-looking literal, 2 for a passphrase; below 0 for one that can't be a secret.
+
+    Literals with white space are passphrases if they have four words or
+    more, or a word that mixes letters and digits; others are plain labels.
+    """
+    if len(value) < 8 or len(set(value)) < 4 or PLACEHOLDER.search(value):
         return -9.0
+    if re.search(r"\s", value):
+        return 2.0 if sum(w.isalpha() for w in value.split()) >= 4 or re.search("[A-Za-z][0-9]|[0-9][A-Za-z]", value) else -9.0
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     classes = sum(bool(re.search(c, value)) for c in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(4.0, entropy / 2 + classes / 2)
@@ -93,10 +105,12 @@ def secret_spans(text: str | None) -> list[dict]:
         return []
     found = [("access", *m.span()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
+    keys = [("named", *m.span()) for m in KEY_BLOCK.finditer(text)] if "PRIVATE KEY" in text else []
     if ":" in text or "=" in text:
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        taken = sorted((s, e) for _, s, e in found)
-        found += [("named", s, e) for s, e in named_literals(text) if not any(a < e and s < b for a, b in taken)]
+        taken = [(s, e) for _, s, e in found + keys]
+        found += [("named", s, e) for s, e in named_literals(text) if not any(a <= s and e <= b for a, b in taken)]
+    found += keys
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": k, "start": s, "end": e} for k, s, e in found]
 
@@ -128,7 +142,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     with a value of 12 or more characters), ``access`` (cloud access key
     ids) and ``hex`` (runs of 16 or more hex digits). ``named`` adds the
     literals that source or configuration syntax assigns to a sensitive
-    name, also through other constants, where no known shape covers them.
+    name, also through other constants, where no known shape covers them
+    whole, and the blocks of private keys.
     Null and empty texts have no spans; every row is kept; documents are
     read once and not shuffled.
     """
