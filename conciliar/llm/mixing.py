@@ -9,34 +9,24 @@ from .common import stored
 
 BLOCK_ROWS = 16
 BUCKET_ROWS = 1600
-LANES = 64
 RESOLUTION = 2**30
 STEPS = 1024
 POWER = 0.7
 
 
 def source_lanes(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
-    """At most ``LANES`` lanes: ``lane``, ``source``, ``docs`` (its rows), ``blocks`` and ``parts`` (its weight in parts of about ``RESOLUTION``).
+    """A lane for every source: ``lane``, ``source``, ``docs`` (its rows), ``blocks`` and ``parts`` (its weight in parts of about ``RESOLUTION``).
 
     A source's target weight is ``weights[source]``, or else its number of
-    documents to the ``power``. The largest sources have a lane each (a null
-    source is one of them); all smaller ones share lane 0, whose source is
-    null.
+    documents to the ``power``. Null is a source like any other.
     """
     sizes = docs.groupBy("source").agg(F.count("*").alias("docs"))
     weight: Column = F.pow("docs", F.lit(power))
     if weights:
         given = F.coalesce(*[F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(float(w))) for s, w in weights.items()])
         weight = F.coalesce(given, weight)
-    sizes = stored(sizes.withColumn("weight", weight), "mixing")
     order = [F.col("docs").desc(), F.col("source").asc()]
-    largest = sizes.orderBy(*order).limit(LANES - 1).withColumn("lane", F.row_number().over(Window.orderBy(*order)))
-    largest = stored(largest, "mixing")
-    own, every = largest.agg(F.sum("docs").alias("d"), F.sum("weight").alias("w")), sizes.agg(F.sum("docs").alias("d"), F.sum("weight").alias("w"))
-    rest = every.crossJoin(own.select(F.col("d").alias("od"), F.col("w").alias("ow"))).select(
-        F.lit(None).cast("string").alias("source"), (F.col("d") - F.col("od")).alias("docs"), F.greatest(F.col("w") - F.col("ow"), F.lit(0.0)).alias("weight"), F.lit(0).alias("lane")
-    )
-    lanes = largest.unionByName(rest.filter("docs > 0"))
+    lanes = sizes.withColumn("weight", weight).withColumn("lane", F.row_number().over(Window.orderBy(*order)))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
     blocks = F.ceil(F.col("docs") / BLOCK_ROWS).alias("blocks")
     return stored(lanes.select("lane", "source", "docs", blocks, F.greatest(F.lit(1), F.round(share * RESOLUTION)).cast("long").alias("parts")), "mixing")
@@ -106,9 +96,9 @@ def _numbered(rows: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 def _in_lanes(docs: DataFrame, lanes: DataFrame) -> DataFrame:
-    named = lanes.filter("lane > 0").select(F.col("source").alias("_source"), F.col("lane").alias("_lane"))
-    rows = docs.join(named, F.col("source").eqNullSafe(F.col("_source")), "left")
-    return rows.withColumns({"lane": F.coalesce("_lane", F.lit(0)), "hash": F.xxhash64("doc_id")}).drop("_source", "_lane")
+    named = lanes.select(F.col("source").alias("_source"), "lane")
+    rows = docs.join(named, F.col("source").eqNullSafe(F.col("_source")))
+    return rows.withColumn("hash", F.xxhash64("doc_id")).drop("_source")
 
 
 def source_slots(docs: DataFrame, power: float = POWER, weights: dict[str | None, float] | None = None) -> DataFrame:
@@ -131,8 +121,8 @@ def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
 
     The schedule is worked out from ids and sources alone. Since a source's
     documents come by hash, each partition's share of the order is a range
-    of hashes per source: a table of at most ``LANES`` times the number of
-    partitions, by which whole rows are shuffled once.
+    of hashes per source: a table of at most the number of sources times that
+    of partitions, by which whole rows are shuffled once.
     """
     spark, job = docs.sparkSession, "mixing"
     lanes = source_lanes(docs, power)
