@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from .chat import format_chats
 from .common import read_table
+from .divergence import source_divergence
+from .exact import exact_duplicates
 from .extraction import extract_text
+from .filters import audit_filters
 from .mixing import source_slots
 from .packing import pack_documents
 from .quality import THRESHOLD, held_out, with_quality
@@ -80,3 +83,18 @@ def pages_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversations_formatted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message of every conversation as its piece of the repaired, rendered chat."""
     return format_chats(read_table(spark, tables_dir, "conversations"))
+
+
+def sources_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of a language are apart in their use of words, and which words each overuses."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filters_compared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of all 120 orders."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def documents_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts equal but for white space, and which one stays."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
