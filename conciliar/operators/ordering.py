@@ -5,12 +5,14 @@ a single task. Here the rows are range-partitioned and sorted instead, so
 every task holds one contiguous slice of the order. The sorted slices are
 checkpointed to the shared checkpoint folder, which fixes them even if an
 executor is lost and the stage reruns; each row's place inside its slice
-then comes from ``monotonically_increasing_id`` and the slice's offset
-from a table with one row per slice.
+then comes from ``monotonically_increasing_id`` and the rows before it
+from a table with one row per slice and group.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +30,16 @@ def global_position(df: DataFrame, order: list[Column], name: str = "posicao", g
     mid = F.monotonically_increasing_id()
     tagged = sorted_.withColumn("_mid", mid).withColumn("_slice", F.shiftright(F.col("_mid"), _SLICE_BITS))
     tagged = tagged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_slice"), _SLICE_BITS))
-    # One row per slice: a single-task window over them is bounded by the partition count.
-    sizes = tagged.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_slice",
-        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    placed = tagged.join(F.broadcast(offsets), "_slice").withColumn(
-        "_pos", F.col("_off") + F.col("_local") + F.lit(1)
-    )
-    if group:
-        starts = placed.groupBy(*group).agg(F.min("_pos").alias("_start"))
-        placed = placed.join(starts, group).withColumn("_pos", F.col("_pos") - F.col("_start") + 1).drop("_start")
-    return placed.withColumn(name, F.col("_pos").cast("long")).drop("_mid", "_slice", "_local", "_off", "_pos")
+    # Rows before each slice, or before each group's part of a slice. A group that
+    # spans many slices has a part in each, so no task meets more of it than a slice.
+    part = ["_slice", *(group or [])]
+    sizes = tagged.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*(group or [F.lit(0)])).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*part, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_off"))
+    same = [tagged[c].eqNullSafe(offsets[c]) for c in part]
+    placed = tagged.join(offsets, reduce(Column.__and__, same)).select(tagged["*"], offsets["_off"])
+    position = (F.col("_off") + F.col("_local") + 1).cast("long")
+    return placed.withColumn(name, position).drop("_mid", "_slice", "_local", "_off")
 
 
 def top_position(df: DataFrame, order: list[Column], n: int, name: str = "posicao") -> DataFrame:

@@ -23,21 +23,25 @@ def page_state(html: F.Column, url: F.Column, marker: str = EMPTY_ACCOUNT_MARKER
     return F.when(blocked, F.lit("blocked")).when(html.contains(marker), F.lit("empty")).otherwise(F.lit("ok"))
 
 
-def page_classify(pages: DataFrame, marker: str = EMPTY_ACCOUNT_MARKER) -> DataFrame:
-    """Every capture labelled, with ``atual`` on the latest one per generator and unit.
-
-    The label is computed where the page is read; only the small key
-    columns cross the shuffle that finds the latest capture.
-    """
-    labelled = pages.select(
+def label_pages(pages: DataFrame, marker: str = EMPTY_ACCOUNT_MARKER) -> DataFrame:
+    """Every capture with its generator digits, unit, time and state, without its html."""
+    return pages.select(
         "page_id",
         digits("cnpj_geradora").alias("gen"),
         "nova_uc",
         "captured_at",
         page_state(F.col("html"), F.col("url"), marker).alias("estado"),
     )
+
+
+def page_classify(pages: DataFrame, marker: str = EMPTY_ACCOUNT_MARKER) -> DataFrame:
+    """Every capture labelled, with ``atual`` on the latest one per generator and unit.
+
+    The label is computed where the page is read; only the small key
+    columns cross the shuffle that finds the latest capture.
+    """
     w = Window.partitionBy("gen", "nova_uc").orderBy(F.col("captured_at").desc(), F.col("page_id").desc())
-    return labelled.withColumn("atual", F.row_number().over(w) == 1).drop("captured_at")
+    return label_pages(pages, marker).withColumn("atual", F.row_number().over(w) == 1).drop("captured_at")
 
 
 def latest_pages(classified: DataFrame) -> DataFrame:

@@ -260,7 +260,8 @@ def state_report(ledger: DataFrame, runs: DataFrame, dia: str) -> DataFrame:
     """Per generator (digits) in the ledger: work pending, the day's results, and the units run and completed that day.
 
     ``dia`` is a date. A unit with several runs that day, under different
-    spellings of its generator, counts by the one started last.
+    spellings of its generator, counts by that of the latest cycle, then by
+    the one started last, then by the highest id.
     """
     on_day = F.coalesce(F.to_date("data_processamento") == F.to_date(F.lit(dia)), F.lit(False))
     ok = F.coalesce(F.col("status") == "sucesso", F.lit(False))
@@ -273,7 +274,25 @@ def state_report(ledger: DataFrame, runs: DataFrame, dia: str) -> DataFrame:
     last = (
         runs.filter(F.col("data_execucao") == F.to_date(F.lit(dia)))
         .groupBy(digits("cnpj_geradora").alias("gen"), "nova_uc")
-        .agg(F.max_by("status_execucao", "data_hora_inicio").alias("_s"))
+        .agg(F.max_by("status_execucao", F.struct("ciclo", "data_hora_inicio", "id")).alias("_s"))
     )
     units = last.groupBy("gen").agg(F.count("*").alias("ucs"), F.count_if(F.col("_s") == "completo").alias("ucs_completas"))
     return invoices.join(units, "gen", "left").fillna(0, ["ucs", "ucs_completas"])
+
+
+def stored_runs(ledger: DataFrame, runs: DataFrame, inicio, fim) -> DataFrame:
+    """Unit runs of a date range with their durations, and the ledger rows processed for the unit on that day.
+
+    ``runs`` carries the ``ciclo`` that stored each run: the latest cycle's
+    run stands for a unit and day, whatever the spelling of its generator.
+    """
+    a, b = check_period(inicio, fim)
+    key = ["data_execucao", "gen", "nova_uc"]
+    last = Window.partitionBy(*key).orderBy(F.col("ciclo").desc(), F.col("data_hora_inicio").desc(), F.col("id").desc_nulls_last())
+    rows = runs.filter(F.col("data_execucao").between(F.lit(a), F.lit(b))).withColumn("gen", digits("cnpj_geradora"))
+    rows = rows.withColumn("_rn", F.row_number().over(last)).filter("_rn = 1")
+    done = period_rows(ledger, a, b).groupBy(F.to_date("data_processamento").alias("data_execucao"), digits("cnpj_geradora").alias("gen"), "nova_uc").agg(F.count(F.lit(1)).alias("no_ledger"))
+    return rows.join(done, key, "left").fillna(0, ["no_ledger"]).select(
+        *key, "total_faturas", "faturas_sucesso", "faturas_erro", "faturas_puladas", "status_execucao", "data_hora_inicio", "data_hora_fim",
+        duration_text("data_hora_inicio", "data_hora_fim").alias("duracao"), "no_ledger",
+    )

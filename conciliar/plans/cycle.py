@@ -32,7 +32,9 @@ class Cycle:
     ``ledger`` overrides the stored ledger (for example one with the new
     ids already inserted); ``force`` lets ``erro`` rows through the gate;
     ``answers`` overrides the delivery answers (``receipts_latest`` form);
-    ``current`` overrides the current state of the landed feed.
+    ``current`` overrides the current state of the landed feed; ``pages``
+    holds the latest page of every unit with its parsed cards (``page_id``,
+    ``gen``, ``nova_uc``, ``estado``, ``cartoes``), so none is parsed again.
     """
 
     def __init__(
@@ -45,6 +47,7 @@ class Cycle:
         answers: DataFrame | None = None,
         scope: DataFrame | None = None,
         current: DataFrame | None = None,
+        pages: DataFrame | None = None,
     ):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
@@ -54,6 +57,8 @@ class Cycle:
         self._answers = answers
         self._scope = scope
         self._current = current
+        if pages is not None:
+            self.__dict__ |= {"latest": pages.select("page_id", "gen", "nova_uc", "estado"), "cards": pages.select("page_id", "cartoes")}
 
     @cached_property
     def ledger(self) -> DataFrame:

@@ -23,13 +23,14 @@ from ..operators import reconcile as rc
 from ..operators import registry as rg
 from ..operators import reports as rp
 from ..operators import settle as st
-from ..sources.feed import write_quarantine
+from ..sources.export import export_report
+from ..sources.feed import unreadable_files, write_quarantine
 from ..sources.pages import card_extract as extract_cards
 from ..sources.state import StateStore
 from ..sources.tables import Tables, is_missing_path, run_dir, table_stream, write_id
 from ..streaming import streams as ss
 from .cycle import DEFAULT_AS_OF, Cycle
-from .run import cycle_landings, maintain_ledger, replay_check, run_cycle
+from .run import cycle_landings, kept, purge_stored_successes, replay_check, reset_stored_errors, run_cycle, with_before
 
 REPORT_DAY = "2026-02-10"
 REPORT_RANGE = ("2026-01-01", "2026-01-31")
@@ -243,9 +244,12 @@ def ledger_insert_new(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     """Store unseen ids as ``a_verificar`` and unusable feed rows in quarantine; returns the stored ledger."""
     t, root = Tables(spark, tables_dir), state_root or run_dir(spark, "ledger_insert")
     store = StateStore(spark, root)
-    store.seed(t.ledger)
+    store.load("ledger", lambda: t.ledger)
     write_quarantine(fd.feed_ingest_rows(t.invoice_feed), f"{root}/feed/{write_id()}")
-    store.change("ledger", lg.new_ledger_rows(lg.first_sightings(t.invoice_feed), store.read("ledger"), lg.ts_lit(as_of)), f"insercao-{as_of[:10]}")
+    ciclo, _ = store.begin(f"insercao-{write_id()}", as_of)
+    ledger = store.read("ledger")
+    new = lg.new_ledger_rows(lg.first_sightings(t.invoice_feed), ledger, lg.ts_lit(as_of))
+    store.add("ledger", with_before(new, ledger, as_of), ciclo)
     return store.read("ledger")
 
 
@@ -270,7 +274,9 @@ def purge_count(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
 def runs_upsert(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     """Store one run per day, generator and unit, by run date; returns the stored runs."""
     store = StateStore(spark, state_root or run_dir(spark, "runs_upsert"))
-    return store.write("runs", lg.runs_upsert(Tables(spark, tables_dir).unit_runs), f"carga-{write_id()}")
+    ciclo, _ = store.begin(f"execucoes-{write_id()}")
+    store.add("runs", Tables(spark, tables_dir).unit_runs, ciclo)
+    return store.read("runs")
 
 
 def ledger_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,11 +410,11 @@ def worklist_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_load(spark: SparkSession, tables_dir: str, state_root: str | None = None) -> DataFrame:
     store = StateStore(spark, state_root or run_dir(spark, "state"))
     try:
-        store.seed(Tables(spark, tables_dir).ledger)
+        store.load("ledger", lambda: Tables(spark, tables_dir).ledger)
     except AnalysisException as e:
         if not is_missing_path(e):
             raise
-    store.init()
+    store.create()
     return lg.ledger_typed(store.read("ledger"))
 
 
@@ -435,7 +441,7 @@ def ledger_cycle_changes(spark: SparkSession, tables_dir: str, state_root: str |
     cycle_landings(spark, tables_dir, root)
     fields = ("status", "tipo_operacao", "tentativas")
     both = [c for f in fields for c in (F.col(f"{f}_antes"), F.col(f).alias(f"{f}_depois"))]
-    return StateStore(spark, root).ledger_changes().select("ciclo", "id", *both)
+    return StateStore(spark, root).ledger_changes().select(F.col("em").alias("ciclo"), "id", *both)
 
 
 def search_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -462,22 +468,61 @@ def ledger_maintenance_cycle(spark: SparkSession, tables_dir: str, state_root: s
     """Reset errors and purge old successes in the stored ledger, run a cycle on it, and show what became of those rows."""
     root = state_root or run_dir(spark, "ledger_maintenance")
     store = StateStore(spark, root)
-    store.seed(Tables(spark, tables_dir).ledger)
-    touched = maintain_ledger(store, as_of, dias).select("id", "acao")
+    store.load("ledger", lambda: Tables(spark, tables_dir).ledger)
+    touched = reset_stored_errors(store, as_of).select("id", F.lit("reset").alias("acao"))
+    touched = touched.union(purge_stored_successes(store, as_of, dias).select("id", F.lit("purge")))
     run_cycle(spark, tables_dir, root, as_of)
     after = StateStore(spark, root).read("ledger").select("id", "status", "tipo_operacao", "tentativas")
     return touched.join(after, "id", "left")
 
 
+def error_retry_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF, id: int | None = None, generator: str | None = None) -> DataFrame:
+    """Reset errors in the stored ledger, run the next cycle, and count per kind of failure what the retry cured."""
+    root = state_root or run_dir(spark, "error_retry")
+    store = StateStore(spark, root)
+    store.load("ledger", lambda: Tables(spark, tables_dir).ledger)
+    ledger = store.read("ledger").select("id", "mensagem_erro")
+    reset = reset_stored_errors(store, as_of, id, generator).select("id").join(ledger, "id")
+    reset = kept(reset, f"{root}/retries/{write_id()}")
+    run_cycle(spark, tables_dir, root, as_of)
+    after = StateStore(spark, root).newest("ledger", reset.select("id")).select("id", "status")
+    ended = [F.count_if(F.coalesce(F.col("status") == s, F.lit(False))).alias(name) for s, name in (("sucesso", "sucesso"), ("erro", "erro"), ("a_verificar", "pendentes"))]
+    return reset.join(after, "id", "left").groupBy("mensagem_erro").agg(F.count(F.lit(1)).alias("resetadas"), *ended)
+
+
+def purge_recheck_cycle(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = DEFAULT_AS_OF, dias: int = 90) -> DataFrame:
+    """Purge old successes from the stored ledger, run the next cycle, and count what checking those invoices again found."""
+    root = state_root or run_dir(spark, "purge_recheck")
+    store = StateStore(spark, root)
+    store.load("ledger", lambda: Tables(spark, tables_dir).ledger)
+    purged = purge_stored_successes(store, as_of, dias).select("id", F.col("tipo_operacao").alias("antes"))
+    run_cycle(spark, tables_dir, root, as_of)
+    after = StateStore(spark, root).newest("ledger", purged.select("id"))
+    found = F.when(F.col("status") == "a_verificar", F.col("status")).otherwise(F.col("tipo_operacao"))
+    after = after.select("id", found.alias("depois"))
+    return purged.join(after, "id", "left").groupBy("antes", F.coalesce("depois", F.lit("ausente")).alias("depois")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def stored_range_report(spark: SparkSession, tables_dir: str, state_root: str | None = None, inicio: str = "2026-03-01", fim: str = "2026-03-05") -> DataFrame:
+    """Run the cycles of all landings, export the report of a date range from the stored state, and list its unit runs."""
+    rp.check_period(inicio, fim)
+    root = state_root or run_dir(spark, "stored_range")
+    store = StateStore(spark, root)
+    store.load("runs", lambda: Tables(spark, tables_dir).unit_runs)
+    cycle_landings(spark, tables_dir, root)
+    stored = StateStore(spark, root)
+    export_report(stored.read("ledger"), stored.read("runs"), inicio, fim, f"{root}/reports")
+    return rp.stored_runs(stored.read("ledger"), stored.newest("runs"), inicio, fim)
+
+
 def stored_state_report(spark: SparkSession, tables_dir: str, state_root: str | None = None, as_of: str = "2026-03-02 07:30:00") -> DataFrame:
     """Run a cycle, then report per generator on the ledger and runs it stored."""
     root = state_root or run_dir(spark, "stored_state")
     store = StateStore(spark, root)
-    if store.latest_version("runs") is None:
-        store.write("runs", lg.runs_upsert(Tables(spark, tables_dir).unit_runs), "seed")
+    store.load("runs", lambda: Tables(spark, tables_dir).unit_runs)
     run_cycle(spark, tables_dir, root, as_of)
     stored = StateStore(spark, root)
-    return rp.state_report(stored.read("ledger"), stored.read("runs"), as_of[:10])
+    return rp.state_report(stored.read("ledger"), stored.newest("runs"), as_of[:10])
 
 
 def _portal_cards(c: Cycle) -> DataFrame:
@@ -500,7 +545,6 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
-    from ..sources.export import export_report
     t = Tables(spark, tables_dir)
     return export_report(t.ledger, lg.runs_upsert(t.unit_runs), inicio, fim, out_root or run_dir(spark, "reports"))
 
@@ -515,6 +559,11 @@ def feed_files_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.feed_files_ingest(spark, table_stream(tables_dir, "feed_files"), run_dir(spark, "feed_files"))
 
 
+def unreadable_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed files set aside as unreadable, so that a lost landing can be asked for again."""
+    return unreadable_files(Tables(spark, tables_dir).feed_files)
+
+
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the feed stream set aside (no id or no billing month), with the micro-batch that landed them."""
     root = run_dir(spark, "feed_stream")

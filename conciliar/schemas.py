@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -23,7 +24,7 @@ def _schema(*fields: tuple[str, object, bool]) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
 
 
-S, L, TS, D = StringType(), LongType(), TimestampNTZType(), DateType()
+S, L, TS, D, MONEY = StringType(), LongType(), TimestampNTZType(), DateType(), DecimalType(18, 2)
 
 GENERATORS = _schema(("cnpj_geradora", S, False), ("nome", S, False), ("ordem", L, False))
 

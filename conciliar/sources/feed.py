@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DateType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from .. import schemas
 from ..operators.feed import FEED_COLUMNS, feed_ingest_rows
@@ -20,42 +22,73 @@ INGESTED = StructType(schemas.INVOICE_FEED.fields + [StructField("valid", schema
 FEED_ITEM = StructType([f for f in schemas.INVOICE_FEED.fields if f.name not in ("fetched_at", "feed_pos")])
 
 
-def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Feeds landed as one JSON array per fetch, exactly as the back office returns them.
+FEED_FILE_ROWS = StructType([StructField("readable", schemas.BOOL, False), StructField("path", schemas.S, True), StructField("landed_at", schemas.TS, True), *[StructField(f.name, f.dataType, True) for f in schemas.INVOICE_FEED.fields]])
 
-    Each file is one fetch: ``fetched_at`` is the file's modification time
-    and ``feed_pos`` the element's place in the array, so array order is
-    kept. A file that is not a JSON array of invoices yields no rows. A
-    single array cannot be split, so each file is read by one task; a large
-    fetch should land as several files (``parse_feed_files``).
-    """
-    docs = spark.read.option("wholetext", "true").text(path).select(
-        "value", F.col("_metadata.file_modification_time").alias("fetched_at")
-    )
-    items = docs.select(
-        F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-        F.posexplode(F.from_json("value", ArrayType(FEED_ITEM))).alias("feed_pos", "item"),
-    )
-    return items.select(
-        "fetched_at", F.col("feed_pos").cast("long").alias("feed_pos"),
-        *[F.col(f"item.{f.name}").alias(f.name) for f in FEED_ITEM.fields],
-    )
 
+CHECKED_FILE = StructType([f for f in schemas.FEED_FILES.fields if f.name != "content"] + [StructField("readable", schemas.BOOL, False)])
+CHUNK_ROWS = 5000
 
-FEED_FILE_ROWS = StructType([StructField("readable", schemas.BOOL, False), StructField("path", schemas.S, True), StructField("landed_at", schemas.TS, True), *[StructField(f.name, f.dataType, True) for f in schemas.INVOICE_FEED.fields]])
+_SPACE = re.compile(r"[ \t\n\r]*")
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
 
 
 def _reject(constant: str):
     raise ValueError(constant)
 
 
-def _invoices(content: str | None) -> list[dict] | None:
-    """The objects of one complete JSON array of objects; None for any other content."""
+def array_items(text: str) -> Iterator[dict]:
+    """The objects of a JSON array, decoded one at a time; a ValueError where the text is anything but one complete array of objects."""
+    decode = json.JSONDecoder(parse_constant=_reject).raw_decode
+    after = lambda at: _SPACE.match(text, at).end()
+    at = after(0)
+    if text[at : at + 1] != "[":
+        raise ValueError("no array")
+    at = after(at + 1)
+    sign = text[at : at + 1]
+    while sign != "]":
+        item, at = decode(text, at)
+        if not isinstance(item, dict):
+            raise ValueError("no object")
+        yield item
+        at = after(at)
+        sign = text[at : at + 1]
+        if sign == ",":
+            at = after(at + 1)
+        elif sign != "]":
+            raise ValueError("the array doesn't go on")
+    if after(at + 1) != len(text):
+        raise ValueError("text after the array")
+
+
+def is_readable(text: str | None) -> bool:
+    """Whether the text is one complete JSON array of objects; it is read to its end, and nothing is kept."""
     try:
-        items = json.loads(content or "", parse_constant=_reject)
+        for _ in array_items(text or ""):
+            pass
     except (ValueError, RecursionError):
-        return None
-    return items if isinstance(items, list) and all(isinstance(x, dict) for x in items) else None
+        return False
+    return True
+
+
+def _text(value) -> str | None:
+    """A JSON string; half of a surrogate pair, which no text can hold, becomes the replacement character."""
+    return _HALF_CHARACTER.sub("\ufffd", value) if isinstance(value, str) else None
+
+
+def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+
+
+def check_feed_files(files: DataFrame) -> DataFrame:
+    """Every feed file with whether it is readable, by the same rule as ``parse_feed_files``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in _files(batches):
+            yield pa.RecordBatch.from_pylist([file | {"readable": is_readable(file.pop("content"))}], schema=to_arrow_schema(CHECKED_FILE))
+
+    return files.select(*schemas.FEED_FILES.names).mapInArrow(run, CHECKED_FILE)
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
@@ -65,25 +98,38 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
     ``first_pos`` plus its place in the array. A file that isn't one
     complete array of objects gives a single row with ``readable`` false
     and no position, so it is never taken for an empty fetch. A field of
-    an unexpected type reads as null.
+    an unexpected type reads as null. A file is read twice, to check it and
+    to hand on its invoices in chunks, so beside its text only
+    ``CHUNK_ROWS`` of them are ever held.
     """
     text = [f.name for f in FEED_ITEM.fields if f.name != "id"]
+    schema = to_arrow_schema(FEED_FILE_ROWS)
+
+    def rows(file: dict) -> Iterator[dict]:
+        own = {c: file[c] for c in ("path", "landed_at", "fetched_at")}
+        if not is_readable(file["content"]):
+            yield own | {"readable": False}
+            return
+        for at, item in enumerate(array_items(file["content"])):
+            key = item.get("id")
+            key = key if type(key) is int and -(2**63) <= key < 2**63 else None
+            yield own | {"readable": True, "feed_pos": file["first_pos"] + at, "id": key} | {c: _text(item.get(c)) for c in text}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for path, landed, fetched, first, content in zip(*(batch.column(c).to_pylist() for c in ("path", "landed_at", "fetched_at", "first_pos", "content")), strict=True):
-                own = {"path": path, "landed_at": landed, "fetched_at": fetched}
-                items = _invoices(content)
-                if items is None:
-                    rows.append(own | {"readable": False})
-                for at, item in enumerate(items or []):
-                    key = item.get("id")
-                    key = key if type(key) is int and -(2**63) <= key < 2**63 else None
-                    rows.append(own | {"readable": True, "feed_pos": first + at, "id": key} | {c: v if isinstance(v := item.get(c), str) else None for c in text})
-            yield pa.RecordBatch.from_pylist(rows, schema=to_arrow_schema(FEED_FILE_ROWS))
-
-    return files.select("path", "landed_at", "fetched_at", "first_pos", "content").mapInArrow(run, FEED_FILE_ROWS)
+        found = (row for file in _files(batches) for row in rows(file))
+        while chunk := list(islice(found, CHUNK_ROWS)):
+            yield pa.RecordBatch.from_pylist(chunk, schema=schema)
+
+    return files.select(*schemas.FEED_FILES.names).mapInArrow(run, FEED_FILE_ROWS)
+
+
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Feed files set aside as unreadable, and whether a readable file has brought their place in the fetch since (``reposta``)."""
+    checked = check_feed_files(files)
+    place = ["fetched_at", "first_pos"]
+    brought = checked.filter("readable").select(*place).distinct().withColumn("_ja", F.lit(True))
+    bad = checked.filter("not readable").join(brought, place, "left")
+    return bad.select("path", "landed_at", *place, F.coalesce("_ja", F.lit(False)).alias("reposta"))
 
 
 def write_feed(rows: DataFrame, out_dir: str) -> None:

@@ -26,8 +26,8 @@ def _arrow_schema(struct) -> pa.Schema:
     return pa.schema([(f.name, _ARROW[f.dataType.simpleString()]) for f in struct.fields])
 
 
-def write_table(folder: str, name: str, rows: list[dict]) -> None:
-    schema = _arrow_schema(schemas.TABLES[name])
+def write_table(folder: str, name: str, rows: list[dict], struct=None) -> None:
+    schema = _arrow_schema(struct or schemas.TABLES[name])
     cols = {f.name: [r.get(f.name) for r in rows] for f in schema}
     pq.write_table(pa.table(cols, schema=schema), f"{folder}/{name}.parquet")
 

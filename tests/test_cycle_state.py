@@ -1,23 +1,30 @@
 """What cycles leave in the stored state: outcomes, changes, late fetches, scopes, maintenance."""
 
 import datetime as dt
+import glob
 import os
+import shutil
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from conciliar import schemas
 from conciliar.operators import feed as fd
 from conciliar.operators import ledger as lg
+from conciliar.operators.reports import stored_runs
 from conciliar.plans import queries
 from conciliar.plans.cycle import DEFAULT_AS_OF
-from conciliar.plans.run import clock_of, cycle_landings, maintain_ledger, run_cycle
+from conciliar.plans import run
+from conciliar.plans.run import clock_of, cycle_landings, purge_stored_successes, reset_stored_errors, run_cycle
 from conciliar.sources import outbox as ob
-from conciliar.sources.feed import parse_feed_files
+from conciliar.sources.feed import array_items, parse_feed_files, unreadable_files
 from conciliar.sources.state import StateStore
 from conciliar.sources.tables import Tables
 from conciliar.sources.worklist import scan_worklists
 
+from . import tables as tb
 from .conftest import data_dir
 
 
@@ -72,6 +79,7 @@ def test_landings_run_in_order_and_their_changes_add_up(spark, scratch):
     assert len(cycles) == t.feed_files.select("landed_at").distinct().count() - len(broken)
     state = {r.id: r for r in t.ledger.collect()}
     changes = store.ledger_changes().orderBy("ciclo").collect()
+    assert [r.em for r in changes] == sorted(r.em for r in changes)
     for r in changes:
         before = state.get(r.id)
         assert (r.status_antes, r.tipo_operacao_antes, r.tentativas_antes) == ((before.status, before.tipo_operacao, before.tentativas) if before else (None, None, None))
@@ -81,47 +89,144 @@ def test_landings_run_in_order_and_their_changes_add_up(spark, scratch):
     assert StateStore(spark, scratch).ledger_changes().count() == len(changes)
 
 
-def test_change_sets_merge_and_compact(spark, scratch, monkeypatch):
-    from conciliar.sources import state
+def made_up_tables(folder, units=40):
+    """A unit per invoice, all to be checked; the last four have no page yet."""
+    unit = lambda i: f"{20000000 + i}"
+    feed = [tb.feed_row(i, unit(i), "vencida") for i in range(units)]
+    pages = [tb.page_row(i, unit(i), tb.page_html(tb.card("red"))) for i in range(units - 4)]
+    tb.build(folder, feed=feed, pages=pages)
 
-    monkeypatch.setattr(state, "COMPACT_AFTER", 3)
-    store = StateStore(spark, scratch)
-    row = lambda i, status: spark.createDataFrame([(i, status)], "id long, status string")
-    whole = lambda df: df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in lg.LEDGER_COLUMNS], *[c for c in df.columns if c == "_apagada"])
-    store.write("ledger", whole(row(1, "a").union(row(2, "a"))), "base")
-    store.change("ledger", whole(row(2, "b")), "um")
-    store.change("ledger", whole(row(1, "x").withColumn("_apagada", F.lit(True))), "dois")
-    store.change("ledger", whole(row(2, "ignored")), "um")
-    assert rows(store.read("ledger"), "id", "status") == [(2, "b")]
-    store.change("ledger", whole(row(3, "c")), "tres")
-    again = StateStore(spark, scratch)
-    assert again.latest_version("ledger") == "tres-base"
-    assert rows(again.read("ledger"), "id", "status") == [(2, "b"), (3, "c")]
-    assert rows(again.read_version("ledger", "um"), "id", "status") == [(1, "a"), (2, "b")]
-
-
-def test_a_reset_error_is_retried_by_the_next_cycle(spark, scratch):
+
+def stored_rows(root, table, ciclo):
+    """Rows that a cycle wrote to a table, and the id ranges they lie in."""
+    parts = glob.glob(f"{root}/{table}/ciclo={ciclo}/**/*.parquet", recursive=True)
+    return sum(pq.read_metadata(p).num_rows for p in parts), {p.split("faixa=")[1].split("/")[0] for p in parts if "faixa=" in p}
+
+
+def test_a_cycle_reads_and_writes_what_changed(spark, scratch, monkeypatch):
+    tables, root = f"{scratch}/t", f"{scratch}/state"
+    os.makedirs(tables)
+    made_up_tables(tables)
+    run_cycle(spark, tables, root, DEFAULT_AS_OF, lote="a", ids_per_range=10)
+    first = max(r.ciclo for r in StateStore(spark, root).log())
+    assert stored_rows(root, "ledger", first) == (40, {"0", "1", "2", "3"}) and stored_rows(root, "espera", first)[0] == 4
+
+    # one new invoice, an open one seen again, a settled one seen again, and a page for an open one in a new file
+    later = tb.T0 + dt.timedelta(days=1)
+    feed = spark.createDataFrame([tb.feed_row(i, f"{20000000 + i}", "vencida", at=later) for i in (41, 39, 5)], schemas.INVOICE_FEED)
+    pages = Tables(spark, tables).portal_pages
+    shutil.copytree(tables, f"{scratch}/t2")
+    os.rename(f"{scratch}/t2/portal_pages.parquet", f"{scratch}/one.parquet")
+    os.makedirs(f"{scratch}/t2/portal_pages.parquet")
+    shutil.copy2(f"{scratch}/one.parquet", f"{scratch}/t2/portal_pages.parquet/a.parquet")
+    tb.write_table(scratch, "new", [tb.page_row(99, "20000038", tb.page_html(tb.card("red")))], schemas.PORTAL_PAGES)
+    shutil.copy2(f"{scratch}/new.parquet", f"{scratch}/t2/portal_pages.parquet/b.parquet")
+    parsed, read = [], []
+    extract, newest = run.card_extract, StateStore.newest
+    monkeypatch.setattr(run, "card_extract", lambda p: parsed.extend(r.page_id for r in p.select("page_id").collect()) or extract(p))
+    monkeypatch.setattr(StateStore, "newest", lambda self, table, ids=None, before=None: read.append((table, ids and ids.count())) or newest(self, table, ids, before))
+    cycle = run_cycle(spark, f"{scratch}/t2", root, "2026-03-02 00:00:00", feed=feed, lote="b", ids_per_range=10)
+    assert parsed == [99] and pages.count() == 36  # every page is parsed once over all cycles
+    assert [r.id for r in cycle.decisions.collect()] == [38]
+    assert ("ledger", 6) in read and ("observacoes", 6) in read  # four were open, two more were seen
+    second = max(r.ciclo for r in StateStore(spark, root).log())
+    assert stored_rows(root, "ledger", second) == (2, {"3", "4"})  # 41 is inserted, 38 settled
+    assert stored_rows(root, "observacoes", second)[0] == 3 and stored_rows(root, "espera", second)[0] == 4
+
+
+def test_a_cycle_that_fails_is_taken_up_again(spark, scratch, monkeypatch):
+    d = data_dir("odd")
+    sent = []
+    deliver, note = ob.recorded_answers, StateStore.note
+    monkeypatch.setattr(ob, "recorded_answers", lambda *a: sent.append(1) or deliver(*a))
+
+    def stop(self, ciclo, lote, fase, *more):
+        if fase == "aberto":
+            raise OSError("out of reach")
+        note(self, ciclo, lote, fase, *more)
+
+    monkeypatch.setattr(StateStore, "note", stop)
+    with pytest.raises(OSError):
+        run_cycle(spark, d, f"{scratch}/a", DEFAULT_AS_OF)
+    monkeypatch.setattr(StateStore, "note", note)
+    run_cycle(spark, d, f"{scratch}/a", DEFAULT_AS_OF)
+    assert len(sent) == 1  # the messages went out once
+    run_cycle(spark, d, f"{scratch}/b", DEFAULT_AS_OF)
+    twice, once = (StateStore(spark, f"{scratch}/{x}") for x in "ab")
+    for table in ("ledger", "runs"):
+        assert rows(twice.read(table)) == rows(once.read(table))
+    assert twice.ledger_changes().count() == once.ledger_changes().count()
+
+
+def test_reset_and_purge_leave_each_other_alone(spark, scratch):
     d = data_dir("odd")
     run_cycle(spark, d, scratch, DEFAULT_AS_OF)
     store = StateStore(spark, scratch)
-    errors = {r.id for r in store.read("ledger").filter("status = 'erro'").collect()}
-    touched = maintain_ledger(store, DEFAULT_AS_OF, dias=90)
-    assert {r.id for r in touched.filter("acao = 'reset'").collect()} == errors
-    assert touched.filter("acao = 'purge'").count() == queries.purge_count(spark, d).first().removidas
-    before = {r.id for r in store.read("ledger").filter("status = 'a_verificar'").collect()}
-    assert errors <= before
+    before = {r.id: r for r in store.read("ledger").collect()}
+    errors = {i for i, r in before.items() if r.status == "erro"}
+    one = min(errors)
+    assert [r.id for r in reset_stored_errors(store, DEFAULT_AS_OF, id=one).collect()] == [one]
+    after = {r.id: r for r in store.read("ledger").collect()}
+    assert after.keys() == before.keys() and {i for i in after if after[i] != before[i]} == {one}
+    purged = {r.id for r in purge_stored_successes(store, DEFAULT_AS_OF).collect()}
+    assert len(purged) == queries.purge_count(spark, d).first().removidas
+    assert {r.id for r in store.read("ledger").filter("status = 'erro'").collect()} == errors - {one}
+    reset_stored_errors(store, DEFAULT_AS_OF)
     cycle = run_cycle(spark, d, scratch, "2026-03-02 07:00:00")
-    assert {r.id for r in cycle.decisions.collect()} & errors
+    decided = {r.id for r in cycle.decisions.collect()}
+    assert one in decided and decided <= errors | purged
+
+
+def test_retries_and_rechecks_add_up(spark):
+    d = data_dir("odd")
+    found = queries.error_retry_cycle(spark, d).collect()
+    assert all(r.resetadas == r.sucesso + r.erro + r.pendentes for r in found)
+    assert sum(r.resetadas for r in found) == Tables(spark, d).ledger.filter("status = 'erro'").count()
+    assert sum(r.n for r in queries.purge_recheck_cycle(spark, d).collect()) == queries.purge_count(spark, d).first().removidas
+
+
+def test_runs_have_their_own_times_and_the_latest_cycle_counts(spark, scratch):
+    capture = lambda r: {p.nova_uc: p.captured_at for p in r.collect()}
+    day = dt.date(2026, 3, 1)
+    given = {"id": 1, "data_execucao": day, "cnpj_geradora": tb.GEN, "nova_uc": "20000001", "total_faturas": 9, "status_execucao": "completo", "data_hora_inicio": dt.datetime(2026, 3, 1, 23)}
+    tb.build(scratch, feed=[tb.feed_row(1, "20000001", "pendente")], pages=[tb.page_row(1, "20000001", tb.page_html(tb.card()))], pdfs=[tb.pdf_row("20000001")], runs=[given])
+
+    def transport(messages: pd.DataFrame) -> pd.DataFrame:
+        return messages[["message_key"]].assign(status_code=200, response="ok")
+
+    store = StateStore(spark, f"{scratch}/state")
+    store.load("runs", lambda: Tables(spark, scratch).unit_runs)
+    run_cycle(spark, scratch, store.root, DEFAULT_AS_OF, transport=transport)
+    store = StateStore(spark, store.root)
+    (run_row,) = stored_runs(store.read("ledger"), store.newest("runs"), day, day).collect()
+    assert (run_row.total_faturas, run_row.faturas_sucesso, run_row.no_ledger) == (1, 1, 1)
+    assert run_row.data_hora_inicio == capture(Tables(spark, scratch).portal_pages)["20000001"] < run_row.data_hora_fim
+    assert run_row.duracao not in ("0:00:00", "N/A")
 
 
 def test_feed_files_are_whole_arrays_or_set_aside(spark):
     at = dt.datetime(2026, 1, 1)
     # file contents made up for the test
-    contents = {"a": '[{"id": 1, "valor": "2"}, {"id": "3", "valor": 4, "x": []}]', "b": "[]", "c": '[{"id": 1}', "d": '{"id": 1}', "e": "[1]", "f": '[{"id": 1}] x', "g": '[{"id": NaN}]', "h": ""}
+    contents = {"a": '[{"id": 1, "valor": "2"}, {"id": "3", "valor": 4, "x": []}]', "b": "[]", "c": '[{"id": 1}', "d": '{"id": 1}', "e": "[1]", "f": '[{"id": 1}] x', "g": '[{"id": NaN}]', "h": "", "i": "[{},]", "j": "[" * 100_000, "k": None, "l": ' [ {"valor": "\\ud800x\\ud83d\\ude00"} ] '}
     files = spark.createDataFrame([(p, at, at, 10, c) for p, c in contents.items()], "path string, landed_at timestamp_ntz, fetched_at timestamp_ntz, first_pos long, content string")
     found = parse_feed_files(files).collect()
-    assert sorted(r.path for r in found if not r.readable) == ["c", "d", "e", "f", "g", "h"]
-    assert [(r.feed_pos, r.id, r.valor) for r in found if r.readable] == [(10, 1, "2"), (11, None, None)]
+    assert sorted(r.path for r in found if not r.readable) == ["c", "d", "e", "f", "g", "h", "i", "j", "k"]
+    assert [(r.feed_pos, r.id, r.valor) for r in found if r.readable] == [(10, 1, "2"), (11, None, None), (10, None, "\ufffdx😀")]
+    bad = unreadable_files(files).collect()
+    assert sorted(r.path for r in bad) == ["c", "d", "e", "f", "g", "h", "i", "j", "k"] and all(r.reposta for r in bad)
+
+
+def test_a_large_array_is_handed_on_piece_by_piece(spark):
+    import tracemalloc
+
+    text = "[" + ", ".join('{"id": %d, "observacao": "%s"}' % (i, "x" * 100) for i in range(200_000)) + "]"  # made up for the test
+    tracemalloc.start()
+    assert sum(item["id"] for item in array_items(text)) == 199_999 * 100_000
+    assert tracemalloc.get_traced_memory()[1] < 100_000
+    tracemalloc.stop()
+    at = dt.datetime(2026, 1, 1)
+    files = spark.createDataFrame([("a", at, at, 5, text)], schemas.FEED_FILES)
+    assert parse_feed_files(files).selectExpr("count(*)", "min(feed_pos)", "max(feed_pos)").first() == (200_000, 5, 200_004)
 
 
 def test_a_table_of_several_files_streams_whole(spark, scratch):
@@ -135,7 +240,7 @@ def test_a_table_of_several_files_streams_whole(spark, scratch):
 
 def test_no_stored_ledger_loads_as_empty(spark, scratch):
     assert queries.ledger_load(spark, f"{scratch}/nothing", state_root=f"{scratch}/state").count() == 0
-    assert StateStore(spark, f"{scratch}/state").versions("runs") == ["0"]
+    assert StateStore(spark, f"{scratch}/state").read("runs").count() == 0 and os.path.isdir(f"{scratch}/state/runs")
 
 
 def test_a_failing_transport_settles_as_undelivered_and_sends_once(spark, scratch):

@@ -1,34 +1,13 @@
-"""Landed feeds as JSON arrays and PDFs as a folder read back exactly."""
+"""PDFs as a folder read back exactly, and only a missing folder is empty."""
 
-import datetime as dt
-import json
 import os
 
 from conciliar.operators.attachments import attachment_scan, read_pdf_folder
-from conciliar.sources.feed import read_feed_documents
 from conciliar.sources.tables import Tables
 
 from .conftest import data_dir
 
 
-def test_feed_arrays_keep_order_and_values(spark, scratch):
-    feed = Tables(spark, data_dir("odd")).invoice_feed
-    fetches = sorted({r.fetched_at for r in feed.select("fetched_at").distinct().collect()})[:5]
-    want = []
-    for k, at in enumerate(fetches):
-        rows = sorted(feed.filter(feed.fetched_at == at).drop("fetched_at").collect(), key=lambda r: r.feed_pos)
-        items = [{c: r[c] for c in r.__fields__ if c != "feed_pos"} for r in rows]
-        path = f"{scratch}/fetch-{k}.json"
-        with open(path, "w", encoding="utf-8") as fh:
-            json.dump(items, fh, ensure_ascii=False)
-        stamp = dt.datetime(2026, 1, 1, 7, 0, k).timestamp()
-        os.utime(path, (stamp, stamp))
-        for pos, it in enumerate(items):
-            want.append((pos, *[it[c] for c in items[0]]))
-    got = read_feed_documents(spark, scratch).drop("fetched_at")
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
-
-
 def test_pdf_folder_matches_the_listing(spark, scratch):
     pdfs = Tables(spark, data_dir("odd")).invoice_pdfs.limit(30).collect()
     for r in pdfs:
@@ -54,4 +33,4 @@ def test_only_a_missing_folder_reads_as_empty_state(spark, scratch):
         spark.range(1).select("no_such_column")
     assert not is_missing_path(other.value)
     assert not is_missing_path(RuntimeError("storage unavailable"))
-    assert StateStore(spark, f"{scratch}/fresh").versions("ledger") == []
+    assert StateStore(spark, f"{scratch}/fresh").log() == []
