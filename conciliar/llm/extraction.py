@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from .common import stored
 
 SAMPLE_PAGES = 500
+SAMPLE_BYTES = 100_000
 PASSES = 20
 
 # Elements without readable text, taken whole up to their end tag.
@@ -29,52 +32,115 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that the next of their kind ends, and a paragraph, which any block ends.
+FOLLOWED = frozenset("li dt dd tr td th p".split())
 # Elements beside the main text, by name and by words in their class, id or role.
-ASIDE = frozenset("nav aside footer form menu dialog".split())
+ASIDE = frozenset("nav aside footer menu dialog".split())
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner banners sponsored sponsor promo promotion nav navigation navbar menu menubar breadcrumb "
-    "breadcrumbs sidebar footer comment comments disqus discussion replies cookie cookies consent gdpr notice notices alert popup modal newsletter "
-    "subscribe subscription signup login share sharing social related recommended widget toolbar pagination pager search contentinfo complementary".split()
+    "breadcrumbs sidebar footer cookie cookies consent gdpr popup modal newsletter subscribe subscription signup login sharing toolbar pagination pager contentinfo".split()
 )
+# Words that also name parts of an article; within one they mean nothing.
+OUTSIDE_WORDS = frozenset("discussion notice notices alert share social related recommended widget search complementary".split())
 WORD = "word"
 
 
-def _beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in ASIDE or (name == "header" and not in_article):
-        return True
-    if name in ("body", "html", "article", "main"):
-        return False
-    marks = " ".join("".join(m) for m in MARKS.findall(attributes)) if "=" in attributes else ""
-    return any(w in ASIDE_WORDS for w in re.split(r"[^a-z]+", marks.lower()))
+class Element:
+    """A tag's place in the page: from token ``start`` up to ``end``, and whether its own end tag closed it."""
 
+    __slots__ = ("name", "start", "end", "words", "closed")
 
-def tokens(page: str) -> list[tuple[str, str, bool]]:
-    """A page as (kind, text, labelled): a tag's name (ends with a slash before), or ``word`` with a stretch of text.
+    def __init__(self, name: str, start: int, attributes: str):
+        marks = " ".join("".join(m) for m in MARKS.findall(attributes)) if "=" in attributes else ""
+        self.name, self.start, self.end, self.closed = name, start, start, False
+        self.words = frozenset(re.split(r"[^a-z]+", marks.lower())) if marks else frozenset()
 
-    Texts beside the main text are left out; their tags stay. ``labelled``
-    is true within an article or main element.
-    """
-    out, at, beside, depth, marked = [], 0, "", 0, 0
+
+def parse(page: str) -> tuple[list[tuple[str, str]], list[Element]]:
+    """A page as tokens, a tag's name (ends with a slash before) or ``word`` with a stretch of text, and its elements by start."""
+    out: list[tuple[str, str]] = []
+    elements: list[Element] = []
+    stack: list[Element] = []
+    opened: Counter[str] = Counter()
+
+    def close() -> Element:
+        top = stack.pop()
+        opened[top.name] -= 1
+        top.end = len(out)
+        return top
+
+    at = 0
     for m in TOKEN.finditer(page):
-        if m.start() > at and not beside:
-            out.append((WORD, page[at : m.start()], marked > 0))
+        if m.start() > at:
+            out.append((WORD, page[at : m.start()]))
         at = m.end()
         if not m["name"]:
             continue
-        name, end = m["name"].lower(), bool(m["end"])
-        if name in ("article", "main"):
-            beside = ""  # never part of what stands beside it, even if that wasn't closed
-            marked = max(0, marked - 1) if end else marked + 1
-        elif beside:
-            depth += (name == beside) * (-1 if end else 1)
-            beside = beside if depth else ""
-        elif not end and name not in VOID and _beside(name, m["attributes"], marked > 0):
-            beside, depth = name, 1
-        out.append(("/" + name if end else name, "", marked > 0))
-    if at < len(page) and not beside:
-        out.append((WORD, page[at:], marked > 0))
-    return out
+        name = m["name"].lower()
+        if m["end"]:
+            out.append(("/" + name, ""))
+            if opened[name]:
+                while (last := close()).name != name:
+                    pass
+                last.closed = True
+        else:
+            if stack and stack[-1].name in FOLLOWED and (name == stack[-1].name or stack[-1].name == "p" and name in BLOCKS):
+                close().closed = True
+            if name not in VOID:
+                stack.append(Element(name, len(out), m["attributes"]))
+                elements.append(stack[-1])
+                opened[name] += 1
+            out.append((name, ""))
+    if at < len(page):
+        out.append((WORD, page[at:]))
+    while stack:
+        close()
+    return out, elements
+
+
+def tokens(page: str) -> tuple[list[tuple[str, str, bool]], list[Element]]:
+    """A page's tokens and elements; texts beside the main text are blank, and ``labelled`` is true within an article or main element.
+
+    Comments always stand beside it, even as articles. Other elements do by
+    their name or marks, unless they wrap the text itself: an article or
+    most of the page's words. One without an end tag only counts as far as
+    its first block.
+    """
+    parts, elements = parse(page)
+    words = [0, *accumulate(len(text.split()) for _, text in parts)]
+    whole = [e for e in elements if e.name in ("article", "main") and not e.words & COMMENT_WORDS]
+    starts = [e.start for e in whole]
+    hidden, marked = bytearray(len(parts)), bytearray(len(parts))
+    covered, article = 0, 0  # the ends of the last hidden element and the last article
+    for e in elements:
+        if e.start < covered:
+            continue
+        comment, inside = bool(e.words & COMMENT_WORDS), e.start < article
+        if e.name in ("article", "main") and not comment:
+            if e.end > article:
+                marked[max(e.start, article) : e.end] = b"\1" * (e.end - max(e.start, article))
+                article = e.end
+            continue
+        if not comment:
+            if e.name in ("html", "body") or not (e.name in ASIDE or e.name == "form" or e.words & ASIDE_WORDS or not inside and (e.name == "header" or e.words & OUTSIDE_WORDS)):
+                continue
+            at = bisect_left(starts, e.start)
+            wraps = at < len(starts) and starts[at] < e.end
+            if wraps or e.name not in ASIDE and 2 * (words[e.end] - words[e.start]) > words[-1]:
+                continue
+        end = e.end if e.closed else next((i for i in range(e.start + 1, e.end) if parts[i][0].lstrip("/") in BLOCKS), e.end)
+        hidden[e.start : end] = b"\1" * (end - e.start)
+        covered = end
+    return [(kind, "" if h else text, bool(m and not h)) for (kind, text), h, m in zip(parts, hidden, marked, strict=True)], elements
+
+
+def widened(start: int, end: int, elements: list[Element]) -> tuple[int, int]:
+    """The run from ``start`` to ``end`` with the rest of the article around it, or else of the closest element that holds it all."""
+    around = [e for e in elements if e.start <= start and end <= e.end and e.name not in ("html", "body")]
+    articles = [e for e in around if e.name in ("article", "main")]
+    return ((articles or around)[-1].start, (articles or around)[-1].end) if around else (start, end)
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
@@ -101,10 +167,11 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
     Starts from equal tags and, as long as a page's best run isn't its
     labelled one, moves the weights of what the two don't share. To leave a
     margin for other pages, words count a quarter inside the labelled text
-    and fourfold outside it. The key "" holds the weight of unknown tags.
+    and fourfold outside it. The key "" holds the weight of unknown tags:
+    the mean of the known ones.
     """
     weights = {WORD: 1.0, "": -2.0}
-    samples = [t for t in map(tokens, pages) if any(x[2] for x in t)]
+    samples = [t for t, _ in map(tokens, pages) if any(x[2] for x in t)]
     for _ in range(PASSES):
         wrong = 0
         for sample in samples:
@@ -119,13 +186,16 @@ def learn_weights(pages: Iterable[str]) -> dict[str, float]:
                 weights[kind] = min(-0.01, weights.get(kind, weights[""]) + 0.5 * n)
         if not wrong:
             break
-    return weights
+    known = [w for kind, w in weights.items() if kind not in (WORD, "")]
+    return weights | ({"": sum(known) / len(known)} if known else {})
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The best run's text: blocks in page order, two line ends between them, white space within a block as one space."""
-    parts = tokens(page or "")
+    """The text of the best run and the element around it: blocks in page order, two line ends between them, white space within a block as one space."""
+    parts, elements = tokens(page or "")
     start, end = best_run(_score(t, weights) for t in parts)
+    if start < end:
+        start, end = widened(start, end, elements)
     blocks, own = [], []
     for kind, text, _ in [*parts[start:end], ("p", "", False)]:
         if kind == WORD:
@@ -142,15 +212,17 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 def extract_text(pages: DataFrame, sample: int = SAMPLE_PAGES) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages``, from its whole html.
 
-    Weights are learned from at most ``sample`` pages that mark their main
-    text with an article or main element, chosen by the hash of their ids;
+    Weights are learned from at most ``sample`` pages of up to
+    ``SAMPLE_BYTES`` that mark their main text with an article or main
+    element, chosen by the hash of their ids;
     without any, all tags count alike. Pages are then read where they are,
     without a shuffle. A null or empty html, or one without words, gives an
     empty text; repeated rows stay.
     """
-    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id")
+    short = F.octet_length("html") <= SAMPLE_BYTES
+    marked = pages.filter(short & F.col("html").rlike("(?i)<(article|main)[ >]")).select("page_id")
     chosen = stored(marked.distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample), "extraction")
-    labelled = pages.select("page_id", "html").join(chosen, "page_id").dropDuplicates(["page_id"]).collect()
+    labelled = pages.filter(short).select("page_id", "html").join(chosen, "page_id").dropDuplicates(["page_id"]).collect()
     weights = learn_weights(row.html for row in sorted(labelled, key=lambda row: row.page_id))
 
     @F.pandas_udf("string")

@@ -28,7 +28,11 @@ KEY_BLOCK = re.compile(
 SEPARATOR = re.compile(r"[:=]")
 # What stands before a separator, read backwards from it to the name's first letter.
 NAME = re.compile(r"""\n?:?[ \t]*\]?["'`]?([A-Za-z0-9_.-]*[A-Za-z_])""")
-VALUE = re.compile(r"""[=>]?[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|`([^`\n]*)`|([^\s"'`,;#(){}\[\]<>]+))""")
+# A value without quotes ends at white space, a quote or a bracket, or where a fifth separator would follow, so that a
+# line of nothing but separators is still read in one pass.
+BARE = r"""[^\s"'`,;#(){}\[\]<>:=]++"""
+VALUE = re.compile(rf"""[=>]?[ \t]*(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`|((?::*{BARE}(?:[:=]++{BARE}){{0,3}}+=*)))""")
+VALUE_AHEAD = re.compile(r"""[=>]?[ \t]*:*[^\s,;#(){}\[\]<>:=]""")
 WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 PLACEHOLDER = re.compile(r"\$\{|\{\{|%\(|example|changeme|placeholder|your[_-]|x{4,}|\*{3,}", re.IGNORECASE)
 # How much a word of the target's name says that its literal is a secret.
@@ -39,16 +43,14 @@ SENSITIVE = {
 MIN_SCORE = 5.0
 
 
-def _pairs(text: str) -> list[tuple[str, str, int, int, bool]]:
-    """Name-literal pairs of source and configuration syntax: name, value, its start and end, and whether it was quoted."""
-    found, backwards = [], text[::-1]
+def _names(text: str) -> dict[str, list[int]]:
+    """The names of source and configuration syntax, each with the places where a value is assigned to it."""
+    found: dict[str, list[int]] = {}
+    backwards = text[::-1]
     for sep in SEPARATOR.finditer(text):
-        at = sep.start()
-        name = NAME.match(backwards, len(text) - at)
-        value = name and VALUE.match(text, at + 1)
-        if value:
-            group = value.lastindex
-            found.append((name[1][::-1], value[group], value.start(group), value.end(group), group < 4))
+        name = NAME.match(backwards, len(text) - sep.start())
+        if name and VALUE_AHEAD.match(text, sep.end()):
+            found.setdefault(name[1][::-1], []).append(sep.end())
     return found
 
 
@@ -73,16 +75,11 @@ def named_literals(text: str) -> list[tuple[int, int]]:
     An unquoted value that is itself an assigned name is a reference: its
     literals take on the name it is assigned to as well.
     """
-    pairs = _pairs(text)
-    if not pairs:
-        return []
-    constants: dict[str, list[tuple[str, str, int, int, bool]]] = {}
-    for pair in pairs:
-        constants.setdefault(pair[0], []).append(pair)
+    names = _names(text)
     targets: dict[tuple[int, int], float] = {}
     seen: dict[str, float] = {}
     todo = []
-    for name in constants:
+    for name in names:
         weight = sum(SENSITIVE.get(w, 0.0) for w in {w.lower() for w in WORDS.findall(name)})
         if weight:
             todo.append((name, weight))
@@ -91,11 +88,12 @@ def named_literals(text: str) -> list[tuple[int, int]]:
         if seen.get(name, 0.0) >= weight:
             continue
         seen[name] = weight
-        for _, value, start, end, quoted in constants[name]:
-            if not quoted and value in constants:
-                todo.append((value, weight))
-            elif weight + _literal_score(value) >= MIN_SCORE:
-                targets[start, end] = weight
+        for value in filter(None, (VALUE.match(text, at) for at in names[name])):
+            literal, bare = value[value.lastindex], value.lastindex == 4
+            if bare and literal in names:
+                todo.append((literal, weight))
+            elif weight + _literal_score(literal) >= MIN_SCORE:
+                targets[value.span(value.lastindex)] = weight
     return sorted(targets)
 
 

@@ -4,6 +4,8 @@ import base64
 import hashlib
 import random
 
+import pytest
+
 from conciliar.llm.extraction import best_run, extract_text, learn_weights, main_text
 from conciliar.llm.warc import archive_pages, merge_runs
 
@@ -74,7 +76,37 @@ def test_main_text_leaves_out_what_stands_beside_it(spark):
     assert all(r.n_chars == len(r.text) for r in found)
 
 
+# made up for the test
+P = "<p>" + "An article has many words in each of its paragraphs, as this one shows. " * 3 + "</p>"
+Q = " ".join(P[3:-4].split())
+
+
+@pytest.mark.parametrize(
+    "inside,want",
+    [
+        ("<h2>Top</h2>" + P + "<h3>End</h3>", ["Top", Q, "End"]),
+        (P + "<table>" + "<tr><td>a</td><td>1</td></tr>" * 30 + "</table>", [Q] + ["a", "1"] * 30),
+        ("<ul>" + "<li><a href=x>Link</a></li>" * 9 + "</ul><p>After.</p>" + P, ["Link"] * 9 + ["After.", Q]),
+        (P + "<div><p>Short note.</p></div>", [Q, "Short note."]),
+        ('<h2 id="related-work">Related</h2>' + P + '<section id="discussion"><h2>Discussion</h2>' + P + "</section>", ["Related", Q, "Discussion", Q]),
+        (P + '<p class="ad">Buy this<p>Next one.' + P, [Q, "Next one.", Q]),
+        (P + '<div class="comments"><article><p>A reader said many nice words here, again and again.</p></article></div>', [Q]),
+    ],
+)
+def test_no_part_of_an_article_is_lost(inside, want):
+    weights = learn_weights([PAGE.format(open="<article>", close="</article>")])
+    page = f"<html><body><nav><ul><li>Home</ul></nav><article>{inside}</article><article class='comment'><p>I liked this a lot, as did all of my friends.</p></article><footer>x</footer></body></html>"
+    assert main_text(page, weights).split("\n\n") == want
+
+
+def test_wrappers_around_the_whole_text_are_not_beside_it():
+    weights = learn_weights([PAGE.format(open="<article>", close="</article>")])
+    assert main_text(f"<body><form>{P}{P}</form></body>", weights) == f"{Q}\n\n{Q}"
+    assert main_text(f'<body><div class="has-sidebar">{P}<div class="sidebar">side</div></div></body>', weights) == Q
+
+
 def test_unclosed_tags_are_read_in_one_pass():
+    assert main_text('<div class="ad">' * 50_000 + "<p>some words", learn_weights([])) == "some words"
     weights = learn_weights([])
     assert main_text("<div " * 200_000 + "<p>some words", weights) == "some words"
     assert main_text("<p>some words <script " + '<a "' * 200_001, weights) == "some words"
