@@ -25,7 +25,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 VOCABULARY_TERMS = 500_000
 BLOCK_TERMS = 1024
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 
 COUNTS = "lang string, source string, place long, n long"
 
