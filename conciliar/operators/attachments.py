@@ -58,6 +58,7 @@ def attachment_files(pdfs: DataFrame) -> DataFrame:
         month.alias("mes_referencia"),
         file_name(unit, month).alias("nome_arquivo_fatura"),
         "content",
+        "path",
     )
 
 
@@ -72,23 +73,25 @@ def attachment_scan(pdfs: DataFrame) -> DataFrame:
     )
 
 
-def attachment_join(decisions: DataFrame, files: DataFrame, narrow_files: bool = False) -> DataFrame:
+def attachment_join(decisions: DataFrame, pdfs: DataFrame) -> DataFrame:
     """Decisions that need a PDF, with the matching file's name and encoded content.
 
-    ``files`` is the output of ``attachment_files``; without a file both
-    columns are null. Content is encoded after the join, so only for files
-    a decision needs. With ``narrow_files`` the archive is first cut down to
-    the needed keys; up to the broadcast threshold of those keys its content
-    is then never shuffled. That reads the decisions twice, so it suits
-    stored decisions; over decisions still to be computed it would parse
-    the pages twice.
+    Without a file both columns are null. Files are matched by their paths
+    alone. The matches are then sorted by path and kept, and each of their
+    partitions, which Spark holds to its advisory size, is sent to where its
+    range of paths is read. So file contents never cross the network, and
+    the archive is read once, where a decision needs it.
     """
     key = ["gen", "nova_uc", "data_referencia"]
-    need = decisions.filter("pdf")
-    f = files.select("gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"), "nome_arquivo_fatura", "content")
-    if narrow_files:
-        f = f.join(need.select(*key), key, "left_semi")
-    return need.join(f, key, "left").withColumn("arquivo_fatura", _encoded(F.col("content"))).drop("content")
+    names = attachment_files(pdfs).select("gen", "nova_uc", F.col("mes_referencia").alias("data_referencia"), "nome_arquivo_fatura", "path")
+    matched = decisions.filter("pdf").join(names, key, "left").repartitionByRange("path").checkpoint()
+    slices = matched.filter("path is not null").groupBy(F.spark_partition_id()).agg(F.min("path").alias("a"), F.max("path").alias("b")).collect()
+    found = matched.filter("path is null").withColumn("arquivo_fatura", F.lit(None).cast("string"))
+    for s in slices:
+        within = F.col("path").between(s.a, s.b)
+        files = pdfs.filter(within).select("path", _encoded(F.col("content")).alias("arquivo_fatura"))
+        found = found.unionByName(files.join(F.broadcast(matched.filter(within)), "path"))
+    return found.drop("path")
 
 
 def attachment_alerts(decisions: DataFrame, files: DataFrame) -> DataFrame:

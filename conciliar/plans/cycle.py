@@ -113,10 +113,7 @@ class Cycle:
 
     @cached_property
     def attached(self) -> DataFrame:
-        # stored decisions are cheap to read twice, so the file archive is
-        # narrowed to the needed keys before it meets them
-        stored = getattr(self, "decisions_path", None) is not None
-        return att.attachment_join(self.decisions, self.files, narrow_files=stored)
+        return att.attachment_join(self.decisions, self.t.invoice_pdfs)
 
     @cached_property
     def answers(self) -> DataFrame:
@@ -145,7 +142,6 @@ class Cycle:
         A replayed batch adopts the decisions its first run recorded, so it
         neither parses pages nor decides a second time.
         """
-        self.decisions_path = path
         self.__dict__["decisions"] = self.spark.read.parquet(path)
         for name in ("attached", "settled", "outcomes", "rollup"):
             self.__dict__.pop(name, None)

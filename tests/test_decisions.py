@@ -1,8 +1,14 @@
 """The gate and every line of the decision table, on made-up tables."""
 
+import base64
+import datetime as dt
+import decimal
+
 import pytest
 
+from conciliar.operators.reports import state_report
 from conciliar.plans import queries
+from conciliar.sources.tables import Tables
 
 from . import tables as tb
 
@@ -117,3 +123,51 @@ def test_delivery_failures_counts_answers_and_final_codes(spark, scratch):
         ("criar", 200): (True, 2, 2, 2),
         ("atualizar", 422): (False, 1, 1, 1),
     }
+
+
+def test_each_step_of_a_decision_by_hand(spark, scratch):
+    """One unit with a card per month: a new, an overdue, a scheduled and an unlisted invoice."""
+    unit = "20000001"
+    feed = [
+        tb.feed_row(1, unit, "pendente", "01/2026"), tb.feed_row(2, unit, "vencida", "12/2025", valor="10.5", due="2026-01-10"),
+        tb.feed_row(3, unit, "agendado", "11/2025"), tb.feed_row(4, unit, "a_vencer", "10/2025", valor="7"),
+    ]
+    cards = [
+        tb.card("red", "Janeiro", "2026", "R$ 1.182,19", "10/02/2026"), tb.card("red", "Dezembro", "2025", "R$ 10,50", "11/01/2026"),
+        tb.card("green", "Novembro", "2025", "R$ --", "n/d"), tb.card("red", "Janeiro", "2026", "R$ 9,99", "10/02/2026"),
+    ]
+    pdf = tb.pdf_row(unit, "12_2025")
+    d = tb.build(scratch, feed=feed, pages=[tb.page_row(7, unit, tb.page_html(*cards))], pdfs=[pdf])
+    found = lambda name, *a: sorted(map(tuple, getattr(queries, name)(spark, d, *a).collect()))
+    money, day = decimal.Decimal, dt.date
+    assert found("card_match") == [(1, 7, 0), (2, 7, 1), (3, 7, 2), (4, 7, None)]
+    assert found("reconcile_pending") == [(1, "criada", money("1182.19"), day(2026, 2, 10), "vencida")]
+    assert found("reconcile_changes") == [
+        (2, money("10.50"), money("10.50"), day(2026, 1, 10), day(2026, 1, 11), "vencida", False, True, False, "atualizada")
+    ]
+    assert found("reconcile_scheduled") == [(3, "paga", "situacao_alterada")]
+    months = ["01/2026", "12/2025", "11/2025", "01/2026"]
+    trail = [(r.id, r.tarefa, r.meses_vistos, r.card_pos, r.valor_anterior, r.valor_novo, r.resultado) for r in queries.audit_trail(spark, d).orderBy("id").collect()]
+    assert trail[1:] == [
+        (2, "fatura_vencida", months, 1, "10.5", money("10.50"), "atualizada"), (3, "fatura_agendado", months, 2, "182.19", None, "situacao_alterada"),
+        (4, "fatura_a_vencer", months, None, "7", None, "nao_encontrada"),
+    ]
+    files = {r.id: (r.nome_arquivo_fatura, r.arquivo_fatura) for r in queries.attachment_join(spark, d).collect()}
+    assert files == {1: (None, None), 2: (f"fatura_{unit}_12/2025.pdf", base64.b64encode(pdf["content"]).decode())}
+
+
+def test_a_report_by_hand(spark, scratch):
+    at = dt.datetime(2026, 2, 10, 8)
+    ledger = [tb.ledger_row(1, "20000001", "sucesso", processed=at, tipo="criada"), tb.ledger_row(2, "20000002", "erro", processed=at), tb.ledger_row(3, "20000003", "sucesso", processed=at + dt.timedelta(days=1))]
+    run = {"id": 1, "data_execucao": at.date(), "cnpj_geradora": tb.CNPJ, "nova_uc": "20000001", "total_faturas": 1, "status_execucao": "completo", "data_hora_inicio": at}
+    d = tb.build(scratch, ledger=ledger, runs=[run, run | {"id": 2, "status_execucao": "falha"}])
+    paths = {r.secao: (r.caminho, r.linhas) for r in queries.report_export(spark, d, out_root=f"{scratch}/out").collect()}
+    assert {k: n for k, (_, n) in paths.items()} == {"resumo": 1, "operacoes": 2, "geradoras": 1, "faturas": 2, "execucoes": 1}
+    read = lambda part: [tuple(r) for r in spark.read.parquet(paths[part][0]).collect()]
+    assert paths["resumo"][0].endswith("/relatorio_faturas_10022026/resumo") and read("resumo")[0][2:] == (2, 1, 1, "50.0%")
+    assert sorted(read("operacoes")) == [(1, "Não registrado", 1), (2, "criada", 1)] and read("geradoras") == [(tb.CNPJ, 2, 1, 1, "50.0%")]
+    # of runs that start together the higher id counts, and a cycle's run before any given one
+    runs = spark.createDataFrame([(at.date(), tb.GEN, "20000001", at, s, i, c) for s, i, c in (("completo", 1, 1), ("falha", 2, 1))], "data_execucao date, cnpj_geradora string, nova_uc string, data_hora_inicio timestamp_ntz, status_execucao string, id long, ciclo long")
+    for given, want in ((runs, 0), (runs.orderBy("id", ascending=False), 0), (runs.unionByName(runs.filter("id = 1").selectExpr("* except (id, ciclo)", "cast(null as long) id", "2l ciclo")), 1)):
+        (row,) = state_report(Tables(spark, d).ledger, given, "2026-02-10").collect()
+        assert (row.processadas, row.sucesso, row.erro, row.ucs, row.ucs_completas) == (2, 1, 1, 1, want)

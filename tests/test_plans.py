@@ -20,7 +20,8 @@ def plan_of(spark, name):
 @pytest.mark.parametrize("name", DECISION_JOBS)
 def test_decisions_parse_each_page_once_and_nothing_else_in_python(spark, name):
     plan = plan_of(spark, name)
-    assert plan.count("MapInArrow") == 1
+    # files are attached to stored decisions, whose pages were parsed before
+    assert plan.count("MapInArrow") == (name != "payload_full")
     for python_op in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
         assert python_op not in plan
 
@@ -61,3 +62,8 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert one == many
+
+
+def test_file_contents_are_not_shuffled(spark):
+    plan = plan_of(spark, "attachment_join")
+    assert "content" in plan and "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
