@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from conciliar import schemas
 from conciliar.operators import feed as fd
-from conciliar.operators import ledger as lg
 from conciliar.operators.reports import stored_runs
 from conciliar.plans import queries
 from conciliar.plans.cycle import DEFAULT_AS_OF
