@@ -115,3 +115,34 @@ def card_match(invoices: DataFrame, pages: DataFrame, cards_by_page: DataFrame)
         first["situacao"].alias("situacao_card"),
         F.transform(cartoes, lambda c: c["mes_referencia"]).alias("meses_vistos"),
     )
+
+
+def month_cards(cards: DataFrame) -> DataFrame:
+    """Per page, the first card of every readable month, as one array ``cartoes`` of month and values."""
+    card = F.struct("mes_referencia", "situacao", "valor", "vencimento")
+    return first_cards(cards).groupBy("page_id").agg(F.collect_list(card).alias("cartoes"))
+
+
+def card_history(captures: DataFrame) -> DataFrame:
+    """Every card that appeared, changed or vanished between a unit's consecutive captures.
+
+    ``captures`` holds the readable captures (``page_id``, ``gen``,
+    ``nova_uc``, ``captured_at``) with the ``cartoes`` of ``month_cards``.
+    Each is compared with the unit's capture before it, array with array; a
+    capture that was landed twice differs in nothing from its copy.
+    """
+    w = Window.partitionBy("gen", "nova_uc").orderBy("captured_at", "page_id")
+    pairs = captures.withColumn("antes", F.coalesce(F.lag("cartoes").over(w), F.array().cast(captures.schema["cartoes"].dataType)))
+    news = F.expr("""
+        concat(
+            transform(
+                filter(cartoes, c -> not exists(antes, a -> a <=> c)),
+                c -> struct(c.mes_referencia, if(exists(antes, a -> a.mes_referencia = c.mes_referencia), 'mudou', 'apareceu') AS mudanca, c.situacao, c.valor, c.vencimento)
+            ),
+            transform(
+                filter(antes, a -> not exists(cartoes, c -> c.mes_referencia = a.mes_referencia)),
+                a -> struct(a.mes_referencia, 'sumiu' AS mudanca, string(null) AS situacao, cast(null AS decimal(18,2)) AS valor, date(null) AS vencimento)
+            )
+        )""")
+    rows = pairs.select("page_id", "gen", "nova_uc", "captured_at", F.explode(news).alias("n"))
+    return rows.select("page_id", "n.mes_referencia", "gen", "nova_uc", "captured_at", "n.mudanca", "n.situacao", "n.valor", "n.vencimento")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import analytics as an
 from ..operators import attachments as att
+from ..operators import audits as au
 from ..operators import feed as fd
 from ..operators import ledger as lg
 from ..operators import pages as pg
@@ -544,6 +545,34 @@ def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.control_totals(_portal_cards(c), fd.latest_observations(c.t.invoice_feed), c.latest)
 
 
+# ---- checks across tables --------------------------------------------------
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contradictions between ledger, delivery answers and feed."""
+    t = Tables(spark, tables_dir)
+    return au.delivery_audit(t.receipts, t.ledger, t.invoice_feed)
+
+
+def overlooked_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled invoices whose portal card has changed since; only their pages are parsed."""
+    c = Cycle(spark, tables_dir)
+    settled = au.settled_on_newer_page(lg.ledger_typed(c.ledger), c.latest, c.t.portal_pages)
+    html = c.t.portal_pages.join(settled.select("page_id"), "page_id", "left_semi")
+    return au.overlooked_changes(settled, pg.card_normalize(extract_cards(html)))
+
+
+def pending_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each unfinished ledger row is unfinished."""
+    c = Cycle(spark, tables_dir)
+    return au.pending_reasons(c.ledger, c.t.invoice_feed, c.t.generators, c.latest)
+
+
+def amount_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open invoices against the usual amount of their unit."""
+    c = Cycle(spark, tables_dir)
+    return au.amount_deviation(c.current, c.t.invoice_feed)
+
+
 def report_export(spark: SparkSession, tables_dir: str, inicio: str = REPORT_DAY, fim: str = REPORT_DAY, out_root: str | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
     return export_report(t.ledger, lg.runs_upsert(t.unit_runs), inicio, fim, out_root or run_dir(spark, "reports"))
@@ -584,6 +613,11 @@ def receipts_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.receipts_stream_latest(spark, table_stream(tables_dir, "receipts"), run_dir(spark, "receipts_stream"))
 
 
+def card_history_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When every portal card appeared, changed or vanished, kept as page captures land."""
+    return ss.card_history_stream(spark, table_stream(tables_dir, "portal_pages"), run_dir(spark, "card_history"))
+
+
 def status_transitions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.status_transitions_stream(spark, table_stream(tables_dir, "invoice_feed"), run_dir(spark, "transitions_stream"))
 

@@ -130,6 +130,9 @@ RAW_CARDS = _schema(
     ("vencimento_texto", S, True),
 )
 
+# The values a card shows for one billing month.
+CARD = _schema(("mes_referencia", S, True), ("situacao", S, True), ("valor", MONEY, True), ("vencimento", D, True))
+
 WORKLIST_ENTRY = _schema(
     ("id", L, True),
     ("nova_uc", S, True),

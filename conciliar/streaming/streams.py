@@ -23,14 +23,16 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .. import schemas
 from ..functions.text import is_blank
 from ..operators import feed as fd
 from ..operators import ledger as lg
+from ..operators import pages as pg
 from ..operators import settle as st
 from ..sources import feed as feed_io
+from ..sources.pages import card_extract
 from ..sources.tables import is_missing_path, write_id
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -323,6 +325,39 @@ def status_transitions_stream(spark: SparkSession, source: str, root: str, glob:
     return status_transitions(read_log(spark, f"{root}/sightings", _SIGHTING))
 
 
+# ---- card history ---------------------------------------------------------
+
+_CAPTURE = StructType(
+    [
+        schemas.StructField("page_id", schemas.L, True),
+        schemas.StructField("gen", schemas.S, True),
+        schemas.StructField("nova_uc", schemas.S, True),
+        schemas.StructField("captured_at", schemas.TS, True),
+        schemas.StructField("cartoes", ArrayType(schemas.CARD), True),
+        schemas.StructField("lote", schemas.L, True),
+    ]
+)
+
+
+def captures_batch(root: str) -> BatchFn:
+    """Per batch: its readable captures, each parsed once, with the first card of every month."""
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        readable = batch.filter(pg.page_state(F.col("html"), F.col("url")) == "ok")
+        cards = pg.month_cards(pg.card_normalize(card_extract(readable)))
+        captures = pg.label_pages(readable).drop("estado").join(cards, "page_id", "left")
+        none = F.array().cast(_CAPTURE["cartoes"].dataType)
+        write_batch(captures.withColumn("cartoes", F.coalesce("cartoes", none)), f"{root}/captures", batch_id)
+
+    return fn
+
+
+def card_history_stream(spark: SparkSession, source: str, root: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The history of every portal card over all captures landed so far; a late capture takes its place by time."""
+    run_available(read_stream(spark, source, schemas.PORTAL_PAGES, glob, max_files), captures_batch(root), f"{root}/_checkpoint")
+    return pg.card_history(read_log(spark, f"{root}/captures", _CAPTURE).drop("lote"))
+
+
 # ---- funnel -------------------------------------------------------------
 
 _FUNNEL_PART = StructType(
