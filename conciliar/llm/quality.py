@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -13,7 +15,10 @@ from .common import stored
 
 TERMS = 1024
 REPEATS = 4
-DIMENSIONS = 32
+WORDS = 1024
+WORD_WEIGHT = 0.5
+WIDTH = TERMS + REPEATS + WORDS
+DIMENSIONS = 64
 NEIGHBOURS = 15
 SAMPLE_PER_LABEL = 1000
 THRESHOLD = 0.3
@@ -28,8 +33,8 @@ CLASSES = np.array(
 
 
 def terms(text: str | None) -> np.ndarray:
-    """The term weights of a whole text: its class trigrams, and its shares of repeated words and phrases."""
-    out = np.zeros(TERMS + REPEATS, np.float32)
+    """The term weights of a whole text: its class trigrams, its shares of repeated words and phrases, and its words by hash."""
+    out = np.zeros(WIDTH, np.float32)
     if not text:
         return out
     b = CLASSES[np.frombuffer(text.encode(), np.uint8)].astype(np.int32)
@@ -38,14 +43,18 @@ def terms(text: str | None) -> np.ndarray:
         out[:TERMS] = np.sqrt(np.bincount((code * 40503 >> 4) % TERMS, minlength=TERMS) / len(code))
     words = text.split()
     if words:
+        counted = Counter(words)
+        places = np.fromiter((crc32(w.lower().encode()) % WORDS for w in counted), np.int64, len(counted))
+        shares = np.bincount(places, np.fromiter(counted.values(), np.float64, len(counted)), WORDS) / len(words)
+        out[TERMS + REPEATS :] = WORD_WEIGHT * np.sqrt(shares)
         following = words[1:]
         counts = (
             sum(map(eq, words, following)),
-            len(words) - len(set(words)),
+            len(words) - len(counted),
             max(0, len(following) - len(set(zip(words, following, strict=False)))),
             max(0, len(words) - 2 - len(set(zip(words, following, words[2:], strict=False)))),
         )
-        out[TERMS:] = np.array(counts, np.float32) / len(words)
+        out[TERMS : TERMS + REPEATS] = np.array(counts, np.float32) / len(words)
     return out
 
 
@@ -55,7 +64,7 @@ class NeighbourVote:
     def __init__(self, weights: np.ndarray, labels: np.ndarray):
         self.labels = labels.astype(np.float32)
         self.prior = float(labels.mean()) if len(labels) else 0.5
-        self.mean = weights.mean(axis=0) if len(labels) else np.zeros(TERMS + REPEATS, np.float32)
+        self.mean = weights.mean(axis=0) if len(labels) else np.zeros(WIDTH, np.float32)
         centred = (weights - self.mean).astype(np.float64)
         self.axes = np.linalg.eigh(centred.T @ centred)[1][:, -DIMENSIONS:].astype(np.float32)
         self.vectors = self._latent(weights)
@@ -95,7 +104,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> N
 
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", weights("text").alias("w")).toPandas()
     rows = rows.sort_values(["doc_id", "quality"], kind="stable")
-    matrix = np.stack(rows["w"].to_list()) if len(rows) else np.zeros((0, TERMS + REPEATS), np.float32)
+    matrix = np.stack(rows["w"].to_list()) if len(rows) else np.zeros((0, WIDTH), np.float32)
     return NeighbourVote(matrix.astype(np.float32), rows["quality"].to_numpy(np.float32))
 
 
