@@ -138,7 +138,11 @@ def mixed(docs: DataFrame, power: float = POWER) -> DataFrame:
     columns = F.struct(*[F.col(c) for c in docs.columns]).alias("row")
     rows = _in_lanes(docs.select("doc_id", "source", columns), lanes).join(ranges, "lane")
     rows = rows.withColumn("at", F.expr("element_at(filter(ranges, r -> r.hash <= hash), -1)")).select("lane", "hash", "row", "at.part", "at.first")
-    order = Window.partitionBy("part", "lane").orderBy("hash")
-    rows = rows.repartitionByRange(parts, "part").withColumn("number", F.col("first") + F.row_number().over(order) - 1)
-    rows = rows.withColumn("block", block).join(F.broadcast(slots), ["lane", "block"])  # keeps the rows in their partitions
+    # the timetable travels with the rows: each partition gets the slots of its own blocks alone
+    timetable = slots.withColumn("part", F.expr(f"slot div {length}").cast("int"))
+    rows = rows.unionByName(timetable, allowMissingColumns=True).repartitionByRange(parts, "part")
+    order = Window.partitionBy("part", "lane").orderBy(F.col("hash").asc_nulls_last())
+    rows = rows.withColumn("number", F.col("first") + F.row_number().over(order) - 1).withColumn("block", F.coalesce("block", block))
+    rows = rows.withColumn("slot", F.max("slot").over(Window.partitionBy("part", "lane", "block"))).filter(F.col("row").isNotNull())
+    # rows without a slot repeat an id whose first copies end the partition before, so they come first
     return rows.sortWithinPartitions("slot", "hash").select("row.*")
