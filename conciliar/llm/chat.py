@@ -112,31 +112,29 @@ def _opening(state: int) -> str:
 CLOSING = "<|im_end|>\n"
 
 
-def render(before: int, state: int, text: str | None, ends: bool) -> tuple[str, str]:
-    """What happened to a message, and its piece of the chat; the pieces of a chat in order are the whole."""
+def render(before: int, state: int, ends: bool) -> tuple[str, str, str]:
+    """What happened to a message, and what goes before and after its text; the pieces of a chat in order are the whole."""
     merged = before == state
     inserted = INSERTED.get((before, state))
-    piece = "\n" if merged else (CLOSING if before else "") + (_opening(inserted) + CLOSING if inserted else "") + _opening(state)
-    piece += text or ""
-    if ends:
-        piece += CLOSING + (_opening(2) + CLOSING if state == 1 else "")
-    return "merge" if merged else "insert" if inserted or (ends and state == 1) else "keep", piece
+    opening = "\n" if merged else (CLOSING if before else "") + (_opening(inserted) + CLOSING if inserted else "") + _opening(state)
+    closing = CLOSING + (_opening(2) + CLOSING if state == 1 else "") if ends else ""
+    return "merge" if merged else "insert" if inserted or (ends and state == 1) else "keep", opening, closing
 
 
 def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, starts in sorted_groups(batches, ["segment", "conv_id"]):
-        roles, texts, entry, leave, last = (table.column(c).to_pylist() for c in ("role", "text", "entry", "leave", "last"))
-        new, repairs, pieces = [], [], []
+        roles, entry, leave, last = (table.column(c).to_pylist() for c in ("role", "entry", "leave", "last"))
+        rows = []
         for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
             before = entry[a]
             for i, state in enumerate(repair(roles[a:b], before, leave[a]), a):
-                what, piece = render(before, state, texts[i], last[a] and i == b - 1)
-                new.append(ROLES[state - 1])
-                repairs.append(what if roles[i] == ROLES[state - 1] else "relabel" if what == "keep" else f"relabel, {what}")
-                pieces.append(piece)
+                what, opening, closing = render(before, state, last[a] and i == b - 1)
+                new = ROLES[state - 1]
+                rows.append((new, what if roles[i] == new else "relabel" if what == "keep" else f"relabel, {what}", opening, closing))
                 before = state
-        kept = [table.column(c).combine_chunks() for c in ("conv_id", "position", "turn", "role")]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(new, pa.string()), pa.array(repairs, pa.string()), pa.array(pieces, pa.string())], names=["conv_id", "position", "turn", "role", "new_role", "repair", "rendered"])
+        kept = [table.column(c).combine_chunks() for c in ("conv_id", "position", "turn", "role", "mark")]
+        found = [pa.array(c, pa.string()) for c in zip(*rows, strict=True)]
+        yield pa.RecordBatch.from_arrays([*kept, *found], names=["conv_id", "position", "turn", "role", "mark", "new_role", "repair", "opening", "closing"])
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
@@ -155,17 +153,23 @@ def format_chats(messages: DataFrame) -> DataFrame:
     conv_id are one chat. An empty table gives an empty result. A chat of
     any length is cut into segments of at most ``SEGMENT_ROWS`` messages;
     the states between them follow from each segment's costs alone, so no
-    task holds a whole long chat.
+    task holds a whole long chat. All this works on ids and roles; the texts
+    are shuffled once, to join their messages at the end.
     """
     job = "chat"
     rows = messages.select(F.coalesce("conv_id", F.lit(UNNAMED)).alias("conv_id"), F.col("turn").cast("long"), "role", "text")
-    order = [F.col("conv_id"), F.col("turn"), F.col("role"), F.xxhash64("text")]
-    placed = global_position(rows, order, "position").withColumn("segment", F.expr(f"position div {SEGMENT_ROWS}"))
+    # equal messages of a chat share a mark, and any of their texts will do
+    rows = rows.withColumn("mark", F.xxhash64(F.isnull("turn"), F.isnull("role"), "turn", "role", "text"))
+    order = [F.col("conv_id"), F.col("turn"), F.col("role"), F.col("mark")]
+    placed = global_position(rows.drop("text"), order, "position").withColumn("segment", F.expr(f"position div {SEGMENT_ROWS}"))
     placed = stored(placed, job)
     within = ["segment", "conv_id"]
     sorted_ = lambda df, keys: df.repartition(keys[0]).sortWithinPartitions(*keys)
     costs = sorted_(placed.select(*within, "position", "role"), [*within, "position"]).mapInArrow(_run_costs, "segment long, conv_id long, costs array<double>")
     between = sorted_(costs, ["conv_id", "segment"]).mapInArrow(_join_segments, "segment long, conv_id long, entry int, leave int, last boolean")
     every = placed.join(stored(between, job), within)
-    rendered = sorted_(every, [*within, "position"]).mapInArrow(_render, "conv_id long, position long, turn long, role string, new_role string, repair string, rendered string")
-    return rendered.withColumn("conv_id", F.nullif("conv_id", F.lit(UNNAMED)))
+    columns = "conv_id long, position long, turn long, role string, mark long, new_role string, repair string, opening string, closing string"
+    repaired = sorted_(every, [*within, "position"]).mapInArrow(_render, columns)
+    texts = rows.select("conv_id", "mark", "text").dropDuplicates(["conv_id", "mark"])
+    rendered = F.concat("opening", F.coalesce("text", F.lit("")), "closing").alias("rendered")
+    return repaired.join(texts, ["conv_id", "mark"]).select(F.nullif("conv_id", F.lit(UNNAMED)).alias("conv_id"), "position", "turn", "role", "new_role", "repair", rendered)
