@@ -58,6 +58,15 @@ def terms(text: str | None) -> np.ndarray:
     return out
 
 
+def principal_axes(centred: np.ndarray, rounds: int = 8) -> np.ndarray:
+    """The ``DIMENSIONS`` directions of greatest variance, by subspace iteration: no matrix of terms by terms is built."""
+    basis = np.random.default_rng(0).normal(size=(centred.shape[1], DIMENSIONS + 16)).astype(np.float32)
+    for _ in range(rounds):
+        basis = np.linalg.qr(centred.T @ (centred @ basis))[0]
+    turn = np.linalg.svd(centred @ basis, full_matrices=False)[2]
+    return basis @ turn[:DIMENSIONS].T
+
+
 class NeighbourVote:
     """Labelled vectors in the latent space of their own terms; a fixed number of rows, whatever the corpus."""
 
@@ -65,8 +74,7 @@ class NeighbourVote:
         self.labels = labels.astype(np.float32)
         self.prior = float(labels.mean()) if len(labels) else 0.5
         self.mean = weights.mean(axis=0) if len(labels) else np.zeros(WIDTH, np.float32)
-        centred = (weights - self.mean).astype(np.float64)
-        self.axes = np.linalg.eigh(centred.T @ centred)[1][:, -DIMENSIONS:].astype(np.float32)
+        self.axes = principal_axes(weights - self.mean)
         self.vectors = self._latent(weights)
 
     def _latent(self, weights: np.ndarray) -> np.ndarray:
@@ -98,14 +106,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> N
     by_hash = [known.filter(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
     chosen = stored(by_hash[0].union(by_hash[1]), "quality")
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def weights(texts: pd.Series) -> pd.Series:
-        return pd.Series([terms(t) for t in texts], dtype=object)
+        return pd.Series([terms(t).tobytes() for t in texts], dtype=object)
 
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "quality", weights("text").alias("w")).toPandas()
     rows = rows.sort_values(["doc_id", "quality"], kind="stable")
-    matrix = np.stack(rows["w"].to_list()) if len(rows) else np.zeros((0, WIDTH), np.float32)
-    return NeighbourVote(matrix.astype(np.float32), rows["quality"].to_numpy(np.float32))
+    matrix = np.frombuffer(b"".join(rows["w"]), np.float32).reshape(-1, WIDTH)
+    return NeighbourVote(matrix, rows["quality"].to_numpy(np.float32))
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> DataFrame:
