@@ -194,7 +194,7 @@ def run_cycle(
         listed = seen.join(cycle.current.select("id"), "id", "left_semi")
         wl.write_worklists(wl.worklist_lines(wl.worklist_entries(listed, lg.ts_lit(as_of))), f"{state_root}/worklists")
         outbox = ob.write_outbox(ob.build_outbox(cycle.attached, cycle.decisions, lote, as_of[:19]), state_root)
-        sent = ob.deliver(outbox, transport) if transport is not None else ob.recorded_answers(outbox, t.receipts, lote)
+        sent = ob.deliver(outbox, transport, log=f"{state_root}/sent/{ciclo}") if transport is not None else ob.recorded_answers(outbox, t.receipts, lote)
         receipts = kept(sent, f"{path}/receipts")
         store.note(ciclo, lote, "respostas", as_of, f"{path}/receipts")
     answers = ob.answers_by_id(receipts)

@@ -256,6 +256,30 @@ def test_a_failing_transport_settles_as_undelivered_and_sends_once(spark, scratc
     assert open(f"{log}/k1").read() == "x"
 
 
+def test_a_send_log_keeps_messages_from_going_out_twice(spark, scratch):
+    calls = f"{scratch}/calls"
+    outbox = ob.write_outbox(spark.createDataFrame([("l", f"k{i}", i, "criar", "{}") for i in range(6)], ob.OUTBOX).repartition(3), scratch)
+
+    def transport(messages: pd.DataFrame) -> pd.DataFrame:
+        with open(calls, "a") as f:
+            f.writelines(f"{k}\n" for k in messages.message_key)
+        if "k4" in set(messages.message_key) and not os.path.exists(f"{scratch}/well"):
+            os._exit(1)  # the executor is lost after sending, before the answers are in
+        return messages[["message_key"]].assign(status_code=200, response="ok")
+
+    with pytest.raises(Exception):
+        ob.deliver(outbox, transport, log=f"{scratch}/sent").collect()
+    lost = set(open(calls).read().split())
+    assert "k4" in lost
+    open(f"{scratch}/well", "w").close()
+    again = ob.deliver(outbox, transport, log=f"{scratch}/sent")
+    for _ in range(2):  # nor does reading the answers twice send anything
+        found = {r.message_key: (r.id, r.status_code, r.response) for r in again.collect()}
+        assert len(found) == 6 and found["k4"] == (4, None, ob.LOST)
+        assert all(status == 200 or (key in lost and text == ob.LOST) for key, (_, status, text) in found.items())
+    assert sorted(open(calls).read().split()) == [f"k{i}" for i in range(6)]
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_search_cycle_counts_are_settled_once(spark, folder):
     found = queries.search_cycle(spark, data_dir(folder)).collect()
