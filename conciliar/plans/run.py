@@ -8,7 +8,7 @@ taken up again:
 1. new feed rows (unusable ones go to quarantine) and new portal pages,
    whose cards are parsed once and kept;
 2. its decisions, once, so that a rerun adopts them;
-3. worklist documents, then outbox messages, then their answers, once;
+3. worklists that changed, then outbox messages, then their answers, once;
 4. its unit runs, then the ledger rows it inserted or settled, then the
    invoices it leaves open. Its last entry in the log marks it done: a
    replay finds that and changes nothing, so no attempt is counted twice.
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..functions.text import digits
 from ..operators import feed as fd
 from ..operators import ledger as lg
 from ..operators import pages as pg
@@ -192,7 +193,11 @@ def run_cycle(
         receipts = spark.read.schema(ob.RECEIPT).parquet(steps["respostas"])
     else:
         listed = seen.join(cycle.current.select("id"), "id", "left_semi")
-        wl.write_worklists(wl.worklist_lines(wl.worklist_entries(listed, lg.ts_lit(as_of))), f"{state_root}/worklists")
+        looked_at = seen if scope is None else seen.join(scope.select("gen"), digits("cnpj_geradora") == F.col("gen"), "left_semi")
+        lines = wl.worklist_lines(wl.worklist_entries(listed, lg.ts_lit(as_of)))
+        lists = kept(wl.changed_lists(lines, looked_at, store.newest("listas", before=ciclo)), f"{path}/lists")
+        wl.write_worklists(lists.select(*lines.columns).withColumn("fetched_at", lg.ts_lit(as_of)), f"{state_root}/worklists")
+        store.add("listas", lists, ciclo)
         outbox = ob.write_outbox(ob.build_outbox(cycle.attached, cycle.decisions, lote, as_of[:19]), state_root)
         sent = ob.deliver(outbox, transport, log=f"{state_root}/sent/{ciclo}") if transport is not None else ob.recorded_answers(outbox, t.receipts, lote)
         receipts = kept(sent, f"{path}/receipts")

@@ -8,6 +8,9 @@ lines, one line per unit of a document, under
 instead of one per generator. A rerun of a fetch writes a newer
 ``escrita`` and readers take only the newest one per fetch, so the rerun
 replaces the fetch's documents without anything being deleted.
+
+Cycles on stored state write only the lists that changed, told by a digest of
+each unit's list; ``current_lists`` reads the latest list of every unit.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ ENTRY_COLUMNS = [
     "fetched_at", "arquivo", "nova_uc", "pos", "id", "cnpj_geradora", "data_referencia", "situacao_pagamento", "tarefa",
 ]
 
+READABLE = "_corrupt_record is null and lista_ucs is not null"
+
 
 def worklist_entries(feed: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Actionable feed rows as worklist entries with their place in the unit's list.
@@ -81,6 +86,24 @@ def worklist_lines(entries: DataFrame) -> DataFrame:
     )
 
 
+def changed_lists(lines: DataFrame, looked_at: DataFrame, last: DataFrame) -> DataFrame:
+    """The ``lines`` whose list differs from the one last stored, each with the ``digest`` of its list.
+
+    ``looked_at`` holds the feed rows that the lines were made from or left
+    out; a unit among them without a line any more gets an empty list, with a
+    null digest. ``last`` has the latest digest per ``arquivo`` and
+    ``nova_uc``.
+    """
+    unit = ["arquivo", "nova_uc"]
+    now = lines.withColumns({"nova_uc": F.map_keys("lista_ucs")[0], "digest": F.sha1(F.to_json("lista_ucs"))})
+    before = last.select(*unit, F.col("digest").alias("_antes"))
+    changed = now.join(before, unit, "left").filter(~F.col("digest").eqNullSafe(F.col("_antes"))).drop("_antes")
+    seen = looked_at.groupBy(F.concat(digits("cnpj_geradora"), F.lit(".json")).alias("arquivo"), bare_unit("nova_uc").alias("nova_uc"))
+    gone = seen.agg(F.min("cnpj_geradora").alias("geradora")).join(before.filter("_antes is not null"), unit, "left_semi").join(now, unit, "left_anti")
+    empty = F.create_map("nova_uc", F.array().cast(ArrayType(schemas.WORKLIST_ENTRY))).alias("lista_ucs")
+    return changed.unionByName(gone.select(*unit, "geradora", empty), allowMissingColumns=True)
+
+
 def worklist_flatten(docs: DataFrame) -> DataFrame:
     """Documents back to entry rows; the inverse of ``worklist_nest``."""
     units = docs.select("fetched_at", "arquivo", F.explode("lista_ucs").alias("nova_uc", "_list"))
@@ -112,14 +135,8 @@ def write_worklists(docs: DataFrame, root: str) -> None:
     )
 
 
-def scan_worklists(spark: SparkSession, root: str, expected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Entry rows of every readable document, and a report of skipped documents.
-
-    A document that is not valid JSON for the schema yields no rows and is
-    reported as ``corrompido`` with its file; when ``expected`` lists
-    ``busca`` and ``doc`` keys, each key without a document is reported as
-    ``ausente``. A bad document never stops the read.
-    """
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored line with its file, fetch key and write."""
     schema = StructType(DOCUMENT.fields + [StructField("_corrupt_record", StringType(), True)])
     read = (
         spark.read.schema(schema)
@@ -132,18 +149,28 @@ def scan_worklists(spark: SparkSession, root: str, expected: DataFrame | None =
     # The folder names are parsed here rather than by partition discovery,
     # so a stray file anywhere under the root is reported, not fatal.
     layout = r"/busca=([^/]+)/escrita=([^/]+)/[^/]+$"
-    files = read.withColumn("_file", F.input_file_name()).select(
+    return read.withColumn("_file", F.input_file_name()).select(
         "*",
         F.regexp_extract("_file", layout, 1).alias("busca"),
         F.regexp_extract("_file", layout, 2).alias("_escrita"),
     )
+
+
+def scan_worklists(spark: SparkSession, root: str, expected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Entry rows of every readable document, and a report of skipped documents.
+
+    A document that is not valid JSON for the schema yields no rows and is
+    reported as ``corrompido`` with its file; when ``expected`` lists
+    ``busca`` and ``doc`` keys, each key without a document is reported as
+    ``ausente``. A bad document never stops the read.
+    """
+    files = _documents(spark, root)
     newest = files.groupBy("busca").agg(F.max("_escrita").alias("_escrita"))
     raw = files.join(newest, ["busca", "_escrita"], "left_semi").withColumn(
         "doc", F.regexp_replace("arquivo", r"\.json$", "")
     )
-    bad = F.col("_corrupt_record").isNotNull() | F.col("lista_ucs").isNull()
-    docs = raw.filter(~bad)
-    report = raw.filter(bad).select(F.col("_file").alias("documento"), F.lit("corrompido").alias("problema"))
+    docs = raw.filter(READABLE)
+    report = raw.filter(f"not ({READABLE})").select(F.col("_file").alias("documento"), F.lit("corrompido").alias("problema"))
     if expected is not None:
         found = raw.select("busca", "doc").distinct()
         missing = expected.join(found, ["busca", "doc"], "left_anti").select(
@@ -154,6 +181,14 @@ def scan_worklists(spark: SparkSession, root: str, expected: DataFrame | None =
     return worklist_flatten(docs), report
 
 
+def current_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Entry rows of every unit's latest list; ``fetched_at`` tells since when it has stood."""
+    docs = _documents(spark, root).filter(READABLE)
+    line = F.struct(*[F.col(f.name) for f in DOCUMENT.fields])
+    latest = docs.groupBy("arquivo", F.map_keys("lista_ucs")[0].alias("_uc")).agg(F.max_by(line, F.struct("busca", "_escrita")).alias("_l"))
+    return worklist_flatten(latest.select("_l.*"))
+
+
 def fetch_keys(entries: DataFrame) -> DataFrame:
     """The ``busca`` and ``doc`` keys the given entries' documents are stored under."""
     return entries.select(

@@ -21,7 +21,7 @@ from conciliar.sources import outbox as ob
 from conciliar.sources.feed import array_items, parse_feed_files, unreadable_files
 from conciliar.sources.state import StateStore
 from conciliar.sources.tables import Tables
-from conciliar.sources.worklist import scan_worklists
+from conciliar.sources.worklist import changed_lists, current_lists, scan_worklists, worklist_entries, worklist_lines, write_worklists
 
 from . import tables as tb
 from .conftest import data_dir
@@ -130,9 +130,33 @@ def test_a_cycle_reads_and_writes_what_changed(spark, scratch, monkeypatch):
     assert ("ledger", 6) in read and ("observacoes", 6) in read  # four were open, two more were seen
     second = max(r.ciclo for r in StateStore(spark, root).log())
     assert stored_rows(root, "ledger", second) == (2, {"3", "4"})  # 41 is inserted, 38 settled
+    # of the six units looked at, one is new; the lists of the others stand as they are
+    written = [r.nova_uc for r in StateStore(spark, root).history("listas").filter(F.col("ciclo") == second).collect()]
+    assert written == ["20000041"]
+    assert sorted(r.id for r in current_lists(spark, f"{root}/worklists").collect()) == [*range(40), 41]
     assert stored_rows(root, "observacoes", second)[0] == 3 and stored_rows(root, "espera", second)[0] == 4
 
 
+def test_only_changed_lists_are_written(spark, scratch):
+    fetch = lambda *rows: spark.createDataFrame([tb.feed_row(i, unit, state, at=tb.T0 + dt.timedelta(days=day)) for i, unit, state, day in rows], schemas.INVOICE_FEED)
+    last = spark.createDataFrame([], "arquivo string, nova_uc string, digest string")
+    expected = [({"1", "2", "3"}, {1, 2, 3}), ({"2", "3"}, {1, 2, 4}), ({"3"}, {1, 2, 3, 4})]
+    fetches = [
+        fetch((1, "1", "vencida", 0), (2, "2", "vencida", 0), (3, "3", "vencida", 0)),
+        fetch((1, "1", "vencida", 1), (2, "2", "vencida", 1), (4, "2", "vencida", 1), (3, "3", "paga", 1)),
+        fetch((3, "3", "vencida", 2)),
+    ]
+    for feed, (units, ids) in zip(fetches, expected, strict=True):
+        lines = worklist_lines(worklist_entries(feed))
+        changed = changed_lists(lines, feed, last)
+        assert {r.nova_uc for r in changed.collect()} == units
+        at = feed.select("fetched_at").first()[0]
+        write_worklists(changed.select(*lines.columns).withColumn("fetched_at", F.lit(at).cast("timestamp_ntz")), f"{scratch}/lists")
+        assert {r.id for r in current_lists(spark, f"{scratch}/lists").collect()} == ids
+        digests = {(r.arquivo, r.nova_uc): r.digest for r in [*last.collect(), *changed.collect()]}
+        last = spark.createDataFrame([(*unit, digest) for unit, digest in digests.items()], last.schema)
+
+
 def test_a_cycle_that_fails_is_taken_up_again(spark, scratch, monkeypatch):
     d = data_dir("odd")
     sent = []
