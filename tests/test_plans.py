@@ -1,8 +1,11 @@
 """Plan checks: Python only where it must run, single parse, pruned scans, map-side limits."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conciliar.plans import queries
+from conciliar.session import BROADCAST_LIMIT, small_broadcasts
+from conciliar.sources.state import StateStore
 
 from .conftest import data_dir
 
@@ -67,3 +70,23 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_file_contents_are_not_shuffled(spark):
     plan = plan_of(spark, "attachment_join")
     assert "content" in plan and "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_cycles_do_not_broadcast_ids_that_only_look_small(spark, scratch):
+    spark.conf.unset(BROADCAST_LIMIT)
+    store = StateStore(spark, scratch)
+    # half a million ids take 2 MB as files, but a large table in memory
+    store.add("espera", spark.range(500_000), 1)
+    ids = store.history("espera").select("id")
+    joined = ids.join(ids.withColumn("seen", F.lit(True)), "id", "left")
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("chosen", "kept"), [("-1", "-1"), ("256k", "256k"), ("10MB", "1048576"), ("1g", "1048576")])
+def test_a_lower_broadcast_limit_is_kept(spark, chosen, kept):
+    spark.conf.set(BROADCAST_LIMIT, chosen)
+    try:
+        small_broadcasts(spark)
+        assert spark.conf.get(BROADCAST_LIMIT) == kept
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT)
