@@ -1,7 +1,11 @@
 """Card parsing and page classification on made-up portal markup."""
 
+import gc
+
+import pyarrow as pa
+
 from conciliar.operators.pages import page_classify
-from conciliar.sources.pages import parse_cards
+from conciliar.sources.pages import _cards_of_batches, parse_cards
 
 # Made up for the test: a card as the portal lays it out.
 CARD = (
@@ -74,3 +78,27 @@ def test_latest_capture_per_unit(spark):
     )
     got = {r.page_id: r.atual for r in page_classify(df).collect()}
     assert got == {1: False, 2: True, 3: False}
+
+
+def test_a_page_is_freed_as_soon_as_it_is_read():
+    parse_cards(card())
+    gc.collect()
+    gc.disable()
+    try:
+        assert len(parse_cards(card() * 50)) == 50
+        assert gc.collect() < 50  # a tree of linked nodes would wait here for the collector
+    finally:
+        gc.enable()
+
+
+def test_a_large_batch_is_read_in_parts():
+    n = 1000
+    pages = {"page_id": range(n), "cnpj_geradora": ["1"] * n, "nova_uc": ["2"] * n, "html": [card()] * n}
+    parts = list(_cards_of_batches(iter([pa.RecordBatch.from_pydict(pages)])))
+    assert max(p.num_rows for p in parts) < n / 2
+    assert [i for p in parts for i in p["page_id"].to_pylist()] == list(range(n))
+
+
+def test_tags_in_any_spelling_give_the_same_cards():
+    loud = card().replace("<div class=", "<DIV id='x' CLASS=").replace("</div>", "</DIV >").replace("<p>", "<P >")
+    assert parse_cards(loud) == parse_cards(card())
