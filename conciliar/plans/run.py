@@ -73,17 +73,24 @@ def outcomes_for_ledger(cycle: Cycle) -> DataFrame:
     )
 
 
+BEFORE = ("status", "tipo_operacao", "tentativas")
+
+
 def with_before(rows: DataFrame, ledger: DataFrame, as_of: str, evento: str = "ciclo") -> DataFrame:
     """Ledger rows as the history keeps them: when and why they were written, and the state they replace."""
-    before = ledger.select("id", *[F.col(c).alias(f"{c}_antes") for c in ("status", "tipo_operacao", "tentativas")])
+    before = ledger.select("id", *[F.col(c).alias(f"{c}_antes") for c in BEFORE])
     return rows.join(before, "id", "left").withColumns({"em": lg.ts_lit(as_of), "evento": F.lit(evento)})
 
 
 def ledger_changes(ledger: DataFrame, inserted: DataFrame, outcomes: DataFrame, as_of: str) -> DataFrame:
-    """The ledger rows a cycle inserts or settles, each with the status, operation and attempts it had before."""
+    """The ledger rows a cycle inserts or settles, each with the status, operation and attempts it had before.
+
+    A row carries its former state along, so the ledger is read once.
+    """
     touched = inserted.select("id").union(outcomes.select("id")).distinct()
-    rows = ledger.unionByName(inserted).join(touched, "id", "left_semi")
-    return with_before(lg.ledger_apply_outcomes(rows, outcomes, as_of), ledger, as_of)
+    known = ledger.withColumns({f"{c}_antes": F.col(c) for c in BEFORE})
+    rows = known.unionByName(inserted, allowMissingColumns=True).join(touched, "id", "left_semi")
+    return lg.ledger_apply_outcomes(rows, outcomes, as_of).withColumns({"em": lg.ts_lit(as_of), "evento": F.lit("ciclo")})
 
 
 def take_feed(store: StateStore, feed: DataFrame, ciclo: int) -> None:
@@ -204,6 +211,7 @@ def run_cycle(
         store.note(ciclo, lote, "respostas", as_of, f"{path}/receipts")
     answers = ob.answers_by_id(receipts)
     cycle.answer_with(answers)
+    cycle.settled = kept(cycle.settled, f"{path}/settled")
 
     cnpj_of_gen = cycle.current.groupBy("gen").agg(F.min("cnpj_geradora").alias("cnpj_geradora"))
     store.add("runs", runs_of_cycle(cycle.rollup, as_of, cnpj_of_gen, unit_times(cycle, pages, answers)), ciclo)

@@ -311,3 +311,14 @@ def test_search_cycle_counts_are_settled_once(spark, folder):
     done = {r.gen: r["count"] for r in queries.reconcile(spark, data_dir(folder)).groupBy("gen").count().collect()}
     for gen in {r.gen for r in found}:
         assert sum(r.faturas for r in found if r.gen == gen) == done.get(gen, 0)
+
+
+def test_a_cycle_reads_the_ledger_once_for_its_changes(spark, scratch):
+    made_up = [tb.ledger_row(i, f"{20000000 + i}", "a_verificar", tentativas=i) for i in range(3)]
+    spark.createDataFrame(made_up, schemas.LEDGER).write.parquet(f"{scratch}/ledger")
+    ledger = spark.read.schema(schemas.LEDGER).parquet(f"{scratch}/ledger")
+    inserted = spark.createDataFrame([tb.ledger_row(7, "20000007", "a_verificar", tentativas=0)], schemas.LEDGER)
+    outcomes = spark.createDataFrame([(i, "sucesso", *[None] * 6) for i in (2, 7)], "id long, status string, tipo_operacao string, mensagem_erro string, valor string, data_vencimento string, situacao_pagamento string, log_execucao string")
+    changes = run.ledger_changes(ledger, inserted, outcomes, DEFAULT_AS_OF)
+    assert rows(changes, "id", "status_antes", "tentativas_antes", "status", "tentativas") == [(2, "a_verificar", 2, "sucesso", 3), (7, None, None, "sucesso", 1)]
+    assert changes._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
