@@ -14,6 +14,8 @@ FULL_PAYLOAD_FIELDS = [
     "nome_arquivo_fatura", "data_encontrada", "situacao_pagamento", "situacao_energia_a",
     "tipo_tensao", "tipo_gd",
 ]
+# What the create message takes from a decision, and the generator that its file lies under.
+ATTACHED_COLUMNS = ["id", "gen", "nova_uc", "data_referencia", "valor_card", "venc_card", "situacao_card"]
 
 
 def receipts_latest(receipts: DataFrame) -> DataFrame:

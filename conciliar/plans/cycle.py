@@ -115,7 +115,8 @@ class Cycle:
 
     @cached_property
     def attached(self) -> DataFrame:
-        return att.attachment_join(self.decisions, self.t.invoice_pdfs)
+        """Decisions that need a PDF, with it: only the columns that messages carry."""
+        return att.attachment_join(self.decisions.select("pdf", *st.ATTACHED_COLUMNS), self.t.invoice_pdfs)
 
     @cached_property
     def answers(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from conciliar.operators import attachments
 from conciliar.plans import queries
 from conciliar.session import BROADCAST_LIMIT, small_broadcasts
 from conciliar.sources.state import StateStore
@@ -72,6 +73,22 @@ def test_file_contents_are_not_shuffled(spark):
     assert "content" in plan and "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
 
 
+def test_files_are_read_once_and_sent_only_what_messages_carry(spark):
+    plan = plan_of(spark, "payload_full")
+    assert plan.count("FileScan parquet") == 1
+    assert "meses_vistos" not in plan and "observacao" not in plan
+
+
+def test_a_large_archive_is_read_in_passes_with_one_broadcast_at_a_time(spark, monkeypatch):
+    job = lambda: queries.attachment_join(spark, data_dir("sf0.001"))
+    once = sorted(map(str, job().collect()))
+    monkeypatch.setattr(attachments, "FILES_PER_READ", 1)
+    passes = job()
+    plan = passes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") > 3 and plan.count("BroadcastExchange") == 1
+    assert sorted(map(str, passes.collect())) == once
+
+
 def test_cycles_do_not_broadcast_ids_that_only_look_small(spark, scratch):
     spark.conf.unset(BROADCAST_LIMIT)
     store = StateStore(spark, scratch)
