@@ -8,6 +8,7 @@ from conciliar.plans import queries
 from conciliar.session import BROADCAST_LIMIT, small_broadcasts
 from conciliar.sources.state import StateStore
 
+from . import tables as tb
 from .conftest import data_dir
 
 DECISION_JOBS = ["reconcile", "outcome_settle", "audit_trail", "payload_full", "payload_status", "unit_run_rollup", "card_match"]
@@ -79,9 +80,14 @@ def test_files_are_read_once_and_sent_only_what_messages_carry(spark):
     assert "meses_vistos" not in plan and "observacao" not in plan
 
 
-def test_a_large_archive_is_read_in_passes_with_one_broadcast_at_a_time(spark, monkeypatch):
-    job = lambda: queries.attachment_join(spark, data_dir("sf0.001"))
+def test_a_large_archive_is_read_in_passes_with_one_broadcast_at_a_time(spark, scratch, monkeypatch):
+    units = [f"2000000{n}" for n in range(6)]
+    feed = [tb.feed_row(n, unit, "pendente") for n, unit in enumerate(units)]
+    pages = [tb.page_row(n, unit, tb.page_html(tb.card())) for n, unit in enumerate(units)]
+    d = tb.build(scratch, feed=feed, pages=pages, pdfs=[tb.pdf_row(unit) for unit in units[1:]])
+    job = lambda: queries.attachment_join(spark, d)
     once = sorted(map(str, job().collect()))
+    assert len(once) == 6 and sum("fatura_" in row for row in once) == 5
     monkeypatch.setattr(attachments, "FILES_PER_READ", 1)
     passes = job()
     plan = passes._jdf.queryExecution().executedPlan().toString()
