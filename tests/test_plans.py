@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from conciliar.operators import attachments
 from conciliar.plans import queries
+from conciliar.plans.run import take_pages
 from conciliar.session import BROADCAST_LIMIT, small_broadcasts
 from conciliar.sources.state import StateStore
+from conciliar.sources.tables import Tables
 
 from . import tables as tb
 from .conftest import data_dir
@@ -95,6 +97,16 @@ def test_a_large_archive_is_read_in_passes_with_one_broadcast_at_a_time(spark, s
     assert sorted(map(str, passes.collect())) == once
 
 
+def test_the_first_pages_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
+    d = tb.build(scratch, pages=[tb.page_row(n, f"2000000{n}", tb.page_html(tb.card())) for n in range(3)])
+    store, added = StateStore(spark, f"{scratch}/state"), []
+    monkeypatch.setattr(store, "add", lambda table, rows, ciclo: added.append(rows))
+    take_pages(store, Tables(spark, d).portal_pages, 1)
+    # no page is kept yet, so none has to be looked up, which would shuffle the html
+    assert "LeftAnti" not in added[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert [len(r.cartoes) for r in added[0].collect()] == [1, 1, 1]
+
+
 def test_cycles_do_not_broadcast_ids_that_only_look_small(spark, scratch):
     spark.conf.unset(BROADCAST_LIMIT)
     store = StateStore(spark, scratch)
